@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import series_stats
+from seriesmill.plans import quarter_windows
 from seriesmill.sources import tables
 
 
@@ -144,3 +145,55 @@ def year_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.top_growth_series(_obs(spark, data_dir))
+
+
+def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.running_totals(_qs(spark, data_dir))
+
+
+def quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.quarter_growth(_qs(spark, data_dir))
+
+
+def filled_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.filled_quarters(_qs(spark, data_dir))
+
+
+def interpolated_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.interpolated_quarters(_qs(spark, data_dir))
+
+
+def rolling_four_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.rolling_four_quarters(_qs(spark, data_dir))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.rolling_volatility(_qs(spark, data_dir))
+
+
+def rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.rolling_median(_qs(spark, data_dir))
+
+
+def rolling_hot_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.rolling_hot_correlation(_qs(spark, data_dir))
+
+
+def weighted_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.weighted_smoothing(_qs(spark, data_dir))
+
+
+def expanding_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.expanding_record_highs(_qs(spark, data_dir))
+
+
+def ewm_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.ewm_smoothing(_qs(spark, data_dir))
+
+
+def ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.ewm_volatility(_qs(spark, data_dir))
+
+
+def monthly_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.monthly_upsample(_qs(spark, data_dir))

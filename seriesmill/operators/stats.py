@@ -62,3 +62,19 @@ def array_quantile(sorted_arr: Column, q: float) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is NULL or 0 (no ANSI division error)."""
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(num / den)
+
+
+def pearson(x: Column, y: Column, window=None) -> Column:
+    """Pearson correlation over pairwise-complete rows; NULL when a side has zero variance.
+
+    Spark's ``corr`` divides by zero under ANSI mode when a side is constant, so the
+    coefficient is assembled from guarded population moments instead.
+    """
+    xp = F.when(y.isNotNull(), x)
+    yp = F.when(x.isNotNull(), y)
+
+    def agg(c):
+        return c.over(window) if window is not None else c
+
+    vx, vy, cov = agg(F.var_pop(xp)), agg(F.var_pop(yp)), agg(F.covar_pop(x, y))
+    return F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))

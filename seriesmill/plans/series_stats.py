@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import split_codes, utrim
-from seriesmill.operators.stats import (average_rank, kurt_from_moments, safe_div,
+from seriesmill.operators.stats import (average_rank, kurt_from_moments, pearson, safe_div,
                                         skew_from_moments)
 from seriesmill.plans.observations import (CLEAN_QUARTERS_SQL, QUARTERLY_SERIES_SQL, TIE_DECIMALS,
                                            YEARLY_SUMS_SQL, yearly_sums)
@@ -111,9 +111,8 @@ def lag_autocorrelation(qs: DataFrame) -> DataFrame:
     pairs = (qs.select("series_id", "value", F.max("value").over(w).alias("prev"))
              .where(F.col("prev").isNotNull()))
     agg = pairs.groupBy("series_id").agg(
-        F.count("*").alias("pairs"), F.corr("value", "prev").alias("_r"),
-        F.var_pop("value").alias("_vx"), F.var_pop("prev").alias("_vy"))
-    ok = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+        F.count("*").alias("pairs"), pearson(F.col("value"), F.col("prev")).alias("_r"))
+    ok = F.col("pairs") >= 2
     empty = qs.select("series_id").distinct()
     return (empty.join(agg, "series_id", "left")
             .select("series_id", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
@@ -127,7 +126,7 @@ def rank_trend(qs: DataFrame) -> DataFrame:
                        average_rank(F.col("value"), ["series_id"]).alias("rv"),
                        "value")
     agg = ranked.groupBy("series_id").agg(
-        F.count("*").alias("n"), F.corr("rt", "rv").alias("_r"), F.min("value").alias("_lo"),
+        F.count("*").alias("n"), pearson(F.col("rt"), F.col("rv")).alias("_r"), F.min("value").alias("_lo"),
         F.max("value").alias("_hi"))
     ok = (F.col("n") >= 2) & (F.col("_lo") != F.col("_hi"))
     return agg.select("series_id", "n", F.when(ok, F.col("_r")).alias("rho"))
