@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import series_stats
 from seriesmill.plans import quarter_windows
+from seriesmill.plans import reshape
+from seriesmill.plans import profiles
 from seriesmill.sources import tables
 
 
@@ -79,6 +81,10 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs_plans.clean_quarters(_obs(spark, data_dir))
 
 
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.series_catalog(spark, data_dir)
+
+
 def series_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.series_dispersion(_qs(spark, data_dir))
 
@@ -197,3 +203,75 @@ def ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_windows.monthly_upsample(_qs(spark, data_dir))
+
+
+def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.quarter_pivot(_clean(spark, data_dir))
+
+
+def quarter_pivot_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.quarter_pivot_strict(_obs(spark, data_dir))
+
+
+def quarter_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.quarter_unpivot(reshape.quarter_pivot(_clean(spark, data_dir)))
+
+
+def sector_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.sector_year_totals(_clean(spark, data_dir), _catalog(spark, data_dir))
+
+
+def footnote_period_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.footnote_period_crosstab(_obs(spark, data_dir))
+
+
+def value_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.value_bins(_qs(spark, data_dir))
+
+
+def value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.value_deciles(_qs(spark, data_dir))
+
+
+def series_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.series_codes(_obs(spark, data_dir))
+
+
+def observations_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.observations_profile(_obs(spark, data_dir))
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.missing_value_profile(_obs(spark, data_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_value_quantiles(_obs(spark, data_dir))
+
+
+def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_distinct_series(_obs(spark, data_dir))
+
+
+def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.sample_series(_qs(spark, data_dir))
+
+
+def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.row_fingerprints(_obs(spark, data_dir))
+
+
+def series_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.series_id_parts(_obs(spark, data_dir))
+
+
+def footnote_code_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.footnote_code_normalize(_obs(spark, data_dir))
+
+
+def footnote_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.footnote_frequencies(_obs(spark, data_dir), tables.footnotes(spark, data_dir))
+
+
+def footnote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.footnote_indicators(_obs(spark, data_dir))
