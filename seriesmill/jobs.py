@@ -14,7 +14,9 @@ from seriesmill.plans import series_stats
 from seriesmill.plans import quarter_windows
 from seriesmill.plans import reshape
 from seriesmill.plans import profiles
-from seriesmill.sources import tables
+from seriesmill.plans import catalog, raw_files
+from seriesmill.session import work_dir
+from seriesmill.sources import delimited, tables
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,3 +277,57 @@ def footnote_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footnote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.footnote_indicators(_obs(spark, data_dir))
+
+
+# --- raw data files ----------------------------------------------------------
+
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delimited.parse_lines(tables.tsv_lines(spark, data_dir))
+
+
+def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw lines, write parsed rows and quarantined lines as two tables, read both back."""
+    out = work_dir(spark, "read_observations")
+    parsed_path, quarantine_path = f"{out}/parsed", f"{out}/quarantine"
+    delimited.write_parsed(_parsed(spark, data_dir), parsed_path, quarantine_path)
+    return delimited.read_parsed(spark, parsed_path, quarantine_path)
+
+
+def observations_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.observations_with_catalog(_obs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.orphan_observations(_obs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_coverage(_obs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def span_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.span_violations(_obs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def catalog_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_key_check(_catalog(spark, data_dir))
+
+
+def catalog_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_year_grid(_clean(spark, data_dir), _catalog(spark, data_dir))
+
+
+def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.weighted_index(_qs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def quarter_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.quarter_spine(_catalog(spark, data_dir))
+
+
+def combined_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_files.combined_files(_obs(spark, data_dir), _parsed(spark, data_dir))
+
+
+def series_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_files.series_set_ops(_obs(spark, data_dir), _parsed(spark, data_dir))
