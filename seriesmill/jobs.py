@@ -15,6 +15,7 @@ from seriesmill.plans import quarter_windows
 from seriesmill.plans import reshape
 from seriesmill.plans import profiles
 from seriesmill.plans import catalog, raw_files
+from seriesmill.plans import population
 from seriesmill.session import work_dir
 from seriesmill.sources import delimited, tables
 
@@ -87,6 +88,10 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.series_catalog(spark, data_dir)
 
 
+def _snaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.api_snapshots(spark, data_dir)
+
+
 def series_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.series_dispersion(_qs(spark, data_dir))
 
@@ -331,3 +336,51 @@ def combined_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.series_set_ops(_obs(spark, data_dir), _parsed(spark, data_dir))
+
+
+def population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.population_stats(_snaps(spark, data_dir))
+
+
+def filtered_mean_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.filtered_mean_population(_snaps(spark, data_dir))
+
+
+def current_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.current_population(_snaps(spark, data_dir))
+
+
+def coerce_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.coerce_population(_snaps(spark, data_dir))
+
+
+def population_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.population_long(_snaps(spark, data_dir))
+
+
+def population_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.population_estimate(_snaps(spark, data_dir))
+
+
+def ordered_population_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.ordered_population_merge(_snaps(spark, data_dir))
+
+
+def snapshot_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.snapshot_compare(_snaps(spark, data_dir))
+
+
+def series_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.series_with_population(_obs(spark, data_dir), _snaps(spark, data_dir))
+
+
+def asof_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.asof_population(_obs(spark, data_dir), _snaps(spark, data_dir))
+
+
+def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every accepted response; rejected snapshots are written aside with a reason."""
+    snaps = _snaps(spark, data_dir)
+    population.rejected_snapshots(snaps).write.mode("overwrite").parquet(
+        f"{work_dir(spark, 'read_population')}/rejected")
+    return population.read_population(snaps)
