@@ -16,6 +16,7 @@ from seriesmill.plans import reshape
 from seriesmill.plans import profiles
 from seriesmill.plans import catalog, raw_files
 from seriesmill.plans import population
+from seriesmill.plans import loads
 from seriesmill.session import work_dir
 from seriesmill.sources import delimited, tables
 
@@ -384,3 +385,35 @@ def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
     population.rejected_snapshots(snaps).write.mode("overwrite").parquet(
         f"{work_dir(spark, 'read_population')}/rejected")
     return population.read_population(snaps)
+
+
+def load_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_calendar_fields(_obs(spark, data_dir))
+
+
+def load_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_time_buckets(_obs(spark, data_dir))
+
+
+def loads_between_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.loads_between_times(_obs(spark, data_dir))
+
+
+def loads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.loads_daily(_obs(spark, data_dir))
+
+
+def loads_trailing_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.loads_trailing_7d(_obs(spark, data_dir))
+
+
+def business_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.business_day_lag(_obs(spark, data_dir))
+
+
+def quarter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.quarter_periods(_obs(spark, data_dir))
+
+
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.publication_lag(_clean(spark, data_dir))
