@@ -8,6 +8,7 @@ themselves live in ``seriesmill.plans`` and take DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import series_stats
@@ -17,8 +18,11 @@ from seriesmill.plans import profiles
 from seriesmill.plans import catalog, raw_files
 from seriesmill.plans import population
 from seriesmill.plans import loads
+from seriesmill.plans import titles
+from seriesmill.plans import mirror, pipeline, sync
+from seriesmill.sources import listing
 from seriesmill.session import work_dir
-from seriesmill.sources import delimited, tables
+from seriesmill.sources import delimited, html, listing, tables, transfer
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,3 +421,111 @@ def quarter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.publication_lag(_clean(spark, data_dir))
+
+
+def title_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.title_normalize(_catalog(spark, data_dir))
+
+
+def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.title_search(_catalog(spark, data_dir))
+
+
+def title_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.title_text_stats(_catalog(spark, data_dir))
+
+
+# --- directory listings and the mirror ---------------------------------------
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.listing_pages(spark, data_dir)
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing.latest_listing(_pages(spark, data_dir))
+
+
+def _mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.mirror_objects(tables.stored_objects(spark, data_dir), _pages(spark, data_dir))
+
+
+def parse_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing.parse_listing(_pages(spark, data_dir))
+
+
+def latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _latest(spark, data_dir)
+
+
+def listing_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing.listing_times_utc(_pages(spark, data_dir))
+
+
+def mirror_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _mirrored(spark, data_dir)
+
+
+def sync_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.sync_new_files(_latest(spark, data_dir), _mirrored(spark, data_dir))
+
+
+def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.sync_changed_files(_latest(spark, data_dir), _mirrored(spark, data_dir),
+                                   tables.manifest(spark, data_dir))
+
+
+def sync_stale_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.sync_stale_objects(_latest(spark, data_dir), _mirrored(spark, data_dir))
+
+
+def _saved_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = sync.mirror_sync_plan(_latest(spark, data_dir), _mirrored(spark, data_dir),
+                                 tables.manifest(spark, data_dir))
+    path = f"{work_dir(spark, 'sync_plan')}/plan"
+    plan.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sync plan for the stored listing, store and manifest, saved before it is returned."""
+    return _saved_plan(spark, data_dir)
+
+
+def manifest_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest after applying the plan, published as a new version next to the current one."""
+    plan = _saved_plan(spark, data_dir)
+    nxt = sync.manifest_next(tables.manifest(spark, data_dir), plan, _latest(spark, data_dir))
+    root = f"{work_dir(spark, 'manifest')}/manifest"
+    tables.manifest(spark, data_dir).select("dir", "file", "date", "time", "size").write.parquet(f"{root}/version=1")
+    path = mirror.write_new_version(nxt, root)
+    return spark.read.parquet(path)
+
+
+def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the planned inserts and updates; one outcome row per URL (network gated by a setting)."""
+    plan = _saved_plan(spark, data_dir).where(F.col("action").isin("insert", "update"))
+    out = transfer.fetch_urls(plan, transfer.network_allowed(spark))
+    return out.select("url", "status", "ok", "error", F.length("content").cast("long").alias("bytes"))
+
+
+def land_api_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the newest successful response of every endpoint as a stored object, then report it."""
+    plan_path = f"{work_dir(spark, 'landing')}/plan"
+    population.landing_plan(_snaps(spark, data_dir)).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    store = work_dir(spark, "store")
+    transfer.write_objects(plan, store).write.parquet(f"{plan_path}-outcomes")
+    return plan.select("endpoint", "snapshot_id", "fetched_at", "object_key", "body", "valid_json")
+
+
+def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return html.html_table_cells(usable(_pages(spark, data_dir)))
+
+
+def usable(pages: DataFrame) -> DataFrame:
+    return listing.usable_pages(pages)
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full run: sync the mirror, land the API responses, write the three reports."""
+    return pipeline.run_reports(spark, data_dir, work_dir(spark, "run"))
