@@ -19,7 +19,7 @@ from seriesmill.plans import catalog, raw_files
 from seriesmill.plans import population
 from seriesmill.plans import loads
 from seriesmill.plans import titles
-from seriesmill.plans import mirror, pipeline, sync
+from seriesmill.plans import exchange, mirror, pipeline, sync
 from seriesmill.sources import listing
 from seriesmill.session import work_dir
 from seriesmill.sources import delimited, html, listing, tables, transfer
@@ -529,3 +529,49 @@ def usable(pages: DataFrame) -> DataFrame:
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full run: sync the mirror, land the API responses, write the three reports."""
     return pipeline.run_reports(spark, data_dir, work_dir(spark, "run"))
+
+
+# --- exchange formats --------------------------------------------------------
+
+def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-year report as CSV with a header, read back and checked against what was written."""
+    out = work_dir(spark, "export_csv")
+    source_path = f"{out}/best_year.parquet"
+    obs_plans.best_year(_obs(spark, data_dir)).write.parquet(source_path)
+    written = spark.read.parquet(source_path)
+    exchange.write_report_csv(written, f"{out}/csv")
+    back = exchange.read_report_csv(spark, f"{out}/csv")
+    if written.exceptAll(back).limit(1).count() or back.exceptAll(written).limit(1).count():
+        raise RuntimeError("CSV round trip changed the report")
+    return back
+
+
+def partitioned_observations(spark: SparkSession, data_dir: str, lo: int = 2010, hi: int = 2015) -> DataFrame:
+    path = f"{work_dir(spark, 'by_year')}/observations"
+    exchange.write_partitioned(obs_plans.trimmed_observations(_obs(spark, data_dir)), path)
+    return exchange.read_partition_range(spark, path, lo, hi)
+
+
+def observations_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'json_lines')}/observations"
+    exchange.write_json_lines(_obs(spark, data_dir), path)
+    return exchange.read_json_lines(spark, path)
+
+
+def orc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'orc')}/series_catalog"
+    return exchange.orc_round_trip(_catalog(spark, data_dir), path,
+                                   ["series_id", "measure_code", "begin_year", "end_year", "series_title"])
+
+
+def arrow_ipc_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "arrow")
+    qs = _qs(spark, data_dir)
+    exchange.write_arrow_ipc(qs, f"{out}/files").write.parquet(f"{out}/written")
+    return exchange.read_arrow_ipc(spark, f"{out}/files", qs.schema)
+
+
+def xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'xml')}/series_catalog"
+    exchange.write_xml(_catalog(spark, data_dir), path, "series", "catalog")
+    return exchange.read_xml(spark, path, "series", "series_id string, sector_code string, series_title string")
