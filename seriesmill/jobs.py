@@ -23,6 +23,7 @@ from seriesmill.plans import exchange, mirror, pipeline, sync
 from seriesmill.sources import listing
 from seriesmill.session import work_dir
 from seriesmill.sources import delimited, html, listing, tables, transfer
+from seriesmill.streaming import incremental
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,3 +576,31 @@ def xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'xml')}/series_catalog"
     exchange.write_xml(_catalog(spark, data_dir), path, "series", "catalog")
     return exchange.read_xml(spark, path, "series", "series_id string, sector_code string, series_title string")
+
+
+# --- streaming ---------------------------------------------------------------
+
+def incremental_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best year kept current by a stream over the observation rows; returns the published report."""
+    report = incremental.incremental_best_year(spark, incremental.table_glob(data_dir, "observations"),
+                                               work_dir(spark, "incremental_best_year"))
+    return spark.read.parquet(incremental.latest_batch(report))
+
+
+def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = incremental.stream_latest_values(spark, incremental.table_glob(data_dir, "observations"),
+                                              work_dir(spark, "latest_values"))
+    return (spark.read.parquet(incremental.latest_batch(target))
+            .select("series_id", "year", "period", "value", "footnote_codes", "loaded_at"))
+
+
+def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, quarantine = incremental.stream_raw_files(spark, incremental.table_glob(data_dir, "tsv_lines"),
+                                                      work_dir(spark, "raw_files"))
+    return incremental.read_appended(spark, parsed).unionByName(incremental.read_appended(spark, quarantine))
+
+
+def online_ewm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    updates = incremental.online_ewm_stream(spark, incremental.table_glob(data_dir, "observations"),
+                                            work_dir(spark, "online_ewm"))
+    return incremental.read_appended(spark, updates, incremental.EWM_OUTPUT)
