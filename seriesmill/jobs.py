@@ -19,7 +19,7 @@ from seriesmill.plans import catalog, raw_files
 from seriesmill.plans import population
 from seriesmill.plans import loads
 from seriesmill.plans import titles
-from seriesmill.plans import exchange, mirror, pipeline, sync
+from seriesmill.plans import custom, exchange, mirror, pipeline, sync
 from seriesmill.sources import listing
 from seriesmill.session import work_dir
 from seriesmill.sources import delimited, html, listing, tables, transfer
@@ -604,3 +604,7 @@ def online_ewm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = incremental.online_ewm_stream(spark, incremental.table_glob(data_dir, "observations"),
                                             work_dir(spark, "online_ewm"))
     return incremental.read_appended(spark, updates, incremental.EWM_OUTPUT)
+
+
+def custom_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    return custom.custom_series_function(_qs(spark, data_dir))

@@ -8,10 +8,15 @@ Lines that do not parse are kept, with the raw text, as quarantine rows.
 
 from __future__ import annotations
 
-import re
+import bz2
+import gzip
+import lzma
+import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seriesmill.functions.text import MISSING_TOKENS, utrim
 
@@ -61,26 +66,56 @@ def read_parsed(spark: SparkSession, parsed_path: str, quarantine_path: str) ->
             .unionByName(spark.read.schema(PARSED_SCHEMA).parquet(quarantine_path)))
 
 
-CODEC_EXTENSIONS = ("gz", "bz2", "deflate", "zst", "lz4", "snappy")
+def _zstd(data: bytes) -> bytes:
+    import zstandard
+    return zstandard.ZstdDecompressor().decompressobj().decompress(data)
+
+
+# Decompressor by file extension; files with any other extension are read as plain text.
+CODECS = {"gz": gzip.decompress, "bz2": bz2.decompress, "xz": lzma.decompress, "zst": _zstd}
+TEXT_LINES_SCHEMA = StructType([StructField("src_file", StringType()), StructField("line_no", LongType()),
+                                StructField("line", StringType())])
+
+
+def split_file(rel_path: str, content: bytes) -> list[tuple[str, int, str]]:
+    """(src_file, line_no, line) rows of one file, decompressed by its extension."""
+    name, _, ext = rel_path.rpartition(".")
+    codec = CODECS.get(ext) if name else None
+    text = (codec(content) if codec else content).decode("utf-8")
+    src = name if codec else rel_path
+    if text.endswith("\n"):
+        text = text[:-1]
+    return [(src, i, line) for i, line in enumerate(text.split("\n"), start=1)]
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every text file under ``folder`` as (src_file, line_no, line).
 
-    The compression codec of each file is chosen by Hadoop from its extension.
-    ``src_file`` is the path relative to ``folder`` without the codec extension and
-    ``line_no`` the 1-based position of the line; each file is read whole (a
-    file's text must fit in one row), which keeps line numbers exact even for
-    splittable codecs.
+    Files are read as bytes and decompressed inside the tasks, the codec chosen by
+    the file extension (.gz, .bz2, .xz, .zst; anything else is plain text).
+    ``src_file`` is the path relative to ``folder`` without the codec extension
+    and ``line_no`` the 1-based line position.  Each file is handled whole by one
+    task, which keeps line numbers exact; files are data files of a few
+    megabytes, far below a task's memory.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(folder).select(F.col("_metadata.file_path").alias("_path"), "value"))
-    root = re.escape(folder.rstrip("/").replace("file://", "").replace("file:", ""))
-    ext = "|".join(CODEC_EXTENSIONS)
-    rel = F.regexp_extract("_path", rf"{root}/(.*?)(\.({ext}))?$", 1)
-    body = F.regexp_replace("value", "\n$", "")
-    return (files.select(rel.alias("src_file"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-            .select("src_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
+    root = os.path.abspath(folder.replace("file://", "").replace("file:", "")).rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", "content"))
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rel = path[path.index(root) + len(root):]
+                rows.extend(split_file(rel, content))
+            yield pd.DataFrame(rows, columns=[f.name for f in TEXT_LINES_SCHEMA.fields])
+
+    return files.mapInPandas(run, TEXT_LINES_SCHEMA)
+
+
+# Layout of fixed-width observation records: (name, first character, width, type).
+OBSERVATION_FIXED_WIDTH = [("series_id", 1, 17, "string"), ("year", 18, 4, "bigint"),
+                           ("period", 22, 3, "string"), ("value", 25, 12, "double")]
 
 
 def read_fixed_width(spark: SparkSession, path: str, columns: list[tuple[str, int, int, str]]) -> DataFrame:
