@@ -26,9 +26,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as explicit characters, for the (much cheaper) character-set trim.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def utrim(c) -> Column:
     """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c) -> Column:

@@ -1,16 +1,19 @@
-"""Order statistics over a whole table without gathering it in one task.
-
-Spark's exact ``percentile`` aggregate and an un-partitioned window both put every
-row of the input into a single task.  The helpers here instead
-
-1. reduce the input to (value, weight) pairs with a partial aggregate,
-2. cut the value range into buckets at bounds drawn from a bounded sample,
-3. total the weights per bucket (one small row per bucket, collected), and
-4. number the values inside each bucket with a window partitioned by bucket,
-
-so every step is distributed and the driver only ever holds the bucket totals and
-the bounds.  Bucket assignment depends only on the bounds, never on partition ids,
-so a re-executed task computes the same numbers.
+"""Order statistics and running totals over a whole table without gathering it in one task.
+
+Spark's exact ``percentile`` aggregate, an un-partitioned window, and a window
+partitioned by a heavy key all put a large share of the rows into a single
+task.  The helpers here instead
+
+1. cut the sort order into buckets at bounds drawn from a bounded sample
+   (a heavy key is split over several buckets like any other range),
+2. total the weights per (bucket, partition) — one small row each — and turn
+   them into offsets, joined back as a small table, and
+3. run the remaining running sum inside each bucket with a window partitioned by
+   bucket,
+
+so every step is distributed and the driver only ever holds the bounds and the
+bucket totals.  Bucket assignment depends only on the bounds, never on
+partition ids, so a re-executed task computes the same numbers.
 """
 
 from __future__ import annotations
@@ -19,66 +22,104 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-# Rough number of distinct values per bucket; caps the rows one window task sorts.
-VALUES_PER_BUCKET = 200_000
+from seriesmill.session import checkpoint_root
+
+# Rough number of rows per bucket; caps the rows one window task sorts.
+ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 4096
 SAMPLE_PER_BUCKET = 32
 
 
-def _bucket_bounds(values: DataFrame, col: str, n_values: int, seed: int = 17) -> list:
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n_values / VALUES_PER_BUCKET)))
+def _key_struct(cols: list[str]) -> Column:
+    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+
+
+def _bucket_bounds(df: DataFrame, keys: list[str], n_rows: int, rows_per_bucket: int,
+                   seed: int = 17) -> list[tuple]:
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
     if buckets == 1:
         return []
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n_values)
-    sample = sorted(r[0] for r in values.sample(False, fraction, seed).select(col).collect())
+    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n_rows)
+    sample = sorted(tuple(r) for r in df.sample(False, fraction, seed).select(*keys).collect())
     step = max(1, len(sample) // buckets)
-    bounds = sorted(set(sample[step::step]))
-    return bounds
+    return sorted(set(sample[step::step]))
 
 
-def _bucket_of(col: str, bounds: list) -> Column:
+def _bucket_of(keys: list[str], bounds: list[tuple]) -> Column:
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(col)))
+    arr = F.array(*[F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds])
+    key = _key_struct(keys)
+    return F.size(F.filter(arr, lambda b: b < key))
 
 
-def cumulative_weights(pairs: DataFrame, col: str, weight: str) -> DataFrame:
-    """Add ``_cum_end``: the running total of ``weight`` over all rows in ``col`` order.
+def _total_type(df: DataFrame, col: str):
+    t = df.schema[col].dataType.simpleString()
+    return DoubleType() if t in ("double", "float") or t.startswith("decimal") else LongType()
 
-    ``pairs`` must hold one row per distinct non-NULL ``col``.
+
+def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | list[str],
+                       partition: list[str] | None = None, out_prefix: str = "_cum_",
+                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``<out_prefix><weight>``: running totals of each weight column in ``order`` within ``partition``.
+
+    The order columns (with the partition columns) must not be NULL and should
+    identify rows uniquely; ties in ``order`` are summed in an arbitrary but fixed
+    order within a bucket.
     """
-    n_values = pairs.count()
-    bounds = _bucket_bounds(pairs, col, max(n_values, 1))
-    bucketed = pairs.withColumn("_bucket", _bucket_of(col, bounds))
-    totals = sorted((r[0], r[1]) for r in
-                    bucketed.groupBy("_bucket").agg(F.sum(weight)).collect())
-    offsets, running = [], 0
-    for b, total in totals:
-        offsets.extend([F.lit(b), F.lit(running)])
-        running += total
-    offset = F.create_map(*offsets)[F.col("_bucket")] if offsets else F.lit(0)
-    w = Window.partitionBy("_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    return (bucketed.withColumn("_cum_end", offset + F.sum(weight).over(w))
-            .drop("_bucket"))
-
-
-def sorted_codes(df: DataFrame, col: str, code: str = "code") -> DataFrame:
+    order = [order] if isinstance(order, str) else list(order)
+    weights = [weights] if isinstance(weights, str) else list(weights)
+    partition = list(partition or [])
+    keys = partition + order
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    # The input is read by several passes (count, sample, totals, running sums): cut its
+    # lineage once in the shared checkpoint folder so upstream work runs only once.
+    df = df.checkpoint(eager=True)
+    n_rows = df.count()
+    bounds = _bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
+    bucketed = df.withColumn("_bucket", _bucket_of(keys, bounds))
+    totals = (bucketed.groupBy("_bucket", *partition).agg(*[F.sum(w).alias(w) for w in weights])
+              .orderBy(*partition, "_bucket").collect())
+    types = [_total_type(df, c) for c in weights]
+    running, offsets = {}, []
+    for row in totals:
+        part = tuple(row[c] for c in partition)
+        acc = running.get(part, [0] * len(weights))
+        offsets.append((row["_bucket"], *part,
+                        *[float(a) if isinstance(t, DoubleType) else int(a) for a, t in zip(acc, types)]))
+        running[part] = [a + (row[w] or 0) for a, w in zip(acc, weights)]
+    schema = StructType([StructField("_bucket", IntegerType())] + [df.schema[c] for c in partition]
+                        + [StructField(f"_off_{c}", t) for c, t in zip(weights, types)])
+    off_df = spark.createDataFrame(offsets, schema)
+    # One row per (bucket, partition value): bounded by the bucket count plus the distinct partition values.
+    joined = bucketed.join(F.broadcast(off_df), ["_bucket", *partition])
+    w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = joined
+    for c in weights:
+        out = out.withColumn(f"{out_prefix}{c}", F.col(f"_off_{c}") + F.sum(c).over(w))
+    return out.drop("_bucket", *[f"_off_{c}" for c in weights])
+
+
+def sorted_codes(df: DataFrame, col: str, code: str = "code", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Dense 0-based codes of the distinct non-NULL values of ``col`` in ascending order."""
-    distinct = df.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_one", F.lit(1))
-    return (cumulative_weights(distinct, col, "_one")
-            .select(col, (F.col("_cum_end") - 1).cast("long").alias(code)))
+    distinct = df.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_one", F.lit(1).cast("long"))
+    return (cumulative_weights(distinct, col, "_one", rows_per_bucket=rows_per_bucket)
+            .select(col, (F.col("_cum__one") - 1).cast("long").alias(code)))
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> dict[float, float | None]:
+def exact_quantiles(df: DataFrame, col: str, qs: list[float],
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> dict[float, float | None]:
     """Quantiles with linear interpolation at position q (n - 1) of the sorted non-NULL values.
 
     Returns a small dict (one entry per requested q) computed on the cluster.
     """
     pairs = (df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double")))
              .groupBy(col).agg(F.count("*").alias("_w")))
-    cum = cumulative_weights(pairs, col, "_w").withColumn("_cum_start", F.col("_cum_end") - F.col("_w"))
+    cum = (cumulative_weights(pairs, col, "_w", rows_per_bucket=rows_per_bucket).withColumnRenamed("_cum__w", "_cum_end")
+           .withColumn("_cum_start", F.col("_cum_end") - F.col("_w")))
     n_row = cum.agg(F.max("_cum_end")).first()[0]
     if not n_row:
         return {q: None for q in qs}
@@ -103,3 +144,29 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> dict[float, flo
         lo, hi = at(math.floor(h)), at(math.ceil(h))
         out[q] = lo + (hi - lo) * (h - math.floor(h))
     return out
+
+
+def trailing_sums(df: DataFrame, partition: list[str], order: str, weights: list[str], width,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Sums of ``weights`` over the trailing frame (order - width, order] within ``partition``.
+
+    Computed as differences of running totals: each row also enters as a probe at
+    ``order - width`` (sorting after real rows with an equal key, so the frame
+    start stays exclusive), one bucketed running-total pass serves both, and the
+    probe's totals are subtracted.  No sliding frame is re-aggregated and no
+    partition value has to fit in one task.  ``df`` must be unique on
+    (partition, order).
+    """
+    real = df.select(*partition, order, *weights, F.lit(0).alias("_probe"), F.col(order).alias("_origin"))
+    probes = df.select(*partition, (F.col(order) - F.lit(width)).alias(order),
+                       *[F.lit(0).cast(df.schema[w].dataType).alias(w) for w in weights],
+                       F.lit(1).alias("_probe"), F.col(order).alias("_origin"))
+    cum = cumulative_weights(real.unionByName(probes), [order, "_probe"], weights, partition,
+                             rows_per_bucket=rows_per_bucket)
+    upto = cum.where("_probe = 0").select(*partition, "_origin", *[F.col(f"_cum_{w}").alias(f"_u_{w}")
+                                                                    for w in weights])
+    before = cum.where("_probe = 1").select(*partition, "_origin", *[F.col(f"_cum_{w}").alias(f"_b_{w}")
+                                                                      for w in weights])
+    diff = upto.join(before, [*partition, "_origin"])
+    return diff.select(*partition, F.col("_origin").alias(order),
+                       *[(F.col(f"_u_{w}") - F.col(f"_b_{w}")).alias(f"{w}_trailing") for w in weights])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.dates import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros,
                                         floor_to, is_leap_year, quarter_end, quarter_start, time_of_day_text)
 from seriesmill.functions.text import utrim
+from seriesmill.operators.ordering import trailing_sums
 from seriesmill.plans.observations import CLEAN_QUARTERS_SQL
 from seriesmill.plans.sql_text import duck_trim
 
@@ -69,11 +70,18 @@ def loads_daily(obs: DataFrame) -> DataFrame:
 
 
 def loads_trailing_7d(obs: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Rows and loads of each file in the trailing window (loaded_at - days, loaded_at].
+
+    Loads are first reduced to one row per (file, load time); the trailing sums are
+    differences of running totals (``trailing_sums``), so neither a sliding frame
+    nor a heavily loaded file is processed in a single task.
+    """
     groups = (obs.groupBy("src_file", "loaded_at").agg(F.count("*").alias("rows"))
-              .withColumn("_m", epoch_micros("loaded_at")))
-    frame = Window.partitionBy("src_file").orderBy("_m").rangeBetween(-(days * MICROS_PER_DAY - 1), 0)
-    return groups.select("src_file", "loaded_at", "rows", F.sum("rows").over(frame).alias("rows_7d"),
-                         F.count("*").over(frame).alias("loads_7d"))
+              .withColumn("_m", epoch_micros("loaded_at")).withColumn("_one", F.lit(1).cast("long")))
+    sums = trailing_sums(groups, ["src_file"], "_m", ["rows", "_one"], days * MICROS_PER_DAY)
+    return (groups.join(sums, ["src_file", "_m"])
+            .select("src_file", "loaded_at", "rows", F.col("rows_trailing").alias("rows_7d"),
+                    F.col("_one_trailing").alias("loads_7d")))
 
 
 def publication_lag(clean: DataFrame) -> DataFrame:

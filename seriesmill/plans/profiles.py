@@ -60,9 +60,9 @@ def value_deciles(qs: DataFrame) -> DataFrame:
 def series_codes(obs: DataFrame) -> DataFrame:
     """Dense codes of the trimmed series ids in code-point order; NULL gets -1."""
     counts = obs.groupBy(utrim("series_id").alias("series_id")).agg(F.count("*").alias("rows"))
-    known = counts.where(F.col("series_id").isNotNull()).withColumn("_one", F.lit(1))
+    known = counts.where(F.col("series_id").isNotNull()).withColumn("_one", F.lit(1).cast("long"))
     coded = (cumulative_weights(known, "series_id", "_one")
-             .select("series_id", (F.col("_cum_end") - 1).cast("long").alias("code"), "rows"))
+             .select("series_id", (F.col("_cum__one") - 1).cast("long").alias("code"), "rows"))
     missing = counts.where(F.col("series_id").isNull()).select("series_id", F.lit(-1).cast("long").alias("code"),
                                                               "rows")
     return coded.unionByName(missing)

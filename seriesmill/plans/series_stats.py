@@ -80,10 +80,10 @@ def series_flags(obs: DataFrame) -> DataFrame:
 
 
 def value_modes(clean: DataFrame) -> DataFrame:
+    """All most frequent values per series: two aggregates and a join, no per-series window."""
     counts = clean.groupBy("series_id", "value").agg(F.count("*").alias("frequency"))
-    return (counts.withColumn("_top", F.max("frequency").over(_by_series()))
-            .where(F.col("frequency") == F.col("_top"))
-            .select("series_id", "value", "frequency"))
+    top = counts.groupBy("series_id").agg(F.max("frequency").alias("frequency"))
+    return counts.join(top, ["series_id", "frequency"], "left_semi").select("series_id", "value", "frequency")
 
 
 def peak_quarter(qs: DataFrame) -> DataFrame:
