@@ -32,8 +32,15 @@ WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for
 
 
 def utrim(c) -> Column:
-    """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.btrim(_col(c), F.lit(WS_CHARS))
+    """Strip leading and trailing Unicode white space; NULL stays NULL.
+
+    Most cells carry no padding, so the trim only runs when the first or the last
+    character is white space (two set lookups instead of a scan of the string).
+    """
+    s = _col(c)
+    ws = list(WS_CHARS)
+    padded = F.substring(s, 1, 1).isin(*ws) | F.substring(s, -1, 1).isin(*ws)
+    return F.when(padded, F.btrim(s, F.lit(WS_CHARS))).otherwise(s)
 
 
 def collapse_ws(c) -> Column:
