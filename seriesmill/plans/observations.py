@@ -66,10 +66,16 @@ def period_means(obs: DataFrame) -> DataFrame:
 
 
 def yearly_sums(obs: DataFrame) -> DataFrame:
-    """Sum of the per-period means per (series, year); keys compared as stored."""
+    """Sum of the per-period means per (series, year); keys compared as stored.
+
+    The per-period means (a few rows per series and year) are hash-partitioned by
+    series once, so the yearly sums and any later per-series window or aggregate
+    (best year, ranks, growth) need no further exchange.
+    """
     means = (_kept_for_totals(obs)
              .groupBy("series_id", "year", "period")
-             .agg(F.avg("value").alias("mean")))
+             .agg(F.avg("value").alias("mean"))
+             .repartition("series_id"))
     return (means.groupBy("series_id", "year")
             .agg(F.count("*").alias("periods"), F.sum("mean").alias("total")))
 

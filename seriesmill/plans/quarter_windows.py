@@ -164,34 +164,47 @@ def _ewm_alpha(span: float) -> float:
     return 2.0 / (span + 1.0)
 
 
+def _ewm_sums(qs: DataFrame, r: float) -> DataFrame:
+    """Exponentially weighted sums by row position as running sums.
+
+    With row position i (from 0) in the series, sum over j <= i of r^(i-j) * f(x_j)
+    equals r^i * (running sum of r^(-j) * f(x_j)): two unbounded-preceding windows,
+    O(n) per series.  A series has at most one row per calendar quarter, so r^(-i)
+    stays far inside the double range (span 4 reaches it only after ~1,400 quarters).
+    Values are centred on the series mean first (``_c``): moments do not change
+    under a shift, and the second-moment sums then do not cancel catastrophically.
+    """
+    pos = F.row_number().over(_w()) - 1
+    upto = _w().rowsBetween(Window.unboundedPreceding, 0)
+    centre = F.avg("value").over(Window.partitionBy("series_id"))
+    base = qs.select("series_id", "t", (F.col("value") - centre).alias("value"), centre.alias("_c"),
+                     pos.cast("double").alias("_i"))
+    inv = F.pow(F.lit(1.0 / r), F.col("_i"))
+    inv2 = F.pow(F.lit(1.0 / (r * r)), F.col("_i"))
+    scale, scale2 = F.pow(F.lit(r), F.col("_i")), F.pow(F.lit(r * r), F.col("_i"))
+    return base.select(
+        "series_id", "t", "value", "_c",
+        (scale * F.sum(inv * F.col("value")).over(upto)).alias("_s"),
+        (scale * F.sum(inv * F.col("value") * F.col("value")).over(upto)).alias("_q"),
+        (scale * F.sum(inv).over(upto)).alias("_v1"),
+        (scale2 * F.sum(inv2).over(upto)).alias("_v2"))
+
+
 def ewm_smoothing(qs: DataFrame, span: float = 4) -> DataFrame:
-    """Adjusted exponentially weighted mean by row position, as a fold over the frame."""
-    r = 1.0 - _ewm_alpha(span)
-    hist = F.collect_list("value").over(_w().rowsBetween(Window.unboundedPreceding, 0))
-    acc0 = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-    fold = F.aggregate(hist, acc0,
-                       lambda acc, x: F.struct((acc["num"] * r + x).alias("num"),
-                                               (acc["den"] * r + 1.0).alias("den")),
-                       lambda acc: acc["num"] / acc["den"])
-    return qs.select("series_id", "t", fold.alias("ewm"))
+    """Adjusted exponentially weighted mean by row position."""
+    sums = _ewm_sums(qs, 1.0 - _ewm_alpha(span))
+    return sums.select("series_id", "t", (F.col("_c") + F.col("_s") / F.col("_v1")).alias("ewm"))
 
 
 def ewm_volatility(qs: DataFrame, span: float = 4) -> DataFrame:
-    """Bias-corrected exponentially weighted variance: weighted mean first, then deviations."""
-    r = 1.0 - _ewm_alpha(span)
-    hist = F.collect_list("value").over(_w().rowsBetween(Window.unboundedPreceding, 0))
-    acc0 = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("v1"), F.lit(0.0).alias("v2"))
-    sums = F.aggregate(hist, acc0,
-                       lambda a, x: F.struct((a["s"] * r + x).alias("s"), (a["v1"] * r + 1.0).alias("v1"),
-                                             (a["v2"] * (r * r) + 1.0).alias("v2")))
-    base = qs.select("series_id", "t", hist.alias("_h"), sums.alias("_w"))
-    mean = F.col("_w.s") / F.col("_w.v1")
-    dev = F.aggregate(F.col("_h"), F.lit(0.0), lambda a, x: a * r + (x - mean) * (x - mean))
-    v1, v2 = F.col("_w.v1"), F.col("_w.v2")
+    """Bias-corrected exponentially weighted variance and deviation."""
+    sums = _ewm_sums(qs, 1.0 - _ewm_alpha(span))
+    mean = F.col("_s") / F.col("_v1")
+    biased = F.greatest(F.col("_q") / F.col("_v1") - mean * mean, F.lit(0.0))
+    v1, v2 = F.col("_v1"), F.col("_v2")
     denom = v1 * v1 - v2
-    var = F.when(denom > 0, (dev / v1) * v1 * v1 / denom)
-    return (base.select("series_id", "t", var.alias("ewm_var"))
-            .withColumn("ewm_std", F.sqrt("ewm_var")))
+    var = F.when(denom > 1e-12 * v1 * v1, biased * v1 * v1 / denom)
+    return sums.select("series_id", "t", var.alias("ewm_var")).withColumn("ewm_std", F.sqrt("ewm_var"))
 
 
 def monthly_upsample(qs: DataFrame) -> DataFrame:

@@ -23,9 +23,7 @@ def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.datetime):
@@ -37,11 +35,17 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    # Floats sort by a rounded form so that last-bit differences cannot reorder rows.
+    return tuple((x is None, str(type(x)), (round(x, 4) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
 def rows_of(frame: pd.DataFrame, columns) -> list:
     out = []
     for rec in frame[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-6):
@@ -49,6 +53,11 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-6):
     want = duck_frame(sql, data_dir)
     cols = list(got.columns)
     assert list(want.columns) == cols, (list(want.columns), cols)
+    assert_frames_close(got, want, cols, rel)
+
+
+def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, cols, rel: float = 1e-6):
+    """Same multiset of rows; floats equal within a relative tolerance."""
     a, b = rows_of(got, cols), rows_of(want, cols)
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import rows_of
+from compare import assert_frames_close
 from seriesmill.plans import observations as obs_plans
 from seriesmill.sources import tables
 from seriesmill.sources.delimited import parse_lines
@@ -34,8 +34,7 @@ def test_incremental_best_year_across_restart(spark, obs, tmp_path):
     report = incremental.incremental_best_year(spark, source, out)  # resumes from the checkpoint
     got = spark.read.parquet(incremental.latest_batch(report))
     want = obs_plans.best_year(obs)
-    assert rows_of(got.toPandas(), ["series_id", "year", "value"]) == rows_of(
-        want.toPandas(), ["series_id", "year", "value"])
+    assert_frames_close(got.toPandas(), want.toPandas(), ["series_id", "year", "value"])
 
 
 def test_latest_values_never_overwritten_by_late_rows(spark, obs, tmp_path):
@@ -47,7 +46,7 @@ def test_latest_values_never_overwritten_by_late_rows(spark, obs, tmp_path):
         "series_id", "year", "period", "value", "footnote_codes", "loaded_at")
     want = obs_plans.dedupe_observations(obs).drop("copies")
     cols = got.columns
-    assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
+    assert_frames_close(got.toPandas(), want.toPandas(), cols)
 
 
 def test_raw_files_stream_equals_batch_parse(spark, sf_small, tmp_path):
