@@ -608,3 +608,11 @@ def online_ewm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom.custom_series_function(_qs(spark, data_dir))
+
+
+def span_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.span_overlaps(_catalog(spark, data_dir))
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.delivery_summary(_obs(spark, data_dir))

@@ -10,7 +10,7 @@ by sort-merge with adaptive skew splitting for the heaviest series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import utrim
@@ -183,3 +183,33 @@ SELECT series_id, t // 4 AS year, CAST(t % 4 + 1 AS INTEGER) AS quarter,
   last_day(make_date(CAST(t // 4 AS INTEGER), CAST((t % 4) * 3 + 3 AS INTEGER), 1)) AS quarter_end
 FROM t
 """
+
+
+def span_overlaps(catalog: DataFrame) -> DataFrame:
+    """Catalogued series whose declared span overlaps an earlier-starting span of the same sector and measure.
+
+    Spans are ordered by start within each (sector, measure); a span overlaps an
+    earlier one exactly when it starts at or before the largest end seen so far
+    (a running maximum), so no pairs of series are formed.  Ends are inclusive.
+    """
+    def index(year, period):
+        return F.col(year) * 4 + F.substring(F.col(period), 2, 2).cast("long") - 1
+
+    spans = catalog.select("series_id", "sector_code", "measure_code", index("begin_year", "begin_period").alias("begin_t"),
+                           index("end_year", "end_period").alias("end_t"))
+    w = (Window.partitionBy("sector_code", "measure_code").orderBy("begin_t", "series_id")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    prior_end = F.max("end_t").over(w)
+    return spans.select("series_id", "sector_code", "measure_code", "begin_t", "end_t",
+                        F.coalesce(F.col("begin_t") <= prior_end, F.lit(False)).alias("overlaps_earlier"))
+
+
+SPAN_OVERLAPS_SQL = """
+WITH s AS (SELECT series_id, sector_code, measure_code,
+             begin_year * 4 + CAST(substr(begin_period, 2, 2) AS BIGINT) - 1 AS begin_t,
+             end_year * 4 + CAST(substr(end_period, 2, 2) AS BIGINT) - 1 AS end_t FROM series_catalog)
+SELECT a.series_id, a.sector_code, a.measure_code, a.begin_t, a.end_t,
+  EXISTS (SELECT 1 FROM s b WHERE b.sector_code = a.sector_code AND b.measure_code = a.measure_code
+          AND (b.begin_t, b.series_id) < (a.begin_t, a.series_id) AND b.end_t >= a.begin_t) AS overlaps_earlier
+FROM s a
+"""

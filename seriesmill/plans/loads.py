@@ -219,3 +219,15 @@ SELECT p.src_file, p.load_date, p.prev_date,
   (SELECT min(b.day) FROM b WHERE b.bd AND b.day >= p.load_date) AS next_bday
 FROM p WHERE p.prev_date IS NOT NULL
 """
+
+
+def delivery_summary(obs: DataFrame) -> DataFrame:
+    """Per source file and delivery day: rows, distinct series, missing values and the load window.
+
+    A monitoring view of the mirror's inputs, one partial aggregate over the rows.
+    """
+    return (obs.where(F.col("loaded_at").isNotNull())
+            .groupBy("src_file", F.to_date("loaded_at").alias("load_date"))
+            .agg(F.count("*").alias("rows"), F.approx_count_distinct(utrim("series_id"), 0.01).alias("series"),
+                 F.count_if(F.col("value").isNull()).alias("missing_values"),
+                 F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded")))
