@@ -10,17 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmill.plans import (catalog, custom, exchange, loads, mirror, pipeline, population, profiles,
+                              quarter_windows, raw_files, reshape, series_stats, sync, titles)
 from seriesmill.plans import observations as obs_plans
-from seriesmill.plans import series_stats
-from seriesmill.plans import quarter_windows
-from seriesmill.plans import reshape
-from seriesmill.plans import profiles
-from seriesmill.plans import catalog, raw_files
-from seriesmill.plans import population
-from seriesmill.plans import loads
-from seriesmill.plans import titles
-from seriesmill.plans import custom, exchange, mirror, pipeline, sync
-from seriesmill.sources import listing
 from seriesmill.session import work_dir
 from seriesmill.sources import delimited, html, listing, tables, transfer
 from seriesmill.streaming import incremental
@@ -166,6 +158,8 @@ def top_growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.top_growth_series(_obs(spark, data_dir))
 
 
+# --- quarter windows -------------------------------------------------------
+
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_windows.running_totals(_qs(spark, data_dir))
 
@@ -218,6 +212,8 @@ def monthly_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_windows.monthly_upsample(_qs(spark, data_dir))
 
 
+# --- reshaping ------------------------------------------------------------
+
 def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.quarter_pivot(_clean(spark, data_dir))
 
@@ -238,6 +234,8 @@ def footnote_period_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.footnote_period_crosstab(_obs(spark, data_dir))
 
 
+# --- profiles, encodings and footnotes -------------------------------------
+
 def value_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.value_bins(_qs(spark, data_dir))
 
@@ -304,6 +302,8 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_parsed(spark, parsed_path, quarantine_path)
 
 
+# --- catalog ---------------------------------------------------------------
+
 def observations_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.observations_with_catalog(_obs(spark, data_dir), _catalog(spark, data_dir))
 
@@ -336,6 +336,8 @@ def quarter_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.quarter_spine(_catalog(spark, data_dir))
 
 
+# --- typed and raw rows together ---------------------------------------------
+
 def combined_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.combined_files(_obs(spark, data_dir), _parsed(spark, data_dir))
 
@@ -344,6 +346,8 @@ def series_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.series_set_ops(_obs(spark, data_dir), _parsed(spark, data_dir))
 
 
+# --- population API ----------------------------------------------------------
+
 def population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.population_stats(_snaps(spark, data_dir))
 
@@ -392,6 +396,8 @@ def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.read_population(snaps)
 
 
+# --- load times and calendars ------------------------------------------------
+
 def load_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_calendar_fields(_obs(spark, data_dir))
 
@@ -424,6 +430,8 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.publication_lag(_clean(spark, data_dir))
 
 
+# --- catalog titles ----------------------------------------------------------
+
 def title_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_normalize(_catalog(spark, data_dir))
 
@@ -520,11 +528,7 @@ def land_api_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html.html_table_cells(usable(_pages(spark, data_dir)))
-
-
-def usable(pages: DataFrame) -> DataFrame:
-    return listing.usable_pages(pages)
+    return html.html_table_cells(listing.usable_pages(_pages(spark, data_dir)))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,6 +610,8 @@ def online_ewm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.read_appended(spark, updates, incremental.EWM_OUTPUT)
 
 
+# --- user functions and added jobs -------------------------------------------
+
 def custom_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom.custom_series_function(_qs(spark, data_dir))
 
