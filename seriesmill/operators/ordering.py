@@ -80,6 +80,12 @@ def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | lis
     df = df.checkpoint(eager=True)
     n_rows = df.count()
     bounds = _bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
+    if not bounds:
+        # One bucket (at most ``rows_per_bucket`` rows): every offset is zero.
+        w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        for c in weights:
+            df = df.withColumn(f"{out_prefix}{c}", F.sum(c).over(w))
+        return df
     bucketed = df.withColumn("_bucket", _bucket_of(keys, bounds))
     totals = (bucketed.groupBy("_bucket", *partition).agg(*[F.sum(w).alias(w) for w in weights])
               .orderBy(*partition, "_bucket").collect())
