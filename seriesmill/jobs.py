@@ -622,3 +622,7 @@ def span_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.delivery_summary(_obs(spark, data_dir))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_stats.revision_history(_clean(spark, data_dir))

@@ -219,6 +219,22 @@ def top_growth_series(obs: DataFrame, k: int = 10) -> DataFrame:
             .select("series_id", "first_year", "last_year", "growth", "rank"))
 
 
+
+def revision_history(clean: DataFrame) -> DataFrame:
+    """Each distinct value a series quarter took over the deliveries, in order of first appearance.
+
+    Rows are first reduced to one row per (series, year, quarter, value) with the
+    load time it was first seen, so the window runs over revisions, not raw rows.
+    ``revision`` numbers the values from 1; ``changed`` is false only for the first.
+    """
+    seen = (clean.groupBy("series_id", "year", "quarter", "value")
+            .agg(F.min("loaded_at").alias("first_seen"), F.count("*").alias("rows")))
+    w = Window.partitionBy("series_id", "year", "quarter").orderBy("first_seen", "value")
+    return seen.select("series_id", "year", "quarter", "value", "first_seen", "rows",
+                       F.row_number().over(w).cast("long").alias("revision"),
+                       F.lag("value").over(w).alias("previous_value")).withColumn(
+        "changed", F.col("revision") > 1)
+
 # --- statements for DuckDB ---------------------------------------------------
 
 SERIES_DISPERSION_SQL = f"""
@@ -374,3 +390,11 @@ SELECT series_id, n,
        ELSE ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)) END AS kurt
 FROM m
 """
+
+REVISION_HISTORY_SQL = f"""
+WITH s AS (SELECT series_id, year, quarter, value, min(loaded_at) AS first_seen, count(*) AS rows
+           FROM ({CLEAN_QUARTERS_SQL}) GROUP BY ALL)
+SELECT series_id, year, quarter, value, first_seen, rows,
+  row_number() OVER w AS revision, lag(value) OVER w AS previous_value, row_number() OVER w > 1 AS changed
+FROM s WINDOW w AS (PARTITION BY series_id, year, quarter ORDER BY first_seen, value)
+"""
