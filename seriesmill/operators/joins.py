@@ -1,4 +1,4 @@
-"""Join operators Spark has no single built-in for: as-of joins.
+"""Join operators Spark has no single built-in for: as-of and interval joins.
 
 With a tolerance, an as-of join becomes an equi-join on buckets of the key: each
 right row lands in bucket ``floor(key / tolerance)`` and each left row looks in
@@ -9,6 +9,10 @@ aggregate per left key.  No cross join and no single-partition window is used.
 
 Without a tolerance the sides are united and a window carries the latest right
 value forward within each ``by`` group.
+
+Interval (point-in-range) joins use the same idea: intervals are exploded into
+the buckets they cover, points join their own bucket, and the containment
+predicate is checked on the few candidates.
 """
 
 from __future__ import annotations
@@ -77,3 +81,34 @@ def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allo
         raise ValueError("nearest needs a tolerance")
     res = u.withColumn("_m", match).where(F.col("_side") == 1)
     return res.select(*left.columns, *[F.col(f"_m.{c}").alias(c) for c in payload])
+
+
+def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: str, end: str,
+                  bucket_width: float, by: list[str] | None = None, closed: str = "both",
+                  how: str = "inner") -> DataFrame:
+    """Pair each point with every interval of the same ``by`` key that contains it.
+
+    Intervals are exploded into the fixed-width buckets they cover and joined to
+    the points' buckets with an equi-join, then the exact containment predicate is
+    applied.  An interval adds one row per bucket it spans, so ``bucket_width``
+    should be near the typical interval length; no point is compared with
+    intervals outside its own bucket.  ``closed`` is 'both', 'left', 'right' or
+    'neither'; ``how`` is 'inner' or 'left' (points without an interval kept).
+    """
+    by = list(by or [])
+    w = float(bucket_width)
+    spans = intervals.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col(start) / w).cast("long"),
+                                                                   F.floor(F.col(end) / w).cast("long"))))
+    keyed = points.withColumn("_bucket", F.floor(F.col(point) / w).cast("long"))
+    lo_ok = F.col(point) >= F.col(start) if closed in ("both", "left") else F.col(point) > F.col(start)
+    hi_ok = F.col(point) <= F.col(end) if closed in ("both", "right") else F.col(point) < F.col(end)
+    pairs = keyed.join(spans, [*by, "_bucket"]).where(lo_ok & hi_ok).drop("_bucket")
+    if how == "inner":
+        return pairs
+    if how != "left":
+        raise ValueError(f"unsupported join type {how!r}")
+    matched_cols = [c for c in pairs.columns if c not in points.columns]
+    unmatched = points.join(pairs.select(*points.columns).distinct(), points.columns, "left_anti")
+    for c in matched_cols:
+        unmatched = unmatched.withColumn(c, F.lit(None).cast(pairs.schema[c].dataType))
+    return pairs.unionByName(unmatched)

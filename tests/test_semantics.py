@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import utrim
-from seriesmill.operators.joins import asof_join
+from seriesmill.operators.joins import asof_join, interval_join
 from seriesmill.operators.ordering import exact_quantiles, sorted_codes, trailing_sums
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import population, profiles, quarter_windows, series_stats
@@ -175,3 +175,17 @@ def test_ewm_matches_pandas(spark):
 def test_title_helpers():
     assert title_case("unit LABOR costs: 2012=100, o'neil") == "Unit Labor Costs: 2012=100, O'Neil"
     assert search_form("Unit Labor Côsts ﬁ") == "unit labor costs fi"
+
+
+@pytest.mark.parametrize("closed", ["both", "left", "right", "neither"])
+def test_interval_join_matches_brute_force(spark, closed):
+    rng = random.Random(21)
+    points = [(k, rng.randint(0, 100)) for k in "ab" for _ in range(30)]
+    spans = [(k, i, s, s + rng.randint(0, 25)) for k in "ab" for i, s in enumerate(rng.sample(range(0, 100), 12))]
+    pdf = spark.createDataFrame(points, "k string, p bigint")
+    sdf = spark.createDataFrame(spans, "k string, id int, lo bigint, hi bigint")
+    got = sorted((r["k"], r["p"], r["id"]) for r in interval_join(pdf, sdf, "p", "lo", "hi", 10, ["k"], closed).collect())
+    ok = {"both": lambda p, lo, hi: lo <= p <= hi, "left": lambda p, lo, hi: lo <= p < hi,
+          "right": lambda p, lo, hi: lo < p <= hi, "neither": lambda p, lo, hi: lo < p < hi}[closed]
+    want = sorted((k, p, i) for k, p in points for k2, i, lo, hi in spans if k == k2 and ok(p, lo, hi))
+    assert got == want
