@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Character class of white space: Unicode White_Space (via the (?U) flag) plus
 # the ASCII information separators 0x1C-0x1F.
 WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-_TRIM_PATTERN = rf"(?U)^{WS_CLASS}+|{WS_CLASS}+$"
 _RUNS_PATTERN = rf"(?U){WS_CLASS}+"
 _BLANK_PATTERN = rf"(?U)^{WS_CLASS}*$"
 

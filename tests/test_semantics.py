@@ -8,7 +8,6 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from seriesmill.functions.text import utrim
 from seriesmill.operators.joins import asof_join, interval_join
