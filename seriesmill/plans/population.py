@@ -214,10 +214,12 @@ def snapshot_compare(snaps: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("pos", "population")).alias("_r"))
              .select("snapshot_id", "entity", "id_year", F.col("_r.population").alias("population")))
     new = pairs.join(first, "snapshot_id").select(
-        "endpoint", "snapshot_id", "prev_snapshot_id", "entity", "id_year", F.col("population").alias("new_population"))
+        "endpoint", "snapshot_id", "prev_snapshot_id", "entity", "id_year", F.col("population").alias("new_population"),
+        F.lit(True).alias("_in_new"))
     old = (pairs.join(first.withColumnRenamed("snapshot_id", "prev_snapshot_id"), "prev_snapshot_id")
            .select(F.col("endpoint").alias("_ep"), F.col("snapshot_id").alias("_s"), F.col("prev_snapshot_id").alias("_p"),
-                   F.col("entity").alias("_en"), F.col("id_year").alias("_y"), F.col("population").alias("old_population")))
+                   F.col("entity").alias("_en"), F.col("id_year").alias("_y"), F.col("population").alias("old_population"),
+                   F.lit(True).alias("_in_old")))
     cond = ((new["snapshot_id"] == old["_s"]) & new["entity"].eqNullSafe(old["_en"])
             & new["id_year"].eqNullSafe(old["_y"]))
     j = new.join(old, cond, "full_outer")
@@ -225,8 +227,11 @@ def snapshot_compare(snaps: DataFrame) -> DataFrame:
                    F.coalesce("prev_snapshot_id", "_p").alias("prev_snapshot_id"),
                    F.when(F.col("snapshot_id").isNotNull(), F.col("entity")).otherwise(F.col("_en")).alias("entity"),
                    F.when(F.col("snapshot_id").isNotNull(), F.col("id_year")).otherwise(F.col("_y")).alias("id_year"),
-                   "old_population", "new_population")
-    return out.where(~F.col("old_population").eqNullSafe(F.col("new_population")))
+                   "old_population", "new_population",
+                   F.coalesce("_in_old", F.lit(False)).alias("_o"), F.coalesce("_in_new", F.lit(False)).alias("_n"))
+    # A key on one side only is a change even when its population is NULL.
+    changed = (F.col("_o") != F.col("_n")) | ~F.col("old_population").eqNullSafe(F.col("new_population"))
+    return out.where(changed).drop("_o", "_n")
 
 
 def endpoint_ranks(snaps: DataFrame) -> DataFrame:
@@ -334,3 +339,53 @@ SELECT year, last_value(pa IGNORE NULLS) OVER w AS pop_a, last_value(pb IGNORE N
   pa IS NOT NULL AS observed_a, pb IS NOT NULL AS observed_b
 FROM m WINDOW w AS (ORDER BY year ROWS UNBOUNDED PRECEDING)
 """
+
+_ELEMENTS_SQL = f"""
+SELECT d.snapshot_id, CAST(p.pos AS BIGINT) AS pos, json_extract(d.j, '$.data[' || p.pos || ']') AS val
+FROM ({_DOCS_SQL}) d,
+  LATERAL (SELECT unnest(range(CAST(json_array_length(d.j, '$.data') AS BIGINT))) AS pos) p
+"""
+
+COERCE_POPULATION_SQL = f"""
+WITH e AS (SELECT snapshot_id, pos, json_type(val, '$.Population') AS t, json_extract(val, '$.Population') AS v,
+                  json_extract_string(val, '$.Population') AS s FROM ({_ELEMENTS_SQL}))
+SELECT snapshot_id, pos,
+  CASE WHEN t IS NULL THEN 'absent' WHEN t = 'NULL' THEN 'null'
+       WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE 'text' END AS kind,
+  CASE WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(v AS BIGINT)
+       WHEN t = 'VARCHAR' AND regexp_full_match(s, '([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]+)')
+         THEN CAST(replace(s, ',', '') AS BIGINT) END AS population
+FROM e
+"""
+
+LAND_API_SNAPSHOT_SQL = """
+WITH e AS (SELECT endpoint, CAST(row_number() OVER (ORDER BY endpoint) - 1 AS BIGINT) AS rk
+           FROM (SELECT DISTINCT endpoint FROM api_snapshots)),
+ok AS (SELECT endpoint, arg_max(snapshot_id, (fetched_at, snapshot_id)) AS sid FROM api_snapshots
+       WHERE status_code = 200 AND body IS NOT NULL GROUP BY endpoint),
+s AS (SELECT *, TRY_CAST(body AS JSON) AS j FROM api_snapshots)
+SELECT e.endpoint, s.snapshot_id, s.fetched_at, 'api/' || e.rk || '/api_data.json' AS object_key, s.body,
+  coalesce(json_type(s.j) = 'OBJECT' AND json_type(s.j, '$.data') = 'ARRAY', false) AS valid_json
+FROM e LEFT JOIN ok USING (endpoint) LEFT JOIN s ON s.snapshot_id = ok.sid
+"""
+
+SNAPSHOT_COMPARE_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+f AS (SELECT snapshot_id, entity, id_year, arg_min_null(population, pos) AS population
+      FROM r GROUP BY snapshot_id, entity, id_year),
+p AS (SELECT endpoint, snapshot_id,
+        lag(snapshot_id) OVER (PARTITION BY endpoint ORDER BY fetched_at, snapshot_id) AS prev
+      FROM ({_DOCS_SQL})),
+q AS (SELECT * FROM p WHERE prev IS NOT NULL),
+n AS (SELECT q.endpoint, q.snapshot_id, q.prev, f.entity, f.id_year, f.population FROM q JOIN f USING (snapshot_id)),
+o AS (SELECT q.endpoint, q.snapshot_id, q.prev, f.entity, f.id_year, f.population
+      FROM q JOIN f ON f.snapshot_id = q.prev)
+SELECT coalesce(n.endpoint, o.endpoint) AS endpoint, coalesce(n.snapshot_id, o.snapshot_id) AS snapshot_id,
+  coalesce(n.prev, o.prev) AS prev_snapshot_id,
+  CASE WHEN n.snapshot_id IS NOT NULL THEN n.entity ELSE o.entity END AS entity,
+  CASE WHEN n.snapshot_id IS NOT NULL THEN n.id_year ELSE o.id_year END AS id_year,
+  o.population AS old_population, n.population AS new_population
+FROM n FULL OUTER JOIN o ON n.snapshot_id = o.snapshot_id AND n.entity IS NOT DISTINCT FROM o.entity
+  AND n.id_year IS NOT DISTINCT FROM o.id_year
+WHERE (n.snapshot_id IS NULL) <> (o.snapshot_id IS NULL) OR o.population IS DISTINCT FROM n.population
+"""

@@ -106,8 +106,9 @@ def test_snapshot_compare(spark, data_dir):
         ids.sort(key=lambda s: (snaps[s]["fetched_at"], s))
         for prev, cur in zip(ids, ids[1:]):
             for key in set(recs[prev]) | set(recs[cur]):
+                one_side = (key in recs[prev]) != (key in recs[cur])
                 old, new = recs[prev].get(key), recs[cur].get(key)
-                if old != new:
+                if one_side or old != new:
                     want.add((cur, prev, key[0], key[1], old, new))
     got = {(r["snapshot_id"], r["prev_snapshot_id"], r["entity"], r["id_year"], r["old_population"],
             r["new_population"]) for r in jobs.snapshot_compare(spark, data_dir).collect()}
