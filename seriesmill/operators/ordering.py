@@ -47,12 +47,27 @@ def _bucket_bounds(df: DataFrame, keys: list[str], n_rows: int, rows_per_bucket:
     return sorted(set(sample[step::step]))
 
 
-def _bucket_of(keys: list[str], bounds: list[tuple]) -> Column:
+def _with_bucket(df: DataFrame, keys: list[str], bounds: list[tuple], name: str = "_bucket") -> DataFrame:
+    """Add ``name``: the number of bounds strictly below the row's key (0 .. len(bounds)).
+
+    A branch-free binary search over the sorted bounds, one projection per step,
+    so each row makes about log2(len(bounds)) comparisons instead of one per bound.
+    """
     if not bounds:
-        return F.lit(0)
+        return df.withColumn(name, F.lit(0))
     arr = F.array(*[F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds])
     key = _key_struct(keys)
-    return F.size(F.filter(arr, lambda b: b < key))
+    n = len(bounds)
+    # The bounds literal is built once and referred to by name in every step.
+    out = df.withColumns({"_bounds": arr, name: F.lit(0)})
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        nxt = F.col(name) + step
+        # element_at is 1-based: bound number ``nxt`` is below the key, so at least ``nxt`` bounds are.
+        below = (nxt <= n) & (F.element_at(F.col("_bounds"), F.least(nxt, F.lit(n))) < key)
+        out = out.withColumn(name, F.when(below, nxt).otherwise(F.col(name)))
+        step >>= 1
+    return out.drop("_bounds")
 
 
 def _total_type(df: DataFrame, col: str):
@@ -86,7 +101,7 @@ def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | lis
         for c in weights:
             df = df.withColumn(f"{out_prefix}{c}", F.sum(c).over(w))
         return df
-    bucketed = df.withColumn("_bucket", _bucket_of(keys, bounds))
+    bucketed = _with_bucket(df, keys, bounds)
     totals = (bucketed.groupBy("_bucket", *partition).agg(*[F.sum(w).alias(w) for w in weights])
               .orderBy(*partition, "_bucket").collect())
     types = [_total_type(df, c) for c in weights]

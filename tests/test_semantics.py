@@ -11,7 +11,7 @@ import pytest
 
 from seriesmill.functions.text import utrim
 from seriesmill.operators.joins import asof_join, interval_join
-from seriesmill.operators.ordering import exact_quantiles, sorted_codes, trailing_sums
+from seriesmill.operators.ordering import _with_bucket, exact_quantiles, sorted_codes, trailing_sums
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import population, profiles, quarter_windows, series_stats
 from seriesmill.plans.titles import search_form, title_case
@@ -123,6 +123,18 @@ def test_asof_join_matches_pandas_merge_asof(spark):
             assert got[a] == (None if pd.isna(rv) else int(rv)), (direction, a)
 
 
+@pytest.mark.parametrize("n_bounds", [1, 2, 3, 7, 8, 9, 40])
+def test_bucket_search_counts_bounds_below(spark, n_bounds):
+    rng = random.Random(n_bounds)
+    bounds = sorted({(rng.randint(0, 30), rng.choice("abc")) for _ in range(n_bounds * 3)})[:n_bounds]
+    # Keys equal to a bound, between bounds, and beyond both ends.
+    keys = bounds + [(rng.randint(-2, 33), rng.choice("abcd")) for _ in range(60)]
+    df = spark.createDataFrame(keys, "g int, s string")
+    got = {(r["g"], r["s"]): r["_bucket"] for r in _with_bucket(df, ["g", "s"], bounds).collect()}
+    for k in keys:
+        assert got[k] == sum(1 for b in bounds if b < k), k
+
+
 @pytest.mark.parametrize("rows_per_bucket", [10_000_000, 7])
 def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
     rng = random.Random(5)
