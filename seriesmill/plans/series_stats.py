@@ -197,8 +197,10 @@ def year_ranks(obs: DataFrame) -> DataFrame:
 def top_growth_series(obs: DataFrame, k: int = 10) -> DataFrame:
     """Series with the k largest first-to-last growths, every tie at the cut kept.
 
-    The cut value comes from a distributed top-k (``orderBy().limit()``); the
-    rank is then computed only over the few rows at or above it.
+    The cut value comes from a distributed top-k (``orderBy().limit()``).  At most
+    k distinct keys lie at or above it, so ranks are computed on a table of those
+    keys with their row counts (rank = 1 + rows with a larger key) and broadcast
+    back; a large tie at the cut never meets in one window task.
     """
     ys = yearly_sums(obs)
     g = (ys.groupBy("series_id")
@@ -213,9 +215,11 @@ def top_growth_series(obs: DataFrame, k: int = 10) -> DataFrame:
         return g.select("series_id", "first_year", "last_year", "growth", F.lit(0).alias("rank")).limit(0)
     cut = cut_rows[-1][0]
     top = g.where(F.col("_key") >= cut)
-    w = Window.orderBy(F.desc("_key"))
-    return (top.withColumn("rank", F.rank().over(w))
-            .where(F.col("rank") <= k)
+    # At most k rows: one per distinct key at or above the cut.
+    keys = top.groupBy("_key").agg(F.count("*").alias("_n"))
+    above = Window.orderBy(F.desc("_key")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = keys.select("_key", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return (top.join(F.broadcast(ranks.where(F.col("rank") <= k)), "_key")
             .select("series_id", "first_year", "last_year", "growth", "rank"))
 
 

@@ -200,3 +200,17 @@ def test_interval_join_matches_brute_force(spark, closed):
           "right": lambda p, lo, hi: lo < p <= hi, "neither": lambda p, lo, hi: lo < p < hi}[closed]
     want = sorted((k, p, i) for k, p in points for k2, i, lo, hi in spans if k == k2 and ok(p, lo, hi))
     assert got == want
+
+
+def test_top_growth_keeps_every_tie_at_the_cut(spark):
+    # Growths 3.0, 2.0, then eight series tied at 1.0 across the cut of k = 4, and smaller ones.
+    growth = {"A": 3.0, "B": 2.0, **{f"T{i}": 1.0 for i in range(8)}, "L1": 0.5, "L2": -0.5}
+    rows = []
+    for s, g in growth.items():
+        rows += [(s, 2000, "Q01", 10.0), (s, 2001, "Q01", 10.0 * (1 + g))]
+    rows += [("Z", 2000, "Q01", 0.0), ("Z", 2001, "Q01", 5.0), ("ONE", 2000, "Q01", 1.0)]
+    got = sorted((r["series_id"], r["rank"]) for r in series_stats.top_growth_series(obs_rows(spark, rows), 4).collect())
+    want = sorted((s, 1 + sum(1 for h in growth.values() if h > g)) for s, g in growth.items()
+                  if 1 + sum(1 for h in growth.values() if h > g) <= 4)
+    assert got == want
+    assert len(got) == 10
