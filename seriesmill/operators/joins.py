@@ -96,19 +96,25 @@ def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: st
     'neither'; ``how`` is 'inner' or 'left' (points without an interval kept).
     """
     by = list(by or [])
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     w = float(bucket_width)
     spans = intervals.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col(start) / w).cast("long"),
                                                                    F.floor(F.col(end) / w).cast("long"))))
     keyed = points.withColumn("_bucket", F.floor(F.col(point) / w).cast("long"))
-    lo_ok = F.col(point) >= F.col(start) if closed in ("both", "left") else F.col(point) > F.col(start)
-    hi_ok = F.col(point) <= F.col(end) if closed in ("both", "right") else F.col(point) < F.col(end)
-    pairs = keyed.join(spans, [*by, "_bucket"]).where(lo_ok & hi_ok).drop("_bucket")
-    if how == "inner":
-        return pairs
-    if how != "left":
-        raise ValueError(f"unsupported join type {how!r}")
-    matched_cols = [c for c in pairs.columns if c not in points.columns]
-    unmatched = points.join(pairs.select(*points.columns).distinct(), points.columns, "left_anti")
-    for c in matched_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(pairs.schema[c].dataType))
-    return pairs.unionByName(unmatched)
+    p, s = keyed.alias("_p"), spans.alias("_s")
+
+    def pc(c):
+        return F.col(f"_p.`{c}`")
+
+    def sc(c):
+        return F.col(f"_s.`{c}`")
+
+    lo_ok = pc(point) >= sc(start) if closed in ("both", "left") else pc(point) > sc(start)
+    hi_ok = pc(point) <= sc(end) if closed in ("both", "right") else pc(point) < sc(end)
+    # A point lies in exactly one bucket, so with the containment test inside the join
+    # condition a left join keeps each unmatched point once, with NULL interval columns.
+    cond = [pc(c) == sc(c) for c in [*by, "_bucket"]] + [lo_ok, hi_ok]
+    pairs = p.join(s, cond, how)
+    return pairs.select(*[pc(c) for c in by], *[pc(c) for c in points.columns if c not in by],
+                        *[sc(c) for c in intervals.columns if c not in by])

@@ -202,6 +202,22 @@ def test_interval_join_matches_brute_force(spark, closed):
     assert got == want
 
 
+def test_left_interval_join_keeps_unmatched_and_odd_points(spark):
+    # Repeated points, a NULL point, a NULL key and a NULL tag must each come back as many times as given.
+    points = [("a", 5, None), ("a", 5, None), ("a", 50, "x"), (None, 5, "y"), ("a", None, "z"), ("b", 12, None)]
+    spans = [("a", 1, 0, 9), ("a", 2, 4, 30), ("b", 3, 20, 25)]
+    pdf = spark.createDataFrame(points, "k string, p bigint, tag string")
+    sdf = spark.createDataFrame(spans, "k string, id int, lo bigint, hi bigint")
+    out = interval_join(pdf, sdf, "p", "lo", "hi", 10, ["k"], "both", how="left")
+    assert out.columns == ["k", "p", "tag", "id", "lo", "hi"]
+    got = sorted((r["k"] or "", r["p"] or -1, r["tag"] or "", r["id"] or 0) for r in out.collect())
+    want = []
+    for k, pt, tag in points:
+        ids = [i for k2, i, lo, hi in spans if k is not None and pt is not None and k == k2 and lo <= pt <= hi]
+        want += [(k or "", -1 if pt is None else pt, tag or "", i) for i in ids or [0]]
+    assert got == sorted(want)
+
+
 def test_top_growth_keeps_every_tie_at_the_cut(spark):
     # Growths 3.0, 2.0, then eight series tied at 1.0 across the cut of k = 4, and smaller ones.
     growth = {"A": 3.0, "B": 2.0, **{f"T{i}": 1.0 for i in range(8)}, "L1": 0.5, "L2": -0.5}
