@@ -7,12 +7,12 @@ task.  The helpers here instead
 1. cut the sort order into buckets at bounds drawn from a bounded sample
    (a heavy key is split over several buckets like any other range),
 2. total the weights per (bucket, partition) — one small row each — and turn
-   them into offsets, joined back as a small table, and
+   them into offsets with a window over those totals (at most one row per
+   bucket for each partition value), joined back on the cluster, and
 3. run the remaining running sum inside each bucket with a window partitioned by
    bucket,
 
-so every step is distributed and the driver only ever holds the bounds and the
-bucket totals.  Bucket assignment depends only on the bounds, never on
+so every step is distributed and the driver only ever holds the bounds.  Bucket assignment depends only on the bounds, never on
 partition ids, so a re-executed task computes the same numbers.
 """
 
@@ -22,7 +22,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from seriesmill.session import checkpoint_root
 
@@ -70,11 +69,6 @@ def _with_bucket(df: DataFrame, keys: list[str], bounds: list[tuple], name: str
     return out.drop("_bounds")
 
 
-def _total_type(df: DataFrame, col: str):
-    t = df.schema[col].dataType.simpleString()
-    return DoubleType() if t in ("double", "float") or t.startswith("decimal") else LongType()
-
-
 def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | list[str],
                        partition: list[str] | None = None, out_prefix: str = "_cum_",
                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -102,21 +96,14 @@ def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | lis
             df = df.withColumn(f"{out_prefix}{c}", F.sum(c).over(w))
         return df
     bucketed = _with_bucket(df, keys, bounds)
-    totals = (bucketed.groupBy("_bucket", *partition).agg(*[F.sum(w).alias(w) for w in weights])
-              .orderBy(*partition, "_bucket").collect())
-    types = [_total_type(df, c) for c in weights]
-    running, offsets = {}, []
-    for row in totals:
-        part = tuple(row[c] for c in partition)
-        acc = running.get(part, [0] * len(weights))
-        offsets.append((row["_bucket"], *part,
-                        *[float(a) if isinstance(t, DoubleType) else int(a) for a, t in zip(acc, types)]))
-        running[part] = [a + (row[w] or 0) for a, w in zip(acc, weights)]
-    schema = StructType([StructField("_bucket", IntegerType())] + [df.schema[c] for c in partition]
-                        + [StructField(f"_off_{c}", t) for c, t in zip(weights, types)])
-    off_df = spark.createDataFrame(offsets, schema)
-    # One row per (bucket, partition value): bounded by the bucket count plus the distinct partition values.
-    joined = bucketed.join(F.broadcast(off_df), ["_bucket", *partition])
+    # One row per (partition value, bucket).  A partition value's rows fall in a run of
+    # consecutive buckets, so the offset window below holds at most MAX_BUCKETS rows
+    # per partition value, and the offsets are joined back on the cluster.
+    totals = bucketed.groupBy(*partition, "_bucket").agg(*[F.sum(w).alias(w) for w in weights])
+    before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*partition, "_bucket", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_off_{w}")
+                                                     for w in weights])
+    joined = bucketed.join(offsets, ["_bucket", *partition])
     w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for c in weights:
