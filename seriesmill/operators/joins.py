@@ -7,8 +7,10 @@ left row is bounded by the right rows of two buckets, the join is a normal
 shuffle (or broadcast) equi-join, and the best match is picked by a partial
 aggregate per left key.  No cross join and no single-partition window is used.
 
-Without a tolerance the sides are united and a window carries the latest right
-value forward within each ``by`` group.
+Without a tolerance the sides are united and cut into ranges of the sort order
+(the bucketing of ``operators.ordering``); a window carries the nearest right row
+within each range, and a window over one row per (by, range) carries it across
+ranges, so no ``by`` group has to fit in one task.
 
 Interval (point-in-range) joins use the same idea: intervals are exploded into
 the buckets they cover, points join their own bucket, and the containment
@@ -20,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.operators.ordering import ROWS_PER_BUCKET, bucket_bounds, with_bucket
+from seriesmill.session import checkpoint_root
+
 
 def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, left_keys: list[str],
               tolerance: float | None = None, direction: str = "backward", by: list[str] | None = None,
-              allow_exact: bool = True) -> DataFrame:
+              allow_exact: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Attach to every left row the right row nearest in ``right_on`` on the chosen side.
 
     ``left_keys`` must identify left rows uniquely; ``by`` columns must match exactly.
@@ -35,7 +40,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, le
         raise ValueError(f"unknown direction {direction!r}")
     payload = [c for c in right.columns if c not in by]
     if tolerance is None:
-        return _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact)
+        return _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact, rows_per_bucket)
 
     tol = float(tolerance)
     offsets = {"backward": [0, -1], "forward": [0, 1], "nearest": [-1, 0, 1]}[direction]
@@ -64,25 +69,54 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, le
     return out.select(*left.columns, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact):
+def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact, rows_per_bucket):
+    if direction not in ("backward", "forward"):
+        raise ValueError("nearest needs a tolerance")
     tagged_l = left.select("*", F.col(left_on).alias("_key"), F.lit(1).alias("_side"))
-    tagged_r = right.select(*by, F.col(right_on).alias("_key"), F.struct(*payload).alias("_r"),
-                            F.lit(0).alias("_side"))
+    tagged_r = (right.where(F.col(right_on).isNotNull())
+                .select(*by, F.col(right_on).alias("_key"), F.struct(*payload).alias("_r"), F.lit(0).alias("_side")))
     u = tagged_l.unionByName(tagged_r, allowMissingColumns=True)
-    # Right rows sort before left rows on equal keys when exact matches are allowed.
-    side_order = F.col("_side") if allow_exact else -F.col("_side")
+    # Sort position among equal keys: with exact matches allowed the right row comes
+    # first when searching backward and last when searching forward.
+    so = F.col("_side") if allow_exact else -F.col("_side")
+    u = u.withColumn("_so", so if direction == "backward" else -so)
+    # The united rows are cut into ranges of the (by, key) order, so a heavy ``by`` value
+    # or an empty ``by`` spreads over many tasks.  Each range finds its own nearest right
+    # row; the nearest one from earlier (or later) ranges comes from a window over one
+    # row per (by, range).
+    checkpoint_root(u.sparkSession)
+    u = u.checkpoint(eager=True)
+    n_rows = u.count()
+    bounds = bucket_bounds(u, [*by, "_key", "_so"], max(n_rows, 1), rows_per_bucket)
+    u = with_bucket(u, [*by, "_key", "_so"], bounds)
+    within = Window.partitionBy("_bucket", *by).orderBy("_key", "_so")
+    across = Window.partitionBy(*by).orderBy("_bucket")
+    is_right = F.col("_side") == 0
+    order_key = F.when(is_right, F.struct("_key", "_so"))
     if direction == "backward":
-        w = Window.partitionBy(*by).orderBy("_key", side_order).rowsBetween(Window.unboundedPreceding, -1)
-        match = F.last("_r", True).over(w)
-    elif direction == "forward":
-        w = Window.partitionBy(*by).orderBy("_key", (-side_order)).rowsBetween(1, Window.unboundedFollowing)
-        match = F.first("_r", True).over(w)
+        local = F.last("_r", True).over(within.rowsBetween(Window.unboundedPreceding, -1))
+        edge = F.max_by(F.when(is_right, F.col("_r")), order_key)
+        carry = F.last("_edge", True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     else:
-        raise ValueError("nearest needs a tolerance")
-    res = u.withColumn("_m", match).where(F.col("_side") == 1)
+        local = F.first("_r", True).over(within.rowsBetween(1, Window.unboundedFollowing))
+        edge = F.min_by(F.when(is_right, F.col("_r")), order_key)
+        carry = F.first("_edge", True).over(across.rowsBetween(1, Window.unboundedFollowing))
+    carries = (u.groupBy(*by, "_bucket").agg(edge.alias("_edge"))
+               .select(*by, "_bucket", carry.alias("_carry")))
+    res = (u.withColumn("_local", local).where(F.col("_side") == 1)
+           .join(carries, [*by, "_bucket"], "left")
+           # As in an equi-join, a NULL key or ``by`` value matches nothing.
+           .withColumn("_m", F.when(F.col("_key").isNotNull() & _all_set(by), F.coalesce("_local", "_carry"))))
     return res.select(*left.columns, *[F.col(f"_m.{c}").alias(c) for c in payload])
 
 
+def _all_set(cols):
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: str, end: str,
                   bucket_width: float, by: list[str] | None = None, closed: str = "both",
                   how: str = "inner") -> DataFrame:

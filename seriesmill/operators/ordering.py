@@ -35,18 +35,20 @@ def _key_struct(cols: list[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
 
 
-def _bucket_bounds(df: DataFrame, keys: list[str], n_rows: int, rows_per_bucket: int,
+def bucket_bounds(df: DataFrame, keys: list[str], n_rows: int, rows_per_bucket: int,
                    seed: int = 17) -> list[tuple]:
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
     if buckets == 1:
         return []
     fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n_rows)
-    sample = sorted(tuple(r) for r in df.sample(False, fraction, seed).select(*keys).collect())
+    # Bounds are drawn from keys without NULLs; a NULL field sorts first in Spark's
+    # ascending struct order, so such rows still land in the right bucket.
+    sample = sorted(tuple(r) for r in df.sample(False, fraction, seed).select(*keys).dropna().collect())
     step = max(1, len(sample) // buckets)
     return sorted(set(sample[step::step]))
 
 
-def _with_bucket(df: DataFrame, keys: list[str], bounds: list[tuple], name: str = "_bucket") -> DataFrame:
+def with_bucket(df: DataFrame, keys: list[str], bounds: list[tuple], name: str = "_bucket") -> DataFrame:
     """Add ``name``: the number of bounds strictly below the row's key (0 .. len(bounds)).
 
     A branch-free binary search over the sorted bounds, one projection per step,
@@ -88,14 +90,14 @@ def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | lis
     # lineage once in the shared checkpoint folder so upstream work runs only once.
     df = df.checkpoint(eager=True)
     n_rows = df.count()
-    bounds = _bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
+    bounds = bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
     if not bounds:
         # One bucket (at most ``rows_per_bucket`` rows): every offset is zero.
         w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         for c in weights:
             df = df.withColumn(f"{out_prefix}{c}", F.sum(c).over(w))
         return df
-    bucketed = _with_bucket(df, keys, bounds)
+    bucketed = with_bucket(df, keys, bounds)
     # One row per (partition value, bucket).  A partition value's rows fall in a run of
     # consecutive buckets, so the offset window below holds at most MAX_BUCKETS rows
     # per partition value, and the offsets are joined back on the cluster.

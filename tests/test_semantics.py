@@ -11,7 +11,7 @@ import pytest
 
 from seriesmill.functions.text import utrim
 from seriesmill.operators.joins import asof_join, interval_join
-from seriesmill.operators.ordering import _with_bucket, exact_quantiles, sorted_codes, trailing_sums
+from seriesmill.operators.ordering import with_bucket, exact_quantiles, sorted_codes, trailing_sums
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import population, profiles, quarter_windows, series_stats
 from seriesmill.plans.titles import search_form, title_case
@@ -123,6 +123,36 @@ def test_asof_join_matches_pandas_merge_asof(spark):
             assert got[a] == (None if pd.isna(rv) else int(rv)), (direction, a)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 7])
+@pytest.mark.parametrize("direction,allow_exact", [("backward", True), ("backward", False),
+                                                   ("forward", True), ("forward", False)])
+def test_asof_join_without_tolerance_matches_brute_force(spark, rows_per_bucket, direction, allow_exact):
+    rng = random.Random(3)
+    # One heavy group, a few light ones, keys shared by both sides, and a left row without a key.
+    left = [(i, rng.choice("hhhhab"), rng.randint(0, 60)) for i in range(80)] + [(80, "h", None), (81, None, 30)]
+    right = [(rng.choice("hhhhabc"), rng.randint(0, 60), j) for j in range(50)] + [("h", None, 99), (None, 30, 98)]
+    ldf = spark.createDataFrame(left, "id int, g string, t bigint")
+    rdf = spark.createDataFrame(right, "g string, rt bigint, val int")
+    out = asof_join(ldf, rdf, left_on="t", right_on="rt", left_keys=["id"], direction=direction, by=["g"],
+                    allow_exact=allow_exact, rows_per_bucket=rows_per_bucket)
+    got = {r["id"]: (r["rt"], r["val"]) for r in out.collect()}
+    assert len(got) == len(left)
+    for i, g, t in left:
+        if t is None or g is None:
+            assert got[i] == (None, None)
+            continue
+        if direction == "backward":
+            cands = [(rt, v) for g2, rt, v in right if g2 == g and rt is not None and (rt < t or allow_exact and rt == t)]
+            want = max(cands, key=lambda c: c[0], default=(None, None))
+            assert got[i][0] == want[0], (i, got[i], want)
+        else:
+            cands = [(rt, v) for g2, rt, v in right if g2 == g and rt is not None and (rt > t or allow_exact and rt == t)]
+            want = min(cands, key=lambda c: c[0], default=(None, None))
+            assert got[i][0] == want[0], (i, got[i], want)
+        # Among right rows sharing the matched key, any one may be picked.
+        assert got[i][1] in {v for g2, rt, v in right if g2 == g and rt == want[0]} | ({None} if want[0] is None else set())
+
+
 @pytest.mark.parametrize("n_bounds", [1, 2, 3, 7, 8, 9, 40])
 def test_bucket_search_counts_bounds_below(spark, n_bounds):
     rng = random.Random(n_bounds)
@@ -130,7 +160,7 @@ def test_bucket_search_counts_bounds_below(spark, n_bounds):
     # Keys equal to a bound, between bounds, and beyond both ends.
     keys = bounds + [(rng.randint(-2, 33), rng.choice("abcd")) for _ in range(60)]
     df = spark.createDataFrame(keys, "g int, s string")
-    got = {(r["g"], r["s"]): r["_bucket"] for r in _with_bucket(df, ["g", "s"], bounds).collect()}
+    got = {(r["g"], r["s"]): r["_bucket"] for r in with_bucket(df, ["g", "s"], bounds).collect()}
     for k in keys:
         assert got[k] == sum(1 for b in bounds if b < k), k
 
