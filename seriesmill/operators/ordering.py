@@ -113,6 +113,40 @@ def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | lis
     return out.drop("_bucket", *[f"_off_{c}" for c in weights])
 
 
+def prior_max(df: DataFrame, order: str | list[str], col: str, partition: list[str] | None = None,
+              out: str = "_prior_max", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``out``: the largest ``col`` over the rows before each row in ``order`` within ``partition``.
+
+    NULL for the first row of a partition.  Same scheme as ``cumulative_weights``:
+    a window inside each range of the sort order, and the maxima of earlier ranges
+    from a window over one row per (partition value, range).  The order columns
+    should identify rows uniquely within a partition.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    partition = list(partition or [])
+    keys = partition + order
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    n_rows = df.count()
+    bounds = bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
+    if not bounds:
+        w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(col).over(w))
+    bucketed = with_bucket(df, keys, bounds)
+    before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (bucketed.groupBy(*partition, "_bucket").agg(F.max(col).alias("_top"))
+               .select(*partition, "_bucket", F.max("_top").over(before).alias("_carry")))
+    w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b, c = bucketed.alias("_b"), carries.alias("_c")
+    # Partition values are matched NULL-safely, so rows with a NULL partition value keep their carry.
+    cond = [F.col("_b._bucket") == F.col("_c._bucket")] + [F.col(f"_b.`{p}`").eqNullSafe(F.col(f"_c.`{p}`"))
+                                                           for p in partition]
+    joined = b.join(c, cond).select("_b.*", "_c._carry")
+    # greatest() skips NULLs, so an empty side leaves the other one.
+    return (joined.withColumn(out, F.greatest(F.max(col).over(w), F.col("_carry")))
+            .drop("_bucket", "_carry"))
+
+
 def sorted_codes(df: DataFrame, col: str, code: str = "code", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Dense 0-based codes of the distinct non-NULL values of ``col`` in ascending order."""
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_one", F.lit(1).cast("long"))

@@ -10,10 +10,11 @@ by sort-merge with adaptive skew splitting for the heaviest series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import utrim
+from seriesmill.operators.ordering import prior_max
 from seriesmill.plans.observations import CLEAN_QUARTERS_SQL, QUARTERLY_SERIES_SQL
 from seriesmill.plans.sql_text import duck_trim
 
@@ -127,11 +128,11 @@ def span_overlaps(catalog: DataFrame) -> DataFrame:
 
     spans = catalog.select("series_id", "sector_code", "measure_code", index("begin_year", "begin_period").alias("begin_t"),
                            index("end_year", "end_period").alias("end_t"))
-    w = (Window.partitionBy("sector_code", "measure_code").orderBy("begin_t", "series_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prior_end = F.max("end_t").over(w)
-    return spans.select("series_id", "sector_code", "measure_code", "begin_t", "end_t",
-                        F.coalesce(F.col("begin_t") <= prior_end, F.lit(False)).alias("overlaps_earlier"))
+    # The running maximum is bucketed over the sort order, so a (sector, measure) holding
+    # much of the catalog is still spread over many tasks.
+    ends = prior_max(spans, ["begin_t", "series_id"], "end_t", ["sector_code", "measure_code"], out="_prior_end")
+    return ends.select("series_id", "sector_code", "measure_code", "begin_t", "end_t",
+                       F.coalesce(F.col("begin_t") <= F.col("_prior_end"), F.lit(False)).alias("overlaps_earlier"))
 
 
 # --- statements for DuckDB ---------------------------------------------------

@@ -11,7 +11,7 @@ import pytest
 
 from seriesmill.functions.text import utrim
 from seriesmill.operators.joins import asof_join, interval_join
-from seriesmill.operators.ordering import with_bucket, exact_quantiles, sorted_codes, trailing_sums
+from seriesmill.operators.ordering import exact_quantiles, prior_max, sorted_codes, trailing_sums, with_bucket
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import population, profiles, quarter_windows, series_stats
 from seriesmill.plans.titles import search_form, title_case
@@ -260,3 +260,17 @@ def test_top_growth_keeps_every_tie_at_the_cut(spark):
                   if 1 + sum(1 for h in growth.values() if h > g) <= 4)
     assert got == want
     assert len(got) == 10
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 6])
+def test_prior_max_matches_brute_force(spark, rows_per_bucket):
+    rng = random.Random(8)
+    # A heavy partition, a NULL partition value, NULL values and repeated order keys.
+    rows = [(rng.choice(["h", "h", "h", "a", None]), rng.randint(0, 30), rng.choice([None, *range(50)]))
+            for _ in range(90)]
+    df = spark.createDataFrame([(p, t, i, v) for i, (p, t, v) in enumerate(rows)], "p string, t int, i int, v int")
+    got = {r["i"]: r["_prior_max"] for r in prior_max(df, ["t", "i"], "v", ["p"], rows_per_bucket=rows_per_bucket)
+           .collect()}
+    for i, (p, t, _) in enumerate(rows):
+        earlier = [v for j, (q, u, v) in enumerate(rows) if q == p and (u, j) < (t, i) and v is not None]
+        assert got[i] == (max(earlier) if earlier else None), i
