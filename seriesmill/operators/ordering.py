@@ -71,14 +71,22 @@ def with_bucket(df: DataFrame, keys: list[str], bounds: list[tuple], name: str =
     return out.drop("_bounds")
 
 
+def _join_carry(bucketed: DataFrame, carries: DataFrame, partition: list[str], cols: list[str]) -> DataFrame:
+    """Attach the per-(partition, bucket) ``cols`` to every row, matching partition values NULL-safely."""
+    b, c = bucketed.alias("_b"), carries.alias("_c")
+    cond = [F.col("_b._bucket") == F.col("_c._bucket")] + [F.col(f"_b.`{p}`").eqNullSafe(F.col(f"_c.`{p}`"))
+                                                           for p in partition]
+    return b.join(c, cond).select("_b.*", *[F.col(f"_c.`{x}`") for x in cols])
+
+
 def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | list[str],
                        partition: list[str] | None = None, out_prefix: str = "_cum_",
                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``<out_prefix><weight>``: running totals of each weight column in ``order`` within ``partition``.
 
-    The order columns (with the partition columns) must not be NULL and should
-    identify rows uniquely; ties in ``order`` are summed in an arbitrary but fixed
-    order within a bucket.
+    The order columns should identify rows uniquely within a partition (NULLs sort
+    first; a NULL partition value is a partition of its own); ties in ``order`` are
+    summed in an arbitrary but fixed order within a bucket.
     """
     order = [order] if isinstance(order, str) else list(order)
     weights = [weights] if isinstance(weights, str) else list(weights)
@@ -105,7 +113,7 @@ def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | lis
     before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*partition, "_bucket", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_off_{w}")
                                                      for w in weights])
-    joined = bucketed.join(offsets, ["_bucket", *partition])
+    joined = _join_carry(bucketed, offsets, partition, [f"_off_{w}" for w in weights])
     w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for c in weights:
@@ -137,11 +145,7 @@ def prior_max(df: DataFrame, order: str | list[str], col: str, partition: list[s
     carries = (bucketed.groupBy(*partition, "_bucket").agg(F.max(col).alias("_top"))
                .select(*partition, "_bucket", F.max("_top").over(before).alias("_carry")))
     w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    b, c = bucketed.alias("_b"), carries.alias("_c")
-    # Partition values are matched NULL-safely, so rows with a NULL partition value keep their carry.
-    cond = [F.col("_b._bucket") == F.col("_c._bucket")] + [F.col(f"_b.`{p}`").eqNullSafe(F.col(f"_c.`{p}`"))
-                                                           for p in partition]
-    joined = b.join(c, cond).select("_b.*", "_c._carry")
+    joined = _join_carry(bucketed, carries, partition, ["_carry"])
     # greatest() skips NULLs, so an empty side leaves the other one.
     return (joined.withColumn(out, F.greatest(F.max(col).over(w), F.col("_carry")))
             .drop("_bucket", "_carry"))
@@ -211,6 +215,10 @@ def trailing_sums(df: DataFrame, partition: list[str], order: str, weights: list
                                                                     for w in weights])
     before = cum.where("_probe = 1").select(*partition, "_origin", *[F.col(f"_cum_{w}").alias(f"_b_{w}")
                                                                       for w in weights])
-    diff = upto.join(before, [*partition, "_origin"])
-    return diff.select(*partition, F.col("_origin").alias(order),
-                       *[(F.col(f"_u_{w}") - F.col(f"_b_{w}")).alias(f"{w}_trailing") for w in weights])
+    u, b = upto.alias("_u"), before.alias("_p")
+    # NULL-safe on the partition columns, so a NULL partition value keeps its rows.
+    cond = [F.col("_u._origin") == F.col("_p._origin")] + [F.col(f"_u.`{c}`").eqNullSafe(F.col(f"_p.`{c}`"))
+                                                           for c in partition]
+    diff = u.join(b, cond)
+    return diff.select(*[F.col(f"_u.`{c}`") for c in partition], F.col("_u._origin").alias(order),
+                       *[(F.col(f"_u._u_{w}") - F.col(f"_p._b_{w}")).alias(f"{w}_trailing") for w in weights])

@@ -192,7 +192,7 @@ def test_trailing_sums_match_brute_force(spark, rows_per_bucket):
     # One heavy partition and a few light ones, with ties on the frame boundary.
     rows = sorted({("hot", rng.randint(0, 200)) for _ in range(120)} | {(f"p{i}", rng.randint(0, 200))
                                                                          for i in range(40)})
-    data = [(p, t, rng.randint(1, 5)) for p, t in rows]
+    data = [(p, t, rng.randint(1, 5)) for p, t in rows] + [(None, 3, 2), (None, 6, 4), (None, 40, 1)]
     df = spark.createDataFrame(data, "p string, t bigint, w bigint")
     got = {(r["p"], r["t"]): r["w_trailing"]
            for r in trailing_sums(df, ["p"], "t", ["w"], 7, rows_per_bucket=rows_per_bucket).collect()}
