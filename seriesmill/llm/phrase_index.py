@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.texts import blocks, hashed_words, id_texts, stored, text_rows, word_bytes
+from seriesmill.llm.texts import hashed_words, id_texts, stored, text_rows, word_bytes
 
 # Words are runs of letters and digits; every character beyond ASCII belongs to a word.
 WORD = word_bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -31,18 +31,17 @@ MATCH_SCHEMA = "doc_id long, item_id long, start long, stop long, exact boolean"
 
 
 def _index_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, texts in id_texts(batches):
-        for a, b in blocks(texts, INDEX_BLOCK_BYTES):
-            words, n_words = hashed_words(texts[a:b], WORD)
-            places = np.argsort(words, kind="stable")
-            words = words[places]
-            first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]][: len(words)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[a:b].to_pylist()], pa.list_(pa.int64())), pa.array([n_words], pa.list_(pa.int64())),
-                 pa.array([words[first].tobytes()], pa.binary()),
-                 pa.array([np.diff(np.r_[first, len(words)]).astype("<u4").tobytes()], pa.binary()),
-                 pa.array([places.astype("<u4").tobytes()], pa.binary())],
-                ["doc_ids", "n_words", "terms", "counts", "places"])
+    for ids, texts in id_texts(batches, INDEX_BLOCK_BYTES):
+        words, n_words = hashed_words(texts, WORD)
+        places = np.argsort(words, kind="stable")
+        words = words[places]
+        first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]][: len(words)])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([n_words], pa.list_(pa.int64())),
+             pa.array([words[first].tobytes()], pa.binary()),
+             pa.array([np.diff(np.r_[first, len(words)]).astype("<u4").tobytes()], pa.binary()),
+             pa.array([places.astype("<u4").tobytes()], pa.binary())],
+            ["doc_ids", "n_words", "terms", "counts", "places"])
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -29,6 +29,8 @@ LENGTH = 100
 SEED_BYTES = 24
 DOCUMENTS_PER_BUCKET = 2000
 BYTES_PER_BLOCK = 4_000_000
+# Bytes of text among which copies are settled before anything is shuffled.
+RUNS_AT_ONCE = 64 << 20
 PLACE_BITS = 22  # of a hash are given up to tell equal substrings of one window by their place
 RUN_SCHEMA = "bucket int, key long, content long, doc_id long, start long, n long"
 SPAN_SCHEMA = "doc_id long, start long, stop long, key long"
@@ -96,7 +98,7 @@ def _first_of_equal(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _find_runs(buckets: int, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in id_texts(batches):
+        for ids, texts in id_texts(batches, RUNS_AT_ONCE):
             ids, found = ids.to_numpy(zero_copy_only=False), []
             for a, b in blocks(texts, 1 << 20):
                 ends = np.cumsum([len(t) for t in texts[a:b]])

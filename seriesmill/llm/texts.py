@@ -18,6 +18,8 @@ from seriesmill.session import checkpoint_root
 
 BLANKS = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 4 << 20
+# Texts that an operator holds as arrays at a time; a longer text comes alone.
+BATCH_BYTES = 8 << 20
 _STEP = 0x9E3779B97F4A7C15
 _INVERSE = pow(_STEP, -1, 1 << 64)
 _U = np.uint64
@@ -92,11 +94,12 @@ def hashed_words(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def id_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """The ids and UTF-8 texts of each Arrow batch of (id, text); a NULL text is empty."""
+def id_texts(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids and UTF-8 texts of Arrow batches of (id, text), about ``size`` bytes at a time; a NULL text is empty."""
     for batch in batches:
-        if batch.num_rows:
-            yield batch.column(0), [t or b"" for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
+        texts = [t or b"" for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
+        for a, b in blocks(texts, size):
+            yield batch.column(0)[a:b], texts[a:b]
 
 
 def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
