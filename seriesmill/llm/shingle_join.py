@@ -166,15 +166,17 @@ def rare_first(sets: DataFrame) -> DataFrame:
     return held.select("doc_id", "n", (F.col("n") - F.size("held")).alias("alone"), F.col("held.token").alias("tokens"))
 
 
-def join_block(ids: np.ndarray, n: np.ndarray, alone: np.ndarray, tokens: list[np.ndarray]) -> list[tuple[int, int]]:
+def join_block(ids: np.ndarray, n: np.ndarray, alone: np.ndarray, held: np.ndarray,
+               tokens: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all documents of a block which similar pairs connect.
 
-    ``tokens`` are in the same global order in all documents, after the ``alone`` ones.
+    ``tokens`` holds the shingles of all documents, ``held`` of each, in the same
+    global order everywhere and ranking after the ``alone`` ones.
     """
-    m, held = len(ids), np.array([len(t) for t in tokens], np.int64)
+    m = len(ids)
     doc = np.repeat(np.arange(m), held)
     starts = np.cumsum(held) - held
-    known, token = np.unique(np.concatenate(tokens), return_inverse=True)
+    known, token = np.unique(tokens, return_inverse=True)
     df = np.bincount(token, minlength=len(known))
     # The number of matches a shingle's place asks for: 1 within the plain prefix, then one more for each further place.
     place = np.arange(len(doc)) - np.repeat(starts, held) + alone[doc] + 1
@@ -236,7 +238,8 @@ def join_block(ids: np.ndarray, n: np.ndarray, alone: np.ndarray, tokens: list[n
 
 def _joined(table: pa.Table) -> pa.Table:
     columns = [table.column(c).to_numpy() for c in ("doc_id", "n", "alone")]
-    links = join_block(*columns, table.column("tokens").to_pylist())
+    tokens = table.column("tokens").combine_chunks()
+    links = join_block(*columns, tokens.value_lengths().to_numpy().astype(np.int64), tokens.flatten().to_numpy())
     a, b = zip(*links) if links else ((), ())
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 

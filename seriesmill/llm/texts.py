@@ -11,13 +11,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.session import checkpoint_root
 
 BLANKS = b" \t\n\x0b\x0c\r"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 # Texts that an operator holds as arrays at a time; a longer text comes alone.
 BATCH_BYTES = 8 << 20
 _STEP = 0x9E3779B97F4A7C15
@@ -65,16 +66,20 @@ def word_bytes(separators: Iterable[int]) -> np.ndarray:
     return table
 
 
-def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of neighbouring texts of about ``size`` bytes together; a longer text has a block of its own."""
+def ranges(lengths: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts of about ``size`` bytes together; a longer text has a range of its own."""
     first = held = 0
-    for i, t in enumerate(texts):
-        if i > first and held + len(t) > size:
+    for i, n in enumerate(lengths):
+        if i > first and held + n > size:
             yield first, i
             first, held = i, 0
-        held += len(t)
-    if first < len(texts):
-        yield first, len(texts)
+        held += n
+    if first < len(lengths):
+        yield first, len(lengths)
+
+
+def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    return ranges([len(t) for t in texts], size)
 
 
 def hashed_words(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,9 +102,12 @@ def hashed_words(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, n
 def id_texts(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Ids and UTF-8 texts of Arrow batches of (id, text), about ``size`` bytes at a time; a NULL text is empty."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
-        for a, b in blocks(texts, size):
-            yield batch.column(0)[a:b], texts[a:b]
+        column = batch.column(1).cast(pa.large_binary())
+        lengths = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+        for a, b in ranges(lengths, size):
+            yield batch.column(0)[a:b], [t or b"" for t in column[a:b].to_pylist()]
+        # Arrow keeps freed memory for itself; other workers of the executor need it.
+        pa.default_memory_pool().release_unused()
 
 
 def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
