@@ -53,19 +53,26 @@ def components(links: DataFrame) -> DataFrame:
     """``a`` and ``b``: every linked node but the smallest of its component, and that smallest one.
 
     ``links`` has the columns a and b, without NULLs, in any order and number.  Each
-    round first joins up what lies together, then points all neighbours of a node
-    to its smallest one, and ends when nothing changes; the number of rounds grows
-    with the logarithm of the longest chain.
+    round joins up what lies together, in lots of LINKS_AT_ONCE links, then points all
+    neighbours of a node to its smallest one.  Every lot leaves at most one link per
+    node, so the links shrink; the last round has them in one lot, or nothing to change.
     """
     stars = stored(links.where("a != b").mapInArrow(_stars, LINK_SCHEMA), "links")
     while True:
+        lots = stars.count() // LINKS_AT_ONCE + 1
+        stars = stored(stars.coalesce(lots).mapInArrow(_stars, LINK_SCHEMA), "links")
+        if lots == 1:
+            return stars
         # A node that points to two others, or to one that points on, is not settled yet.
         roots = stars.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
         onward = stars.select(F.col("b").alias("a")).distinct().join(roots, "a", "left_semi")
         if not roots.where("low != high").head(1) and not onward.head(1):
             return stars.distinct()
-        # Large and small star at once: every neighbour of a node, and the node, link to its smallest neighbour.
+        # Every neighbour of a node, and the node itself, link to its smallest neighbour.
         lows = roots.select("a", F.least("a", "low").alias("low"))
         moved = stars.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = stored(moved.unionByName(lows.select("a", F.col("low").alias("b"))).where("a != b").distinct()
-                       .mapInArrow(_stars, LINK_SCHEMA), "links")
+        links = moved.unionByName(lows.select("a", F.col("low").alias("b")))
+        # Then each link skips ahead to where its end points, which halves chains.
+        ahead = lows.select(F.col("a").alias("b"), F.col("low").alias("next"))
+        links = links.join(ahead, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+        stars = stored(links.where("a != b").distinct().mapInArrow(_stars, LINK_SCHEMA), "links")

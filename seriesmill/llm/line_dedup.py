@@ -162,8 +162,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     lines = F.split(text, "\n", -1)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("dropped", i))
     whole = F.col("dropped").isNull()
-    return joined.select(
-        *[F.when(whole, text).otherwise(F.concat_ws("\n", kept)).alias(c) if c == "text" else F.col(f"row.`{c}`")
-          for c in docs.columns if c not in ("n_lines", "n_dropped")],
-        F.size(lines).cast("long").alias("n_lines"),
-        F.when(whole, 0).otherwise(F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"))
+    changed = joined.select(
+        "row", F.struct(F.when(whole, text).otherwise(F.concat_ws("\n", kept)).alias("text"),
+                        F.size(lines).cast("long").alias("n_lines"),
+                        F.when(whole, 0).otherwise(F.size(lines) - F.size(kept)).cast("long").alias("n_dropped")).alias("new"))
+    new = ["n_lines", "n_dropped"]
+    return changed.select(*[F.col("new.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns if c not in new],
+                          *[F.col(f"new.{c}") for c in new])

@@ -28,7 +28,7 @@ TRAIN_DOCUMENTS = 1000
 TRAIN_MAX_CHARS = 4000
 # N-grams found in fewer or more of the training stretches than these shares keep a zero vector:
 # the rarest only invite overfitting, and the commonest tell nothing.
-SHARES = (0.004, 0.15)
+SHARES = (0.004, 0.3)
 FAINT = 0.3
 EPOCHS = 50
 RATE = 0.3
