@@ -65,8 +65,8 @@ def span_violations(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 def catalog_key_check(catalog: DataFrame) -> DataFrame:
     """Uniqueness checks of the catalog key; a failed check stops the job.
 
-    The ``ok`` column raises an error for a failing check, so any action on the
-    result fails instead of returning a report nobody reads.
+    The checks run before anything is returned, so no later step can start on a
+    catalog that fails them.
     """
     def check(name, key):
         dup = catalog.groupBy(key.alias("_k")).count().where(F.col("count") > 1)
@@ -75,9 +75,10 @@ def catalog_key_check(catalog: DataFrame) -> DataFrame:
 
     checks = check("catalog_series_id_unique", F.col("series_id")).unionByName(
         check("catalog_trimmed_unique", F.upper(utrim("series_id"))))
-    ok = F.when(F.col("offenders") == 0, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("catalog key check failed: "), F.col("check_name"))).cast("boolean"))
-    return checks.select("check_name", "offenders", ok.alias("ok"), "example")
+    failed = [r["check_name"] for r in checks.where("offenders > 0").select("check_name").collect()]
+    if failed:
+        raise ValueError(f"catalog key check failed: {', '.join(sorted(failed))}")
+    return checks.select("check_name", "offenders", (F.col("offenders") == 0).alias("ok"), "example")
 
 
 def catalog_year_grid(clean: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -130,8 +131,14 @@ def span_overlaps(catalog: DataFrame) -> DataFrame:
                            index("end_year", "end_period").alias("end_t"))
     # The running maximum is bucketed over the sort order, so a (sector, measure) holding
     # much of the catalog is still spread over many tasks.
-    ends = prior_max(spans, ["begin_t", "series_id"], "end_t", ["sector_code", "measure_code"], out="_prior_end")
-    return ends.select("series_id", "sector_code", "measure_code", "begin_t", "end_t",
+    # Spans with one start do not precede each other: they enter it as one row.
+    group = ["sector_code", "measure_code"]
+    starts = spans.groupBy(*group, "begin_t").agg(F.max("end_t").alias("_end"))
+    ends = prior_max(starts, ["begin_t"], "_end", group, out="_prior_end").alias("e")
+    spans = spans.alias("s")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"e.{c}")) for c in [*group, "begin_t"]]
+    joined = spans.join(ends, same, "left").select("s.*", "_prior_end")
+    return joined.select("series_id", "sector_code", "measure_code", "begin_t", "end_t",
                        F.coalesce(F.col("begin_t") <= F.col("_prior_end"), F.lit(False)).alias("overlaps_earlier"))
 
 
@@ -211,6 +218,6 @@ WITH s AS (SELECT series_id, sector_code, measure_code,
              end_year * 4 + CAST(substr(end_period, 2, 2) AS BIGINT) - 1 AS end_t FROM series_catalog)
 SELECT a.series_id, a.sector_code, a.measure_code, a.begin_t, a.end_t,
   EXISTS (SELECT 1 FROM s b WHERE b.sector_code = a.sector_code AND b.measure_code = a.measure_code
-          AND (b.begin_t, b.series_id) < (a.begin_t, a.series_id) AND b.end_t >= a.begin_t) AS overlaps_earlier
+          AND b.begin_t < a.begin_t AND b.end_t >= a.begin_t) AS overlaps_earlier
 FROM s a
 """

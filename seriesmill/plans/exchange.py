@@ -41,8 +41,8 @@ def read_report_csv(spark: SparkSession, path: str, schema: str = BEST_YEAR_SCHE
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "year") -> None:
-    """Columnar files in one folder per value of ``column`` (NULL in its own folder)."""
-    df.repartition(column).write.mode("error").partitionBy(column).parquet(path)
+    """Columnar files in one folder per value of ``column`` (NULL in its own folder); a large value has several files."""
+    df.hint("rebalance", column).write.mode("error").partitionBy(column).parquet(path)
 
 
 def read_partition_range(spark: SparkSession, path: str, lo: int, hi: int, schema: str = OBSERVATION_SCHEMA,

@@ -9,7 +9,7 @@ that reduction, over at most one row per (series, year) or (series, quarter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import utrim
@@ -41,11 +41,22 @@ def clean_quarters(obs: DataFrame) -> DataFrame:
                     "value", "loaded_at"))
 
 
+def exact_mean(value: Column) -> Column:
+    """The mean of a double column, the same in whatever order its rows are added.
+
+    Sums run over decimals, which add exactly.  What a decimal cannot hold, a tiny
+    remainder or a huge value, is summed on its own and is not lost.
+    """
+    fixed = F.when(F.abs(value) < 1e17, value.cast("decimal(28,10)"))
+    rest = value - F.coalesce(fixed.cast("double"), F.lit(0.0))
+    return (F.coalesce(F.sum(fixed).cast("double"), F.lit(0.0)) + F.sum(rest)) / F.count(value)
+
+
 def quarterly_series(obs: DataFrame) -> DataFrame:
     """One mean value per (series, calendar quarter) plus a quarter index ``t``."""
     return (clean_quarters(obs)
             .groupBy("series_id", "year", "quarter")
-            .agg(F.count("*").alias("rows"), F.avg("value").alias("value"))
+            .agg(F.count("*").alias("rows"), exact_mean(F.col("value")).alias("value"))
             .select("series_id", "year", "quarter",
                     (F.col("year") * 4 + F.col("quarter") - 1).alias("t"),
                     "rows", "value"))
@@ -236,7 +247,8 @@ WHERE series_id IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL
 """
 
 QUARTERLY_SERIES_SQL = f"""
-SELECT series_id, year, quarter, year * 4 + quarter - 1 AS t, count(*) AS rows, avg(value) AS value
+SELECT series_id, year, quarter, year * 4 + quarter - 1 AS t, count(*) AS rows,
+       CAST(sum(CAST(value AS DECIMAL(28, 10))) AS DOUBLE) / count(*) AS value
 FROM ({CLEAN_QUARTERS_SQL}) GROUP BY series_id, year, quarter
 """
 

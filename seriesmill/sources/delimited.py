@@ -24,6 +24,8 @@ OBSERVATION_FIELDS = ("series_id", "year", "period", "value", "footnote_codes")
 PARSED_SCHEMA = ("src_file string, line_no bigint, series_id string, year bigint, period string, "
                  "value double, footnote_codes string, ok boolean, raw string")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A plain decimal number; a cast alone would also take the suffixes of Java's number literals.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     missing = F.lower(value_t).isin(*MISSING_TOKENS)
     value = F.when(missing, F.lit(None).cast("double")).otherwise(value_t.try_cast("double"))
     ok = ((F.size("_f") == len(OBSERVATION_FIELDS)) & year_t.rlike(INTEGER_PATTERN)
-          & (missing | value_t.try_cast("double").isNotNull()))
+          & year_t.try_cast("long").isNotNull() & (missing | value_t.rlike(NUMBER_PATTERN)))
     typed = f.select("src_file", "line_no", "line", "_f", ok.alias("ok"), year_t.alias("_y"),
                      value.alias("_v"))
 
