@@ -583,30 +583,31 @@ def xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streaming ---------------------------------------------------------------
+# A job called again with the same ``state_dir`` goes on where it stopped; without one it starts afresh.
 
-def incremental_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_best_year(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Best year kept current by a stream over the observation rows; returns the published report."""
     report = incremental.incremental_best_year(spark, incremental.table_glob(data_dir, "observations"),
-                                               work_dir(spark, "incremental_best_year"))
-    return spark.read.parquet(incremental.latest_batch(report))
+                                               state_dir or work_dir(spark, "incremental_best_year"))
+    return spark.read.parquet(incremental.latest_batch(spark, report))
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_values(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     target = incremental.stream_latest_values(spark, incremental.table_glob(data_dir, "observations"),
-                                              work_dir(spark, "latest_values"))
-    return (spark.read.parquet(incremental.latest_batch(target))
+                                              state_dir or work_dir(spark, "latest_values"))
+    return (spark.read.parquet(incremental.latest_batch(spark, target))
             .select("series_id", "year", "period", "value", "footnote_codes", "loaded_at"))
 
 
-def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     parsed, quarantine = incremental.stream_raw_files(spark, incremental.table_glob(data_dir, "tsv_lines"),
-                                                      work_dir(spark, "raw_files"))
+                                                      state_dir or work_dir(spark, "raw_files"))
     return incremental.read_appended(spark, parsed).unionByName(incremental.read_appended(spark, quarantine))
 
 
-def online_ewm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_ewm_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     updates = incremental.online_ewm_stream(spark, incremental.table_glob(data_dir, "observations"),
-                                            work_dir(spark, "online_ewm"))
+                                            state_dir or work_dir(spark, "online_ewm"))
     return incremental.read_appended(spark, updates, incremental.EWM_OUTPUT)
 
 

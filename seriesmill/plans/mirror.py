@@ -12,13 +12,13 @@ which hide them from every later listing until a newer copy is written.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.plans.sync import mirror_objects, mirror_sync_plan
+from seriesmill.sources.folders import complete_numbers
 from seriesmill.sources.listing import SOURCE_BASE_URL, latest_listing
 from seriesmill.sources.transfer import copy_to_store, list_store
 
@@ -26,18 +26,8 @@ MANIFEST_SCHEMA = "dir string, file string, date string, time string, size strin
 TOMBSTONE_SCHEMA = "object_key string, recorded_at timestamp_ntz"
 
 
-def _versions(path: str) -> list[int]:
-    if not os.path.isdir(path):
-        return []
-    out = []
-    for name in os.listdir(path):
-        if name.startswith("version=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def read_latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    versions = _versions(path)
+    versions = complete_numbers(spark, path, "version")
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
@@ -45,7 +35,7 @@ def read_latest_version(spark: SparkSession, path: str, schema: str) -> DataFram
 
 def write_new_version(df: DataFrame, path: str) -> str:
     """Publish ``df`` as the next version; earlier versions stay readable."""
-    versions = _versions(path)
+    versions = complete_numbers(df.sparkSession, path, "version")
     target = f"{path}/version={(versions[-1] + 1) if versions else 1}"
     df.write.mode("error").parquet(target)
     return target

@@ -145,8 +145,11 @@ def population_long(snaps: DataFrame) -> DataFrame:
                          F.explode(F.try_variant_get("_e", "$", "map<string,variant>")).alias("field", "_v"))
     v = F.col("_v")
     as_double = F.try_variant_get(v, "$", "double")
-    whole = as_double.isNotNull() & (as_double == F.floor(as_double)) & (F.abs(as_double) < 9.0e15)
-    number_text = F.when(whole, F.try_variant_get(v, "$", "bigint").cast("string")).otherwise(as_double.cast("string"))
+    # A double cannot tell whether a long number has decimals; the exact value can.
+    exact = F.try_variant_get(v, "$", "decimal(38,9)")
+    whole = (as_double == F.rint(as_double)) & F.coalesce(exact == F.floor(exact), F.lit(True))
+    number_text = F.coalesce(F.when(whole, F.try_variant_get(v, "$", "decimal(38,0)").cast("string")),
+                             as_double.cast("string"))
     text = (F.when(F.schema_of_variant(v) == "VOID", F.lit(None).cast("string"))
             .when(_is_number(v), number_text)
             .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))

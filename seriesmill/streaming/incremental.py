@@ -21,8 +21,6 @@ nothing is counted twice.  Readers take the newest complete batch folder.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +31,13 @@ from seriesmill.functions.text import utrim
 from seriesmill.plans.observations import (ANNUAL_PERIOD, BEST_YEAR_SQL, DEDUPE_OBSERVATIONS_SQL, QUARTER_CODES,
                                            TIE_DECIMALS)
 from seriesmill.sources.delimited import PARSED_SCHEMA, READ_OBSERVATIONS_SQL, parse_lines
+from seriesmill.sources.folders import complete_numbers
 
 OBSERVATION_DDL = ("series_id string, year bigint, period string, value double, footnote_codes string, "
                    "src_file string, line_no bigint, loaded_at timestamp_ntz")
 LINES_DDL = "src_file string, line_no bigint, line string"
+# New files that one batch takes in, unless the caller says otherwise.
+FILES_PER_BATCH = 1000
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -44,16 +45,13 @@ def table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def latest_batch(path: str) -> str | None:
+def latest_batch(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest completely written batch under ``path``."""
-    if not os.path.isdir(path):
-        return None
-    done = [int(n.split("=", 1)[1]) for n in os.listdir(path)
-            if n.startswith("batch=") and os.path.exists(os.path.join(path, n, "_SUCCESS"))]
+    done = complete_numbers(spark, path, "batch")
     return f"{path}/batch={max(done)}" if done else None
 
 
@@ -73,9 +71,10 @@ def best_year_from_state(state: DataFrame) -> DataFrame:
             .select("series_id", "year", F.col("total").alias("value")))
 
 
-def incremental_best_year(spark: SparkSession, source: str, out_root: str) -> str:
+def incremental_best_year(spark: SparkSession, source: str, out_root: str,
+                          files_per_batch: int = FILES_PER_BATCH) -> str:
     """Run the stream to the end of the available input; returns the published report folder root."""
-    rows = read_stream(spark, source, OBSERVATION_DDL)
+    rows = read_stream(spark, source, OBSERVATION_DDL, files_per_batch)
     kept = rows.where(~F.col("period").eqNullSafe(ANNUAL_PERIOD) & F.col("series_id").isNotNull()
                       & F.col("year").isNotNull() & F.col("period").isNotNull() & F.col("value").isNotNull())
     state = kept.groupBy("series_id", "year", "period").agg(F.sum("value").alias("_sum"), F.count("*").alias("_n"))
@@ -113,12 +112,13 @@ def merge_latest(target: DataFrame, updates: DataFrame) -> DataFrame:
     return _winners(target.unionByName(updates))
 
 
-def stream_latest_values(spark: SparkSession, source: str, out_root: str) -> str:
-    rows = read_stream(spark, source, OBSERVATION_DDL)
+def stream_latest_values(spark: SparkSession, source: str, out_root: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> str:
+    rows = read_stream(spark, source, OBSERVATION_DDL, files_per_batch)
     target = f"{out_root}/target"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev_versions = [b for b in _batches(target) if b < batch_id]
+        prev_versions = [b for b in complete_numbers(spark, target, "batch") if b < batch_id]
         prev = (spark.read.schema(TARGET_DDL).parquet(f"{target}/batch={max(prev_versions)}") if prev_versions
                 else spark.createDataFrame([], TARGET_DDL))
         merge_latest(prev, _normalised_winners(batch)).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
@@ -127,17 +127,11 @@ def stream_latest_values(spark: SparkSession, source: str, out_root: str) -> str
     return target
 
 
-def _batches(path: str) -> list[int]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(path)
-                  if n.startswith("batch=") and os.path.exists(os.path.join(path, n, "_SUCCESS")))
-
-
 # --- raw files with a quarantine ----------------------------------------------
 
-def stream_raw_files(spark: SparkSession, source: str, out_root: str) -> tuple[str, str]:
-    lines = read_stream(spark, source, LINES_DDL)
+def stream_raw_files(spark: SparkSession, source: str, out_root: str,
+                     files_per_batch: int = FILES_PER_BATCH) -> tuple[str, str]:
+    lines = read_stream(spark, source, LINES_DDL, files_per_batch)
     parsed_root, quarantine_root = f"{out_root}/parsed", f"{out_root}/quarantine"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -151,9 +145,10 @@ def stream_raw_files(spark: SparkSession, source: str, out_root: str) -> tuple[s
 
 def read_appended(spark: SparkSession, root: str, schema: str = PARSED_SCHEMA) -> DataFrame:
     """All batch folders of an append-only table."""
-    if not _batches(root):
+    batches = complete_numbers(spark, root, "batch")
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in _batches(root)])
+    return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in batches])
 
 
 # --- online exponentially weighted mean ---------------------------------------
@@ -185,8 +180,9 @@ def _ewm_updater(alpha: float):
     return update
 
 
-def online_ewm_stream(spark: SparkSession, source: str, out_root: str, span: float = 4) -> str:
-    rows = read_stream(spark, source, OBSERVATION_DDL)
+def online_ewm_stream(spark: SparkSession, source: str, out_root: str, span: float = 4,
+                      files_per_batch: int = FILES_PER_BATCH) -> str:
+    rows = read_stream(spark, source, OBSERVATION_DDL, files_per_batch)
     per = F.upper(utrim("period"))
     clean = (rows.select(utrim("series_id").alias("series_id"), "year", per.alias("period"), "value")
              .where(F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull()

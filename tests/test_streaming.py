@@ -2,12 +2,13 @@
 results over everything, across a stop and a restart from saved progress."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_frames_close
-from seriesmill.plans import observations as obs_plans
+from seriesmill.plans import mirror, observations as obs_plans
 from seriesmill.sources import tables
 from seriesmill.sources.delimited import parse_lines
 from seriesmill.streaming import incremental
@@ -32,7 +33,7 @@ def test_incremental_best_year_across_restart(spark, obs, tmp_path):
     incremental.incremental_best_year(spark, source, out)          # stops after the first two files
     write_parts(obs, landing, 3, [2])
     report = incremental.incremental_best_year(spark, source, out)  # resumes from the checkpoint
-    got = spark.read.parquet(incremental.latest_batch(report))
+    got = spark.read.parquet(incremental.latest_batch(spark, report))
     want = obs_plans.best_year(obs)
     assert_frames_close(got.toPandas(), want.toPandas(), ["series_id", "year", "value"])
 
@@ -42,7 +43,7 @@ def test_latest_values_never_overwritten_by_late_rows(spark, obs, tmp_path):
     for step in ([0], [1, 2]):
         write_parts(obs, landing, 3, step)
         target = incremental.stream_latest_values(spark, os.path.join(landing, "*"), out)
-    got = spark.read.parquet(incremental.latest_batch(target)).select(
+    got = spark.read.parquet(incremental.latest_batch(spark, target)).select(
         "series_id", "year", "period", "value", "footnote_codes", "loaded_at")
     want = obs_plans.dedupe_observations(obs).drop("copies")
     cols = got.columns
@@ -74,3 +75,30 @@ def test_online_ewm_sends_late_rows_aside(spark, tmp_path):
     assert rows[1]["late"] and rows[1]["ewm"] is None
     r = 0.6
     assert rows[3]["ewm"] == pytest.approx((4.0 + 3.0 * r + 1.0 * r * r) / (1 + r + r * r))
+
+
+@pytest.fixture
+def remote_folder(spark, tmp_path):
+    """A folder known by an address that only Spark's file systems can resolve, as in a remote store."""
+    (tmp_path / "remote").mkdir()
+    store = f"store{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data",
+                                                      f"file:{tmp_path}/remote")
+    return f"viewfs://{store}/data"
+
+
+def test_latest_values_keep_earlier_batches_in_a_remote_store(spark, remote_folder, tmp_path):
+    ddl, landing = incremental.OBSERVATION_DDL, str(tmp_path / "landing")
+    for i, name in enumerate(["A", "B"]):
+        spark.createDataFrame([(name, 2000, "Q01", 1.0, None, "f", i, None)], ddl).write.parquet(f"{landing}/{name}")
+        target = incremental.stream_latest_values(spark, f"{landing}/*", f"{remote_folder}/out")
+    got = spark.read.parquet(incremental.latest_batch(spark, target))
+    assert sorted(r["series_id"] for r in got.collect()) == ["A", "B"]
+
+
+def test_versions_are_counted_on_in_a_remote_store(spark, remote_folder):
+    path = f"{remote_folder}/manifest"
+    assert mirror.read_latest_version(spark, path, "id long").count() == 0
+    for n in (1, 2):
+        assert mirror.write_new_version(spark.range(n), path) == f"{path}/version={n}"
+    assert mirror.read_latest_version(spark, path, "id long").count() == 2

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesmill import jobs
 from seriesmill.plans import observations as obs_plans
@@ -58,3 +59,12 @@ def test_run_reports_writes_the_three_reports(spark, sf_small):
     snaps = tables.api_snapshots(spark, sf_small)
     assert summary["population_stats"]["rows"] == population.population_stats(snaps).count()
     assert summary["land_api"]["rows"] == population.landing_plan(snaps).where("body IS NOT NULL").count()
+
+
+def test_downloads_are_spread_over_tasks(spark, tmp_path):
+    for i in range(6):
+        (tmp_path / f"{i}.txt").write_text("x" * i)
+    plan = spark.createDataFrame([(f"file://{tmp_path}/{i}.txt",) for i in range(6)], "url string").coalesce(1)
+    got = transfer.fetch_urls(plan, tasks=3).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(len(r["content"]) for r in got) == list(range(6))
+    assert len({r["task"] for r in got}) > 1
