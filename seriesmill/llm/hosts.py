@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.llm.texts import stored
+
 # (what to do, host, path): a rule fits its host and all subdomains, and paths that start with its own.
 Rule = tuple[str, str, str]
 MAX_BAD_SHARE = 0.25
@@ -53,11 +55,14 @@ def reputation(outcomes: DataFrame, width: float = BOUND_WIDTH) -> DataFrame:
     counts = (outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
               .select("host", _domain(F.col("host"), 2).alias("domain"), _domain(F.col("host"), 1).alias("suffix"),
                       F.lit("").alias("all"), F.col("n").cast("double"), F.col("bad").cast("double")))
+    counts = stored(counts, "host-outcomes")
     levels = ["all", "suffix", "domain", "host"]
     prior = counts.groupBy("all").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("mean"))
     for above, level in zip(levels, levels[1:]):
         keys = list(dict.fromkeys([level, above]))
-        totals = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).join(prior, above)
+        # Each level reads the one above twice; written down, the pages are still read once.
+        totals = stored(counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).join(prior, above),
+                        f"{level}-outcomes")
         # Method of moments: how far the groups' shares lie apart beyond what their sizes explain
         # gives the weight of the beta prior, in pages.
         noise = F.sum(F.col("mean") * (1 - F.col("mean")))
