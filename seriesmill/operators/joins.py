@@ -8,7 +8,7 @@ shuffle (or broadcast) equi-join, and the best match is picked by a partial
 aggregate per left key.  No cross join and no single-partition window is used.
 
 Without a tolerance the sides are united and cut into ranges of the sort order
-(the bucketing of ``operators.ordering``); a window carries the nearest right row
+(as in ``operators.ordering``); a window carries the nearest right row
 within each range, and a window over one row per (by, range) carries it across
 ranges, so no ``by`` group has to fit in one task.
 
@@ -22,13 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.operators.ordering import ROWS_PER_BUCKET, bucket_bounds, with_bucket
-from seriesmill.session import checkpoint_root
+from seriesmill.operators.ordering import with_ranges
 
 
 def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, left_keys: list[str],
               tolerance: float | None = None, direction: str = "backward", by: list[str] | None = None,
-              allow_exact: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              allow_exact: bool = True, ranges: int | None = None) -> DataFrame:
     """Attach to every left row the right row nearest in ``right_on`` on the chosen side.
 
     ``left_keys`` must identify left rows uniquely; ``by`` columns must match exactly.
@@ -40,7 +39,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, le
         raise ValueError(f"unknown direction {direction!r}")
     payload = [c for c in right.columns if c not in by]
     if tolerance is None:
-        return _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact, rows_per_bucket)
+        return _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact, ranges)
 
     tol = float(tolerance)
     offsets = {"backward": [0, -1], "forward": [0, 1], "nearest": [-1, 0, 1]}[direction]
@@ -69,7 +68,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, le
     return out.select(*left.columns, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact, rows_per_bucket):
+def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allow_exact, ranges):
     if direction not in ("backward", "forward"):
         raise ValueError("nearest needs a tolerance")
     tagged_l = left.select("*", F.col(left_on).alias("_key"), F.lit(1).alias("_side"))
@@ -84,13 +83,9 @@ def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allo
     # or an empty ``by`` spreads over many tasks.  Each range finds its own nearest right
     # row; the nearest one from earlier (or later) ranges comes from a window over one
     # row per (by, range).
-    checkpoint_root(u.sparkSession)
-    u = u.checkpoint(eager=True)
-    n_rows = u.count()
-    bounds = bucket_bounds(u, [*by, "_key", "_so"], max(n_rows, 1), rows_per_bucket)
-    u = with_bucket(u, [*by, "_key", "_so"], bounds)
-    within = Window.partitionBy("_bucket", *by).orderBy("_key", "_so")
-    across = Window.partitionBy(*by).orderBy("_bucket")
+    u = with_ranges(u, [*by, "_key", "_so"], ranges)
+    within = Window.partitionBy("_range", *by).orderBy("_key", "_so")
+    across = Window.partitionBy(*by).orderBy("_range")
     is_right = F.col("_side") == 0
     order_key = F.when(is_right, F.struct("_key", "_so"))
     if direction == "backward":
@@ -101,10 +96,10 @@ def _asof_by_window(left, right, left_on, right_on, payload, direction, by, allo
         local = F.first("_r", True).over(within.rowsBetween(1, Window.unboundedFollowing))
         edge = F.min_by(F.when(is_right, F.col("_r")), order_key)
         carry = F.first("_edge", True).over(across.rowsBetween(1, Window.unboundedFollowing))
-    carries = (u.groupBy(*by, "_bucket").agg(edge.alias("_edge"))
-               .select(*by, "_bucket", carry.alias("_carry")))
+    carries = (u.groupBy(*by, "_range").agg(edge.alias("_edge"))
+               .select(*by, "_range", carry.alias("_carry")))
     res = (u.withColumn("_local", local).where(F.col("_side") == 1)
-           .join(carries, [*by, "_bucket"], "left")
+           .join(carries, [*by, "_range"], "left")
            # As in an equi-join, a NULL key or ``by`` value matches nothing.
            .withColumn("_m", F.when(F.col("_key").isNotNull() & _all_set(by), F.coalesce("_local", "_carry"))))
     return res.select(*left.columns, *[F.col(f"_m.{c}").alias(c) for c in payload])

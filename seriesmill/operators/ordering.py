@@ -4,125 +4,75 @@ Spark's exact ``percentile`` aggregate, an un-partitioned window, and a window
 partitioned by a heavy key all put a large share of the rows into a single
 task.  The helpers here instead
 
-1. cut the sort order into buckets at bounds drawn from a bounded sample
-   (a heavy key is split over several buckets like any other range),
-2. total the weights per (bucket, partition) — one small row each — and turn
+1. range-partition the rows by the sort order (a heavy partition value is split
+   over several ranges like any other stretch of the order) and write the range
+   number down with each row,
+2. total the weights per (range, partition) — one small row each — and turn
    them into offsets with a window over those totals (at most one row per
-   bucket for each partition value), joined back on the cluster, and
-3. run the remaining running sum inside each bucket with a window partitioned by
-   bucket,
+   range for each partition value), joined back on the cluster, and
+3. run the remaining running sum inside each range with a window partitioned by
+   range.
 
-so every step is distributed and the driver only ever holds the bounds.  Bucket assignment depends only on the bounds, never on
-partition ids, so a re-executed task computes the same numbers.
+The number of ranges is the session's number of shuffle partitions, so it grows
+with the cluster like that of any other shuffle.  The range numbers are read back
+from the checkpoint, so a re-executed task sees the same ones.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.session import checkpoint_root
 
-# Rough number of rows per bucket; caps the rows one window task sorts.
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 32
 
+def with_ranges(df: DataFrame, keys: list[str], ranges: int | None = None) -> DataFrame:
+    """Checkpoint ``df`` with ``_range``: the place of the row's stretch in the order of ``keys`` (NULLs first).
 
-def _key_struct(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-
-def bucket_bounds(df: DataFrame, keys: list[str], n_rows: int, rows_per_bucket: int,
-                   seed: int = 17) -> list[tuple]:
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
-    if buckets == 1:
-        return []
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n_rows)
-    # Bounds are drawn from keys without NULLs; a NULL field sorts first in Spark's
-    # ascending struct order, so such rows still land in the right bucket.
-    sample = sorted(tuple(r) for r in df.sample(False, fraction, seed).select(*keys).dropna().collect())
-    step = max(1, len(sample) // buckets)
-    return sorted(set(sample[step::step]))
-
+    Rows with equal keys share a range.  ``ranges`` defaults to the session's shuffle partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    return parts.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
-def with_bucket(df: DataFrame, keys: list[str], bounds: list[tuple], name: str = "_bucket") -> DataFrame:
-    """Add ``name``: the number of bounds strictly below the row's key (0 .. len(bounds)).
 
-    A branch-free binary search over the sorted bounds, one projection per step,
-    so each row makes about log2(len(bounds)) comparisons instead of one per bound.
-    """
-    if not bounds:
-        return df.withColumn(name, F.lit(0))
-    arr = F.array(*[F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds])
-    key = _key_struct(keys)
-    n = len(bounds)
-    # The bounds literal is built once and referred to by name in every step.
-    out = df.withColumns({"_bounds": arr, name: F.lit(0)})
-    step = 1 << (n.bit_length() - 1)
-    while step:
-        nxt = F.col(name) + step
-        # element_at is 1-based: bound number ``nxt`` is below the key, so at least ``nxt`` bounds are.
-        below = (nxt <= n) & (F.element_at(F.col("_bounds"), F.least(nxt, F.lit(n))) < key)
-        out = out.withColumn(name, F.when(below, nxt).otherwise(F.col(name)))
-        step >>= 1
-    return out.drop("_bounds")
-
-
-def _join_carry(bucketed: DataFrame, carries: DataFrame, partition: list[str], cols: list[str]) -> DataFrame:
-    """Attach the per-(partition, bucket) ``cols`` to every row, matching partition values NULL-safely."""
-    b, c = bucketed.alias("_b"), carries.alias("_c")
-    cond = [F.col("_b._bucket") == F.col("_c._bucket")] + [F.col(f"_b.`{p}`").eqNullSafe(F.col(f"_c.`{p}`"))
+def _join_carry(ranged: DataFrame, carries: DataFrame, partition: list[str], cols: list[str]) -> DataFrame:
+    """Attach the per-(partition, range) ``cols`` to every row, matching partition values NULL-safely."""
+    b, c = ranged.alias("_b"), carries.alias("_c")
+    cond = [F.col("_b._range") == F.col("_c._range")] + [F.col(f"_b.`{p}`").eqNullSafe(F.col(f"_c.`{p}`"))
                                                            for p in partition]
     return b.join(c, cond).select("_b.*", *[F.col(f"_c.`{x}`") for x in cols])
 
 
 def cumulative_weights(df: DataFrame, order: str | list[str], weights: str | list[str],
                        partition: list[str] | None = None, out_prefix: str = "_cum_",
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """Add ``<out_prefix><weight>``: running totals of each weight column in ``order`` within ``partition``.
 
     The order columns should identify rows uniquely within a partition (NULLs sort
     first; a NULL partition value is a partition of its own); ties in ``order`` are
-    summed in an arbitrary but fixed order within a bucket.
+    summed in an arbitrary order.
     """
     order = [order] if isinstance(order, str) else list(order)
     weights = [weights] if isinstance(weights, str) else list(weights)
     partition = list(partition or [])
-    keys = partition + order
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # The input is read by several passes (count, sample, totals, running sums): cut its
-    # lineage once in the shared checkpoint folder so upstream work runs only once.
-    df = df.checkpoint(eager=True)
-    n_rows = df.count()
-    bounds = bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
-    if not bounds:
-        # One bucket (at most ``rows_per_bucket`` rows): every offset is zero.
-        w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        for c in weights:
-            df = df.withColumn(f"{out_prefix}{c}", F.sum(c).over(w))
-        return df
-    bucketed = with_bucket(df, keys, bounds)
-    # One row per (partition value, bucket).  A partition value's rows fall in a run of
-    # consecutive buckets, so the offset window below holds at most MAX_BUCKETS rows
-    # per partition value, and the offsets are joined back on the cluster.
-    totals = bucketed.groupBy(*partition, "_bucket").agg(*[F.sum(w).alias(w) for w in weights])
-    before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*partition, "_bucket", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_off_{w}")
+    ranged = with_ranges(df, partition + order, ranges)
+    totals = ranged.groupBy(*partition, "_range").agg(*[F.sum(w).alias(w) for w in weights])
+    before = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*partition, "_range", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_off_{w}")
                                                      for w in weights])
-    joined = _join_carry(bucketed, offsets, partition, [f"_off_{w}" for w in weights])
-    w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = _join_carry(ranged, offsets, partition, [f"_off_{w}" for w in weights])
+    w = Window.partitionBy("_range", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for c in weights:
         out = out.withColumn(f"{out_prefix}{c}", F.col(f"_off_{c}") + F.sum(c).over(w))
-    return out.drop("_bucket", *[f"_off_{c}" for c in weights])
+    return out.drop("_range", *[f"_off_{c}" for c in weights])
 
 
 def prior_max(df: DataFrame, order: str | list[str], col: str, partition: list[str] | None = None,
-              out: str = "_prior_max", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              out: str = "_prior_max", ranges: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``col`` over the rows before each row in ``order`` within ``partition``.
 
     NULL for the first row of a partition.  Same scheme as ``cumulative_weights``:
@@ -132,41 +82,33 @@ def prior_max(df: DataFrame, order: str | list[str], col: str, partition: list[s
     """
     order = [order] if isinstance(order, str) else list(order)
     partition = list(partition or [])
-    keys = partition + order
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    n_rows = df.count()
-    bounds = bucket_bounds(df, keys, max(n_rows, 1), rows_per_bucket)
-    if not bounds:
-        w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(col).over(w))
-    bucketed = with_bucket(df, keys, bounds)
-    before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (bucketed.groupBy(*partition, "_bucket").agg(F.max(col).alias("_top"))
-               .select(*partition, "_bucket", F.max("_top").over(before).alias("_carry")))
-    w = Window.partitionBy("_bucket", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = _join_carry(bucketed, carries, partition, ["_carry"])
+    ranged = with_ranges(df, partition + order, ranges)
+    before = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (ranged.groupBy(*partition, "_range").agg(F.max(col).alias("_top"))
+               .select(*partition, "_range", F.max("_top").over(before).alias("_carry")))
+    w = Window.partitionBy("_range", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = _join_carry(ranged, carries, partition, ["_carry"])
     # greatest() skips NULLs, so an empty side leaves the other one.
     return (joined.withColumn(out, F.greatest(F.max(col).over(w), F.col("_carry")))
-            .drop("_bucket", "_carry"))
+            .drop("_range", "_carry"))
 
 
-def sorted_codes(df: DataFrame, col: str, code: str = "code", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def sorted_codes(df: DataFrame, col: str, code: str = "code", ranges: int | None = None) -> DataFrame:
     """Dense 0-based codes of the distinct non-NULL values of ``col`` in ascending order."""
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_one", F.lit(1).cast("long"))
-    return (cumulative_weights(distinct, col, "_one", rows_per_bucket=rows_per_bucket)
+    return (cumulative_weights(distinct, col, "_one", ranges=ranges)
             .select(col, (F.col("_cum__one") - 1).cast("long").alias(code)))
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: list[float],
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> dict[float, float | None]:
+                    ranges: int | None = None) -> dict[float, float | None]:
     """Quantiles with linear interpolation at position q (n - 1) of the sorted non-NULL values.
 
     Returns a small dict (one entry per requested q) computed on the cluster.
     """
     pairs = (df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double")))
              .groupBy(col).agg(F.count("*").alias("_w")))
-    cum = (cumulative_weights(pairs, col, "_w", rows_per_bucket=rows_per_bucket).withColumnRenamed("_cum__w", "_cum_end")
+    cum = (cumulative_weights(pairs, col, "_w", ranges=ranges).withColumnRenamed("_cum__w", "_cum_end")
            .withColumn("_cum_start", F.col("_cum_end") - F.col("_w")))
     n_row = cum.agg(F.max("_cum_end")).first()[0]
     if not n_row:
@@ -195,13 +137,13 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float],
 
 
 def trailing_sums(df: DataFrame, partition: list[str], order: str, weights: list[str], width,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Sums of ``weights`` over the trailing frame (order - width, order] within ``partition``.
+                  ranges: int | None = None) -> DataFrame:
+    """``weights`` and their sums over the trailing frame (order - width, order] within ``partition``.
 
     Computed as differences of running totals: each row also enters as a probe at
     ``order - width`` (sorting after real rows with an equal key, so the frame
-    start stays exclusive), one bucketed running-total pass serves both, and the
-    probe's totals are subtracted.  No sliding frame is re-aggregated and no
+    start stays exclusive), one running-total pass serves both, and a row's two
+    totals meet in one aggregate.  No sliding frame is re-aggregated and no
     partition value has to fit in one task.  ``df`` must be unique on
     (partition, order).
     """
@@ -209,16 +151,9 @@ def trailing_sums(df: DataFrame, partition: list[str], order: str, weights: list
     probes = df.select(*partition, (F.col(order) - F.lit(width)).alias(order),
                        *[F.lit(0).cast(df.schema[w].dataType).alias(w) for w in weights],
                        F.lit(1).alias("_probe"), F.col(order).alias("_origin"))
-    cum = cumulative_weights(real.unionByName(probes), [order, "_probe"], weights, partition,
-                             rows_per_bucket=rows_per_bucket)
-    upto = cum.where("_probe = 0").select(*partition, "_origin", *[F.col(f"_cum_{w}").alias(f"_u_{w}")
-                                                                    for w in weights])
-    before = cum.where("_probe = 1").select(*partition, "_origin", *[F.col(f"_cum_{w}").alias(f"_b_{w}")
-                                                                      for w in weights])
-    u, b = upto.alias("_u"), before.alias("_p")
-    # NULL-safe on the partition columns, so a NULL partition value keeps its rows.
-    cond = [F.col("_u._origin") == F.col("_p._origin")] + [F.col(f"_u.`{c}`").eqNullSafe(F.col(f"_p.`{c}`"))
-                                                           for c in partition]
-    diff = u.join(b, cond)
-    return diff.select(*[F.col(f"_u.`{c}`") for c in partition], F.col("_u._origin").alias(order),
-                       *[(F.col(f"_u._u_{w}") - F.col(f"_p._b_{w}")).alias(f"{w}_trailing") for w in weights])
+    cum = cumulative_weights(real.unionByName(probes), [order, "_probe"], weights, partition, ranges=ranges)
+    is_row = F.col("_probe") == 0
+    sums = [F.sum(w).alias(w) for w in weights]  # a probe weighs nothing
+    trailing = [F.sum(F.when(is_row, F.col(f"_cum_{w}")).otherwise(-F.col(f"_cum_{w}"))).alias(f"{w}_trailing")
+                for w in weights]
+    return cum.groupBy(*partition, "_origin").agg(*sums, *trailing).withColumnRenamed("_origin", order)

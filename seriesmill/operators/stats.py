@@ -1,17 +1,13 @@
 """Statistical column expressions: rank rules, bias-corrected moments, and
-interpolated quantiles of small arrays.  All are built-in expressions, so they
+guarded division and correlation.  All are built-in expressions, so they
 stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Second moments below this are floating-point noise of an all-equal sample.
-ZERO_VARIANCE = 1e-14
-
-
 def average_rank(value: Column, partition: list, ascending: bool = True) -> Column:
     """Rank where tied values share the mean of the positions they occupy."""
     order = value.asc() if ascending else value.desc()
@@ -21,42 +17,35 @@ def average_rank(value: Column, partition: list, ascending: bool = True) -> Colu
 
 
 def skew_from_moments(n: Column, m2: Column, m3: Column) -> Column:
-    """Bias-corrected sample skewness from population central moments."""
+    """Bias-corrected sample skewness from population central moments; 0 without variance."""
     g1 = m3 / F.pow(m2, 1.5)
     return (F.when(n < 3, F.lit(None).cast("double"))
-            .when(F.abs(m2) < ZERO_VARIANCE, F.lit(0.0))
+            .when(m2 == 0, F.lit(0.0))
             .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2)))
 
 
 def kurt_from_moments(n: Column, m2: Column, m4: Column) -> Column:
-    """Bias-corrected sample excess kurtosis from population central moments."""
+    """Bias-corrected sample excess kurtosis from population central moments; 0 without variance."""
     g2 = m4 / (m2 * m2) - 3.0
     return (F.when(n < 4, F.lit(None).cast("double"))
-            .when(F.abs(m2) < ZERO_VARIANCE, F.lit(0.0))
+            .when(m2 == 0, F.lit(0.0))
             .otherwise(((n + 1) * g2 + 6.0) * (n - 1) / ((n - 2) * (n - 3))))
 
 
-def array_moments(arr: Column) -> Column:
-    """Struct (n, mean, m2, m3, m4) of a numeric array, computed in two passes."""
-    n = F.size(arr)
-    mean = F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / n
-
-    def central(k):
-        return F.aggregate(arr, F.lit(0.0), lambda a, x: a + F.pow(x - mean, k)) / n
+def with_array_moments(df: DataFrame, arr: str) -> DataFrame:
+    """Replace the numeric array ``arr`` by its central moments ``_m2``, ``_m3`` and ``_m4``, computed in two passes.
 
-    return F.struct(n.alias("n"), mean.alias("mean"), central(2).alias("m2"),
-                    central(3).alias("m3"), central(4).alias("m4"))
-
-
-def array_quantile(sorted_arr: Column, q: float) -> Column:
-    """Quantile of an ascending array with linear interpolation at q (n - 1)."""
-    n = F.size(sorted_arr)
-    h = (n - 1) * q
-    lo = F.floor(h).cast("int")
-    hi = F.ceil(h).cast("int")
-    x_lo = F.element_at(sorted_arr, lo + 1)
-    x_hi = F.element_at(sorted_arr, hi + 1)
-    return x_lo + (x_hi - x_lo) * (h - lo)
+    The values are first taken relative to the array's first one, so an all-equal
+    array has moments of exactly 0.
+    """
+    def mean(term):
+        return F.try_divide(F.aggregate("_d", F.lit(0.0), lambda a, d: a + term(d)), F.size("_d"))
+
+    # The mean is a column of its own: inside the moments' functions it would be computed for every element.
+    shifted = (df.withColumn("_d", F.transform(arr, lambda x: x - F.get(F.col(arr), F.lit(0)))).drop(arr)
+               .withColumn("_mean", mean(lambda d: d)))
+    return (shifted.withColumns({f"_m{k}": mean(lambda d, k=k: F.pow(d - F.col("_mean"), k)) for k in (2, 3, 4)})
+            .drop("_d", "_mean"))
 
 
 def safe_div(num: Column, den: Column) -> Column:

@@ -129,7 +129,7 @@ def span_overlaps(catalog: DataFrame) -> DataFrame:
 
     spans = catalog.select("series_id", "sector_code", "measure_code", index("begin_year", "begin_period").alias("begin_t"),
                            index("end_year", "end_period").alias("end_t"))
-    # The running maximum is bucketed over the sort order, so a (sector, measure) holding
+    # The running maximum is split over ranges of the sort order, so a (sector, measure) holding
     # much of the catalog is still spread over many tasks.
     # Spans with one start do not precede each other: they enter it as one row.
     group = ["sector_code", "measure_code"]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.dates import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros,
-                                        floor_to, is_leap_year, quarter_end, quarter_start, time_of_day_text)
+                                        floor_to, from_epoch_micros, is_leap_year, quarter_end, quarter_start,
+                                        time_of_day_text)
 from seriesmill.functions.text import utrim
 from seriesmill.operators.ordering import trailing_sums
 from seriesmill.plans.observations import CLEAN_QUARTERS_SQL
@@ -76,12 +77,12 @@ def loads_trailing_7d(obs: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     differences of running totals (``trailing_sums``), so neither a sliding frame
     nor a heavily loaded file is processed in a single task.
     """
-    groups = (obs.groupBy("src_file", "loaded_at").agg(F.count("*").alias("rows"))
+    groups = (obs.where(F.col("src_file").isNotNull() & F.col("loaded_at").isNotNull())
+              .groupBy("src_file", "loaded_at").agg(F.count("*").alias("rows"))
               .withColumn("_m", epoch_micros("loaded_at")).withColumn("_one", F.lit(1).cast("long")))
     sums = trailing_sums(groups, ["src_file"], "_m", ["rows", "_one"], days * MICROS_PER_DAY)
-    return (groups.join(sums, ["src_file", "_m"])
-            .select("src_file", "loaded_at", "rows", F.col("rows_trailing").alias("rows_7d"),
-                    F.col("_one_trailing").alias("loads_7d")))
+    return sums.select("src_file", from_epoch_micros("_m").alias("loaded_at"), "rows",
+                       F.col("rows_trailing").alias("rows_7d"), F.col("_one_trailing").alias("loads_7d"))
 
 
 def publication_lag(clean: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Whole-table profiles, encodings and row-level derived columns of the observations.
 
-Global order statistics (quantiles, bins, dense codes) use the bucketed
+Global order statistics (quantiles, bins, dense codes) use the range-split
 cumulative counts of ``seriesmill.operators.ordering`` so no single task sees the
 whole table; only bounded metadata such as bin edges reaches the driver.
 """

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.operators.stats import (array_moments, kurt_from_moments, pearson, safe_div,
-                                        skew_from_moments)
+from seriesmill.operators.stats import (kurt_from_moments, pearson, safe_div, skew_from_moments,
+                                        with_array_moments)
 from seriesmill.plans.observations import QUARTERLY_SERIES_SQL
 
 HOT_SERIES = "QPS99999011"
@@ -101,14 +101,15 @@ def rolling_volatility(qs: DataFrame, size: int = 8) -> DataFrame:
     frame = _w().rangeBetween(-(size - 1), 0)
     m = qs.select("series_id", "t", F.count("value").over(frame).alias("_n"),
                   F.stddev_samp("value").over(frame).alias("_s"),
-                  array_moments(F.collect_list("value").over(frame)).alias("_m"))
+                  F.collect_list("value").over(frame).alias("_values"))
+    m = with_array_moments(m, "_values")
     n = F.col("_n").cast("double")
     full = F.col("_n") == size
     return m.select("series_id", "t",
                     F.when(full, F.col("_s")).alias("std8"),
                     F.when(full, F.col("_s") / F.sqrt(n)).alias("sem8"),
-                    F.when(full, skew_from_moments(n, F.col("_m.m2"), F.col("_m.m3"))).alias("skew8"),
-                    F.when(full, kurt_from_moments(n, F.col("_m.m2"), F.col("_m.m4"))).alias("kurt8"))
+                    F.when(full, skew_from_moments(n, F.col("_m2"), F.col("_m3"))).alias("skew8"),
+                    F.when(full, kurt_from_moments(n, F.col("_m2"), F.col("_m4"))).alias("kurt8"))
 
 
 def rolling_median(qs: DataFrame, size: int = 8) -> DataFrame:
@@ -289,9 +290,9 @@ SELECT series_id, t,
   CASE WHEN count(value) OVER w = 8 THEN stddev_samp(value) OVER w END AS std8,
   CASE WHEN count(value) OVER w = 8 THEN stddev_samp(value) OVER w / sqrt(8) END AS sem8,
   CASE WHEN count(value) OVER w = 8 THEN
-       CASE WHEN var_pop(value) OVER w < 1e-14 THEN 0.0 ELSE skewness(value) OVER w END END AS skew8,
+       CASE WHEN min(value) OVER w = max(value) OVER w THEN 0.0 ELSE skewness(value) OVER w END END AS skew8,
   CASE WHEN count(value) OVER w = 8 THEN
-       CASE WHEN var_pop(value) OVER w < 1e-14 THEN 0.0 ELSE kurtosis(value) OVER w END END AS kurt8
+       CASE WHEN min(value) OVER w = max(value) OVER w THEN 0.0 ELSE kurtosis(value) OVER w END END AS kurt8
 FROM {_Q}
 WINDOW w AS (PARTITION BY series_id ORDER BY t RANGE BETWEEN 7 PRECEDING AND CURRENT ROW)
 """

@@ -35,8 +35,9 @@ def series_dispersion(qs: DataFrame) -> DataFrame:
 
 
 def _central_moments(qs: DataFrame) -> DataFrame:
-    d = F.col("value") - F.avg("value").over(_by_series())
-    return (qs.select("series_id", d.alias("d"))
+    # Relative to the series' least value, so that a constant series has moments of exactly 0.
+    above = qs.select("series_id", (F.col("value") - F.min("value").over(_by_series())).alias("_a"))
+    return (above.select("series_id", (F.col("_a") - F.avg("_a").over(_by_series())).alias("d"))
             .groupBy("series_id")
             .agg(F.count("*").alias("n"), F.avg(F.pow("d", 2)).alias("m2"),
                  F.avg(F.pow("d", 3)).alias("m3"), F.avg(F.pow("d", 4)).alias("m4")))
@@ -384,13 +385,14 @@ SELECT series_id, first_year, last_year, growth, rank FROM r WHERE rank <= 10
 
 SERIES_SHAPE_SQL = f"""
 WITH q AS ({QUARTERLY_SERIES_SQL}),
-d AS (SELECT series_id, value - avg(value) OVER (PARTITION BY series_id) AS d FROM q),
-m AS (SELECT series_id, count(*) AS n, avg(d ^ 2) AS m2, avg(d ^ 3) AS m3, avg(d ^ 4) AS m4
+d AS (SELECT series_id, value, value - avg(value) OVER (PARTITION BY series_id) AS d FROM q),
+m AS (SELECT series_id, count(*) AS n, avg(d ^ 2) AS m2, avg(d ^ 3) AS m3, avg(d ^ 4) AS m4,
+             min(value) = max(value) AS constant
       FROM d GROUP BY series_id)
 SELECT series_id, n,
-  CASE WHEN n < 3 THEN NULL WHEN abs(m2) < 1e-14 THEN 0.0
+  CASE WHEN n < 3 THEN NULL WHEN constant THEN 0.0
        ELSE m3 / pow(m2, 1.5) * sqrt(n * (n - 1)) / (n - 2) END AS skew,
-  CASE WHEN n < 4 THEN NULL WHEN abs(m2) < 1e-14 THEN 0.0
+  CASE WHEN n < 4 THEN NULL WHEN constant THEN 0.0
        ELSE ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)) END AS kurt
 FROM m
 """

@@ -11,7 +11,7 @@ import pytest
 
 from seriesmill.functions.text import utrim
 from seriesmill.operators.joins import asof_join, interval_join
-from seriesmill.operators.ordering import exact_quantiles, prior_max, sorted_codes, trailing_sums, with_bucket
+from seriesmill.operators.ordering import exact_quantiles, prior_max, sorted_codes, trailing_sums, with_ranges
 from seriesmill.plans import observations as obs_plans
 from seriesmill.plans import catalog, population, profiles, quarter_windows, series_stats
 from seriesmill.plans.titles import search_form, title_case
@@ -123,10 +123,10 @@ def test_asof_join_matches_pandas_merge_asof(spark):
             assert got[day] == (None if pd.isna(stock) else int(stock)), (direction, day)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 7])
+@pytest.mark.parametrize("ranges", [1, 19])
 @pytest.mark.parametrize("direction,allow_exact", [("backward", True), ("backward", False),
                                                    ("forward", True), ("forward", False)])
-def test_asof_join_without_tolerance_matches_brute_force(spark, rows_per_bucket, direction, allow_exact):
+def test_asof_join_without_tolerance_matches_brute_force(spark, ranges, direction, allow_exact):
     rng = random.Random(3)
     # One heavy group, a few light ones, keys shared by both sides, and a left row without a key.
     left = [(i, rng.choice("hhhhab"), rng.randint(0, 60)) for i in range(80)] + [(80, "h", None), (81, None, 30)]
@@ -134,7 +134,7 @@ def test_asof_join_without_tolerance_matches_brute_force(spark, rows_per_bucket,
     ldf = spark.createDataFrame(left, "id int, g string, t bigint")
     rdf = spark.createDataFrame(right, "g string, rt bigint, val int")
     out = asof_join(ldf, rdf, left_on="t", right_on="rt", left_keys=["id"], direction=direction, by=["g"],
-                    allow_exact=allow_exact, rows_per_bucket=rows_per_bucket)
+                    allow_exact=allow_exact, ranges=ranges)
     got = {r["id"]: (r["rt"], r["val"]) for r in out.collect()}
     assert len(got) == len(left)
     for i, g, t in left:
@@ -153,41 +153,41 @@ def test_asof_join_without_tolerance_matches_brute_force(spark, rows_per_bucket,
         assert got[i][1] in {v for g2, rt, v in right if g2 == g and rt == want[0]} | ({None} if want[0] is None else set())
 
 
-@pytest.mark.parametrize("n_bounds", [1, 2, 3, 7, 8, 9, 40])
-def test_bucket_search_counts_bounds_below(spark, n_bounds):
-    rng = random.Random(n_bounds)
-    bounds = sorted({(rng.randint(0, 30), rng.choice("abc")) for _ in range(n_bounds * 3)})[:n_bounds]
-    # Keys equal to a bound, between bounds, and beyond both ends.
-    keys = bounds + [(rng.randint(-2, 33), rng.choice("abcd")) for _ in range(60)]
-    df = spark.createDataFrame(keys, "g int, s string")
-    got = {(r["g"], r["s"]): r["_bucket"] for r in with_bucket(df, ["g", "s"], bounds).collect()}
-    for k in keys:
-        assert got[k] == sum(1 for b in bounds if b < k), k
+def test_ranges_follow_the_order_and_keep_equal_keys_together(spark):
+    rng = random.Random(4)
+    keys = [(rng.choice([None, *range(30)]), rng.choice("abc")) for _ in range(300)]
+    got = {}
+    for r in with_ranges(spark.createDataFrame(keys, "g int, s string"), ["g", "s"], 12).collect():
+        got.setdefault((-1 if r["g"] is None else r["g"], r["s"]), set()).add(r["_range"])
+    places = [got[k] for k in sorted(got)]
+    assert all(len(p) == 1 for p in places)
+    places = [min(p) for p in places]
+    assert places == sorted(places) and len(set(places)) > 6
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 7])
-def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1, 19])
+def test_exact_quantiles_match_numpy(spark, ranges):
     rng = random.Random(5)
     vals = [float(rng.randint(0, 60)) for _ in range(400)] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    got = exact_quantiles(df, "v", qs, rows_per_bucket=rows_per_bucket)
+    got = exact_quantiles(df, "v", qs, ranges=ranges)
     arr = np.array([v for v in vals if v is not None])
     for q in qs:
         assert got[q] == pytest.approx(float(np.quantile(arr, q)))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 5])
-def test_sorted_codes_dense_and_ordered(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1, 4])
+def test_sorted_codes_dense_and_ordered(spark, ranges):
     words = ["b", "a", "c", "a", "Z", "é", "ab", "b", None]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = dict(sorted_codes(df, "w", rows_per_bucket=rows_per_bucket).select("w", "code").collect())
+    got = dict(sorted_codes(df, "w", ranges=ranges).select("w", "code").collect())
     want = {w: i for i, w in enumerate(sorted({w for w in words if w is not None}))}
     assert got == want
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 9])
-def test_trailing_sums_match_brute_force(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1, 37])
+def test_trailing_sums_match_brute_force(spark, ranges):
     rng = random.Random(11)
     # One heavy partition and a few light ones, with ties on the frame boundary.
     rows = sorted({("hot", rng.randint(0, 200)) for _ in range(120)} | {(f"p{i}", rng.randint(0, 200))
@@ -195,7 +195,7 @@ def test_trailing_sums_match_brute_force(spark, rows_per_bucket):
     data = [(p, t, rng.randint(1, 5)) for p, t in rows] + [(None, 3, 2), (None, 6, 4), (None, 40, 1)]
     df = spark.createDataFrame(data, "p string, t bigint, w bigint")
     got = {(r["p"], r["t"]): r["w_trailing"]
-           for r in trailing_sums(df, ["p"], "t", ["w"], 7, rows_per_bucket=rows_per_bucket).collect()}
+           for r in trailing_sums(df, ["p"], "t", ["w"], 7, ranges=ranges).collect()}
     for p, t, _ in data:
         assert got[(p, t)] == sum(w for q, u, w in data if q == p and t - 7 < u <= t)
 
@@ -262,14 +262,14 @@ def test_top_growth_keeps_every_tie_at_the_cut(spark):
     assert len(got) == 10
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 6])
-def test_prior_max_matches_brute_force(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1, 15])
+def test_prior_max_matches_brute_force(spark, ranges):
     rng = random.Random(8)
     # A heavy partition, a NULL partition value, NULL values and repeated order keys.
     rows = [(rng.choice(["h", "h", "h", "a", None]), rng.randint(0, 30), rng.choice([None, *range(50)]))
             for _ in range(90)]
     df = spark.createDataFrame([(p, t, i, v) for i, (p, t, v) in enumerate(rows)], "p string, t int, i int, v int")
-    got = {r["i"]: r["_prior_max"] for r in prior_max(df, ["t", "i"], "v", ["p"], rows_per_bucket=rows_per_bucket)
+    got = {r["i"]: r["_prior_max"] for r in prior_max(df, ["t", "i"], "v", ["p"], ranges=ranges)
            .collect()}
     for i, (p, t, _) in enumerate(rows):
         earlier = [v for j, (q, u, v) in enumerate(rows) if q == p and (u, j) < (t, i) and v is not None]
@@ -314,3 +314,16 @@ def test_whole_numbers_have_no_exponent_at_any_size(spark):
     assert got["a"] == "12345678901234567" and got["b"] == "100000000000000000"
     assert got["d"] == "0.25" and got["e"] == "3"
     assert got["c"] != "12345678901234567"
+
+
+def test_small_spreads_keep_their_shape_and_constant_series_have_none(spark):
+    values = {"tiny": [1e-9 * v for v in (1, 2, 2, 3, 9, 4, 2, 1)], "flat": [0.1] * 8}
+    rows = [(s, 4 * 2000 + i, v) for s, vs in values.items() for i, v in enumerate(vs)]
+    qs = spark.createDataFrame(rows, "series_id string, t int, value double")
+    whole = {r["series_id"]: (r["skew"], r["kurt"]) for r in series_stats.series_shape(qs).collect()}
+    full = quarter_windows.rolling_volatility(qs).where("skew8 IS NOT NULL")
+    last = {r["series_id"]: (r["skew8"], r["kurt8"]) for r in full.collect()}
+    want = pd.Series(values["tiny"]) * 1e9
+    for got in (whole, last):
+        assert got["flat"] == (0.0, 0.0)
+        assert got["tiny"] == pytest.approx((want.skew(), want.kurt()))
