@@ -488,16 +488,21 @@ def sync_stale_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = sync.mirror_sync_plan(_latest(spark, data_dir), _mirrored(spark, data_dir),
-                                 tables.manifest(spark, data_dir))
-    path = f"{work_dir(spark, 'sync_plan')}/plan"
-    plan.write.parquet(path)
-    return spark.read.parquet(path)
+    return mirror.save_plan(_latest(spark, data_dir), _mirrored(spark, data_dir), tables.manifest(spark, data_dir),
+                            f"{work_dir(spark, 'sync_plan')}/plan")
+
 
+def mirror_sync(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                state_dir: str | None = None) -> DataFrame:
+    """One mirror run from the stored listing, inventory and manifest: plans, downloads, publishes; returns the plan.
 
-def mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sync plan for the stored listing, store and manifest, saved before it is returned."""
-    return _saved_plan(spark, data_dir)
+    Called again with the same folders, it goes on from what the last run left there.
+    """
+    plan, _ = mirror.run_sync(spark, _pages(spark, data_dir), store_dir or work_dir(spark, "store"),
+                              state_dir or work_dir(spark, "sync_state"), allow_network=transfer.network_allowed(spark),
+                              inventory=tables.stored_objects(spark, data_dir),
+                              first_manifest=tables.manifest(spark, data_dir))
+    return plan
 
 
 def manifest_next(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.plans.sync import mirror_objects, mirror_sync_plan
+from seriesmill.session import checkpoint_root
 from seriesmill.sources.folders import complete_numbers
 from seriesmill.sources.listing import SOURCE_BASE_URL, latest_listing
 from seriesmill.sources.transfer import copy_to_store, list_store
@@ -41,26 +42,44 @@ def write_new_version(df: DataFrame, path: str) -> str:
     return target
 
 
-def live_objects(spark: SparkSession, store_root: str, state_root: str) -> DataFrame:
-    """Objects in the store that no tombstone newer than the object hides."""
+def live_objects(spark: SparkSession, store_root: str, state_root: str, inventory: DataFrame | None = None) -> DataFrame:
+    """Objects in the store that no tombstone newer than the object hides.
+
+    ``inventory`` lists objects that lay in the store before, where the store keeps such a table.
+    """
     objects = list_store(spark, store_root)
+    if inventory is not None:
+        objects = (objects.unionByName(inventory.select(*objects.columns)).groupBy("object_key")
+                   .agg(F.max(F.struct("last_modified", "size_bytes")).alias("_o"))
+                   .select("object_key", "_o.size_bytes", "_o.last_modified"))
     tombs = read_latest_version(spark, f"{state_root}/tombstones", TOMBSTONE_SCHEMA)
     hidden = (objects.join(tombs, "object_key")
               .where(F.col("recorded_at") >= F.col("last_modified")).select("object_key"))
-    return objects.join(hidden, "object_key", "left_anti").withColumn("etag", F.lit(None).cast("string"))
+    return objects.join(hidden, "object_key", "left_anti")
+
+
+def save_plan(latest: DataFrame, mirrored: DataFrame, manifest: DataFrame, path: str) -> DataFrame:
+    """Write the sync plan and return it as written; the listing and the stored objects are worked out once."""
+    checkpoint_root(latest.sparkSession)
+    mirror_sync_plan(latest.checkpoint(), mirrored.checkpoint(), manifest).write.parquet(path)
+    return latest.sparkSession.read.parquet(path)
 
 
-def run_sync(spark: SparkSession, pages: DataFrame, store_root: str, state_root: str,
-             base_url: str = SOURCE_BASE_URL, allow_network: bool = False) -> DataFrame:
-    """One idempotent mirror run; returns the files uploaded by this run."""
+def run_sync(spark: SparkSession, pages: DataFrame, store_root: str, state_root: str, base_url: str = SOURCE_BASE_URL,
+             allow_network: bool = False, inventory: DataFrame | None = None,
+             first_manifest: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """One idempotent mirror run; returns its plan and the files it uploaded.
+
+    A store that was filled before its first run here brings its ``inventory`` and
+    its ``first_manifest``; once a run has published a manifest, that one counts.
+    """
     run_id = uuid.uuid4().hex[:12]
     latest = latest_listing(pages, base_url)
-    mirrored = mirror_objects(live_objects(spark, store_root, state_root), pages)
+    mirrored = mirror_objects(live_objects(spark, store_root, state_root, inventory), pages)
+    if first_manifest is not None and not complete_numbers(spark, f"{state_root}/manifest", "version"):
+        write_new_version(first_manifest, f"{state_root}/manifest")
     manifest = read_latest_version(spark, f"{state_root}/manifest", MANIFEST_SCHEMA)
-
-    plan_path = f"{state_root}/plans/run={run_id}"
-    mirror_sync_plan(latest, mirrored, manifest).write.parquet(plan_path)  # saved before any side effect
-    plan = spark.read.parquet(plan_path)
+    plan = save_plan(latest, mirrored, manifest, f"{state_root}/plans/run={run_id}")  # before any side effect
 
     copies_path = f"{state_root}/copies/run={run_id}"
     todo = plan.where(F.col("action").isin("insert", "update"))
@@ -80,4 +99,4 @@ def run_sync(spark: SparkSession, pages: DataFrame, store_root: str, state_root:
                .select("dir", "file", F.col("date_text").alias("date"), F.col("time_text").alias("time"),
                        F.col("size_text").alias("size"), now.alias("recorded_at")))
     write_new_version(carried.unionByName(written), f"{state_root}/manifest")
-    return copies.where("ok").select("dir", "file", "bytes")
+    return plan, copies.where("ok").select("dir", "file", "bytes")

@@ -19,7 +19,9 @@ def run_reports(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     allow = transfer.network_allowed(spark)
     summary = []
 
-    uploads = mirror.run_sync(spark, tables.listing_pages(spark, data_dir), store, state, allow_network=allow)
+    _, uploads = mirror.run_sync(spark, tables.listing_pages(spark, data_dir), store, state, allow_network=allow,
+                                 inventory=tables.stored_objects(spark, data_dir),
+                                 first_manifest=tables.manifest(spark, data_dir))
     summary.append(("sync", f"{state}/manifest", uploads.count()))
 
     snaps = tables.api_snapshots(spark, data_dir)

@@ -56,7 +56,7 @@ def test_mirror_run_is_idempotent_and_retries_failures(spark, tmp_path):
 
     assert plan_now(spark, pages, store, state, base_url) == {
         "pr/pr.a": "insert", "pr/pr.b": "update", "pr/pr.c": "insert", "pr/pr.old": "delete"}
-    uploaded = {r["file"] for r in mirror.run_sync(spark, pages, store, state, base_url).collect()}
+    uploaded = {r["file"] for r in mirror.run_sync(spark, pages, store, state, base_url)[1].collect()}
     assert uploaded == {"pr/pr.a", "pr/pr.b"}
     assert open(f"{store}/pr/pr.b").read() == "beta, new"
     assert open(f"{store}/private/x").read() == "sibling"
@@ -71,6 +71,30 @@ def test_mirror_run_is_idempotent_and_retries_failures(spark, tmp_path):
     assert set(plan_now(spark, pages, store, state, base_url).values()) == {"keep"}
 
 
+def test_first_run_starts_from_inventory_and_manifest(spark, tmp_path):
+    src, store, state = str(tmp_path / "src"), str(tmp_path / "store"), str(tmp_path / "state")
+    for key in ("pr/pr.a", "pr/pr.b", "pr/pr.c"):
+        write(f"{src}/{key}", key)
+    entries = [(" 3/4/2021  9:05 AM   7", "pr/pr.a"), (" 3/5/2021  9:05 AM   7", "pr/pr.b"),
+               (" 3/6/2021  9:05 AM   7", "pr/pr.c")]
+    then = datetime(2021, 4, 1)
+    pages = spark.createDataFrame([(1, "pr", "u", datetime(2024, 1, 1), 200, listing_html(entries))], PAGE_DDL)
+    inventory = spark.createDataFrame([("pr/pr.a", 7, then), ("pr/pr.b", 7, then), ("pr/pr.old", 1, then)],
+                                      "object_key string, size_bytes bigint, last_modified timestamp_ntz")
+    manifest = spark.createDataFrame([("pr", "pr/pr.a", "3/4/2021", "9:05 AM", "7", then),
+                                      ("pr", "pr/pr.b", "1/1/2020", "9:05 AM", "7", then),
+                                      ("pr", "pr/pr.gone", "1/1/2020", "9:05 AM", "7", then)], mirror.MANIFEST_SCHEMA)
+
+    def run():
+        plan, uploads = mirror.run_sync(spark, pages, store, state, f"file://{src}/", inventory=inventory,
+                                        first_manifest=manifest)
+        return {r["file"]: r["action"] for r in plan.collect()}, {r["file"] for r in uploads.collect()}
+
+    assert run() == ({"pr/pr.a": "keep", "pr/pr.b": "update", "pr/pr.c": "insert", "pr/pr.old": "delete",
+                      "pr/pr.gone": "drop_row"}, {"pr/pr.b", "pr/pr.c"})
+    assert run() == ({"pr/pr.a": "keep", "pr/pr.b": "keep", "pr/pr.c": "keep"}, set())
+
+
 def test_empty_listing_refuses_deletes(spark, tmp_path):
     store, state = str(tmp_path / "store"), str(tmp_path / "state")
     write(f"{store}/pr/pr.a", "alpha")
