@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.operators.joins import asof_join
-from seriesmill.operators.ordering import sorted_codes
+from seriesmill.operators.ordering import prior_max, sorted_codes
 from seriesmill.plans.observations import BEST_YEAR_SQL, YEARLY_SUMS_SQL, best_year, yearly_sums
 
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -170,12 +169,17 @@ def series_with_population(obs: DataFrame, snaps: DataFrame, name: str = DEFAULT
 
 
 def asof_population(obs: DataFrame, snaps: DataFrame, name: str = DEFAULT_ENTITY, within: int = 2) -> DataFrame:
-    """Each yearly total with the population of the latest year at or before it, within a bound."""
-    totals = yearly_sums(obs).select("series_id", "year", "total")
-    pop = entity_population(snaps, name)
-    joined = asof_join(totals, pop, left_on="year", right_on="id_year", left_keys=["series_id", "year"],
-                       tolerance=within, direction="backward")
-    return joined.select("series_id", "year", "total", F.col("id_year").alias("pop_year"), "population")
+    """Each yearly total with the population of the latest year at or before it, within a bound.
+
+    The few population years are spread over the years they serve and broadcast (at
+    most ``within`` + 1 rows per calendar year), so the totals are not moved for the join.
+    """
+    serves = (entity_population(snaps, name)
+              .withColumn("year", F.explode(F.sequence("id_year", F.col("id_year") + within)))
+              .groupBy("year").agg(F.max(F.struct("id_year", "population")).alias("_p")))
+    return (yearly_sums(obs).join(F.broadcast(serves), "year", "left")
+            .select("series_id", "year", "total", F.col("_p.id_year").alias("pop_year"),
+                    F.col("_p.population").alias("population")))
 
 
 def population_estimate(snaps: DataFrame) -> DataFrame:
@@ -208,10 +212,12 @@ def ordered_population_merge(snaps: DataFrame, a: str = "Norland", b: str = "Ves
 
 def snapshot_compare(snaps: DataFrame) -> DataFrame:
     """Cell-level population changes between consecutive accepted snapshots of an endpoint."""
-    docs = accepted_documents(snaps).select("snapshot_id", "endpoint", "fetched_at")
-    w = Window.partitionBy("endpoint").orderBy("fetched_at", "snapshot_id")
-    pairs = docs.select("endpoint", "snapshot_id", F.lag("snapshot_id").over(w).alias("prev_snapshot_id")).where(
-        F.col("prev_snapshot_id").isNotNull())
+    docs = accepted_documents(snaps).select("snapshot_id", "endpoint", "fetched_at",
+                                            F.struct("fetched_at", "snapshot_id").alias("_at"))
+    # The latest earlier snapshot; there are few endpoints, and one of them may hold most snapshots.
+    pairs = (prior_max(docs, ["fetched_at", "snapshot_id"], "_at", ["endpoint"], "_before")
+             .select("endpoint", "snapshot_id", F.col("_before.snapshot_id").alias("prev_snapshot_id"))
+             .where(F.col("prev_snapshot_id").isNotNull()))
     recs = population_records(snaps)
     first = (recs.groupBy("snapshot_id", "entity", "id_year")
              .agg(F.min(F.struct("pos", "population")).alias("_r"))

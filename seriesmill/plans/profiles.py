@@ -14,9 +14,10 @@ from seriesmill.functions.text import is_blank, split_codes, utrim
 from seriesmill.operators.ordering import cumulative_weights, exact_quantiles
 from seriesmill.plans.observations import QUARTERLY_SERIES_SQL
 from seriesmill.plans.sql_text import WS_RE2, duck_trim
+from seriesmill.session import checkpoint_root
 
 BIN_COUNT = 10
-# pandas-style equal-width bins widen the lowest edge by this share of the range.
+# Equal-width bins widen the lowest edge by this share of the range.
 EDGE_MARGIN = 0.001
 
 
@@ -52,6 +53,8 @@ DECILES = [i / 10 for i in range(11)]
 
 
 def value_deciles(qs: DataFrame) -> DataFrame:
+    checkpoint_root(qs.sparkSession)
+    qs = qs.checkpoint()  # read for the edges and again for the rows
     q = exact_quantiles(qs, "value", DECILES)
     edges = sorted({v for v in q.values() if v is not None})
     return qs.select("series_id", "year", "quarter", _bin_index(F.col("value"), edges[1:-1]).cast("int").alias("decile"))

@@ -24,13 +24,17 @@ def quarter_pivot(clean: DataFrame) -> DataFrame:
 
 
 def quarter_pivot_strict(obs: DataFrame) -> DataFrame:
-    """Widen the de-duplicated quarters without aggregating.
+    """The de-duplicated quarters, one row per (series, year), without aggregating."""
+    return widen_quarters(dedupe_observations(obs).where(F.col("period").isin(*QUARTER_CODES)))
+
+
+def widen_quarters(rows: DataFrame) -> DataFrame:
+    """One row per (series, year), one value column per quarter.
 
     Each (series, year, quarter) cell must come from at most one row; a repeated key
     raises an error while the wide row is built, so no aggregated value is ever
     returned for it.
     """
-    rows = dedupe_observations(obs).where(F.col("period").isin(*QUARTER_CODES))
     cells = []
     for i, code in enumerate(QUARTER_CODES, start=1):
         hit = F.col("period") == code

@@ -20,63 +20,69 @@ CELL_SCHEMA = StructType([
     StructField("text", StringType())])
 
 
+class _Table:
+    def __init__(self, index: int):
+        self.index, self.row, self.col = index, -1, -1
+        self.text = None  # parts of the open cell
+
+
 class _CellCollector(HTMLParser):
+    """Cells of all tables; a cell's text leaves out the tables nested in it, which have cells of their own."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.cells = []
-        self._table = -1
-        self._depth = 0
-        self._row = -1
-        self._col = -1
-        self._buf = None
+        self._tables = 0
+        self._open = []  # the enclosing tables, innermost last
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._table += 1
-            self._depth += 1
-            self._row = -1
-        elif tag == "tr" and self._depth:
-            self._row += 1
-            self._col = -1
-        elif tag in ("td", "th") and self._depth:
+            self._open.append(_Table(self._tables))
+            self._tables += 1
+        elif self._open and tag in ("tr", "td", "th"):
             self._close_cell()
-            self._col += 1
-            self._buf = []
+            table = self._open[-1]
+            if tag == "tr":
+                table.row, table.col = table.row + 1, -1
+            else:
+                table.row, table.col, table.text = max(table.row, 0), table.col + 1, []
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th"):
+        if self._open and tag in ("td", "th", "tr", "table"):
             self._close_cell()
-        elif tag == "table" and self._depth:
-            self._close_cell()
-            self._depth -= 1
+            if tag == "table":
+                self._open.pop()
 
     def handle_data(self, data):
-        if self._buf is not None:
-            self._buf.append(data)
+        if self._open and self._open[-1].text is not None:
+            self._open[-1].text.append(data)
+
+    def close(self):
+        super().close()
+        while self._open:
+            self.handle_endtag("table")
 
     def _close_cell(self):
-        if self._buf is not None:
-            self.cells.append((self._table, max(self._row, 0), self._col, " ".join("".join(self._buf).split())))
-            self._buf = None
+        table = self._open[-1]
+        if table.text is not None:
+            self.cells.append((table.index, table.row, table.col, " ".join("".join(table.text).split())))
+            table.text = None
 
 
 def table_cells(html: str) -> list[tuple[int, int, int, str]]:
+    """(table, row, column, text) of every cell, in page order."""
     parser = _CellCollector()
     parser.feed(html)
     parser.close()
-    parser._close_cell()
-    return parser.cells
+    return sorted(parser.cells)
 
 
 def html_table_cells(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     def run(batches):
         for pdf in batches:
-            rows = []
             for pid, html in zip(pdf[id_col], pdf[html_col]):
-                if html is None:
-                    continue
-                for t, r, c, text in table_cells(html):
-                    rows.append((int(pid), t, r, c, text))
-            yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+                if html is not None:
+                    yield pd.DataFrame([(int(pid), *cell) for cell in table_cells(html)],
+                                       columns=[f.name for f in CELL_SCHEMA.fields])
 
     return pages.select(id_col, html_col).mapInPandas(run, CELL_SCHEMA)

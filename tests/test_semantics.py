@@ -13,9 +13,10 @@ from seriesmill.functions.text import utrim
 from seriesmill.operators.joins import asof_join, interval_join
 from seriesmill.operators.ordering import exact_quantiles, prior_max, sorted_codes, trailing_sums, with_ranges
 from seriesmill.plans import observations as obs_plans
-from seriesmill.plans import catalog, population, profiles, quarter_windows, series_stats
+from seriesmill.plans import catalog, population, profiles, quarter_windows, reshape, series_stats
 from seriesmill.plans.titles import search_form, title_case
 from seriesmill.sources.delimited import parse_lines
+from seriesmill.sources.html import table_cells
 
 OBS_DDL = ("series_id string, year bigint, period string, value double, footnote_codes string, "
            "src_file string, line_no bigint, loaded_at timestamp_ntz")
@@ -327,3 +328,17 @@ def test_small_spreads_keep_their_shape_and_constant_series_have_none(spark):
     for got in (whole, last):
         assert got["flat"] == (0.0, 0.0)
         assert got["tiny"] == pytest.approx((want.skew(), want.kurt()))
+
+
+def test_widening_a_repeated_quarter_fails(spark):
+    rows = obs_rows(spark, [("A", 2000, "Q01", 1.0), ("A", 2000, "Q02", 2.0)])
+    assert [tuple(r) for r in reshape.widen_quarters(rows).collect()] == [("A", 2000, 1.0, 2.0, None, None)]
+    with pytest.raises(Exception, match="repeated key in quarter 1"):
+        reshape.widen_quarters(rows.unionByName(rows.where("period = 'Q01'"))).collect()
+
+
+def test_nested_table_cells_keep_their_own_tables():
+    html = ("<table><tr><td>a<table><tr><th>in</th><td>ner</td></tr></table> z</td><td>b</td></tr>"
+            "<tr><td>c</td></tr></table><table><td>loose")
+    assert table_cells(html) == [(0, 0, 0, "a z"), (0, 0, 1, "b"), (0, 1, 0, "c"), (1, 0, 0, "in"), (1, 0, 1, "ner"),
+                                 (2, 0, 0, "loose")]
