@@ -143,7 +143,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
     common = (found.select("key", "doc_id").distinct().groupBy("key")
               .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
               .where(F.col("documents") >= min_documents).select("key", "keeper"))
-    return (found.join(common, "key").where("doc_id != keeper").groupBy("doc_id")
+    # Joined by length too, so that both sides are shuffled for the join itself: only then does
+    # adaptive execution split a line that a large share of the documents holds.
+    size = F.length("key").alias("size")
+    return (found.select("*", size).join(common.select("*", size), ["key", "size"])
+            .where("doc_id != keeper").groupBy("doc_id")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("dropped")))
 
 
