@@ -187,7 +187,10 @@ def join_block(ids: np.ndarray, n: np.ndarray, alone: np.ndarray, held: np.ndarr
     spent = np.zeros((m, MAX_MATCHES))
     np.add.at(spent, (doc[inside], level[inside] - 1), df[token[inside]])
     spent = np.cumsum(spent, axis=1)
-    wanted = np.argmin(spent * (1 + n[:, None] / np.arange(1, MAX_MATCHES + 1)), axis=1) + 1
+    matches_asked = np.arange(1, MAX_MATCHES + 1)
+    cost = spent * (1 + n[:, None] / matches_asked)
+    # A short document may share fewer shingles with a similar one than MAX_MATCHES.
+    wanted = np.argmin(np.where(matches_asked <= least_overlap(n)[:, None], cost, np.inf), axis=1) + 1
     inside = inside[level[inside] <= wanted[doc[inside]]]
     own = np.searchsorted(doc[inside], np.arange(m + 1))
     p_token, p_level = token[inside], level[inside]

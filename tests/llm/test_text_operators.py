@@ -34,6 +34,8 @@ def rows():
             words[rng.randrange(len(words))] = "x" + str(i)
         made.append(" ".join(words))
     made += [None, "", " \n\t", "ba", made[1], made[1], "a" * 500]
+    words = _sentence(random.Random(8), 10).split(" ")
+    made += [" ".join(words[:n]) for n in (8, 9, 10)]  # each is similar to the next
     return [(i, t) for i, t in enumerate(made)] + [(1, made[1])]
 
 
