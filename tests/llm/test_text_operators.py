@@ -179,6 +179,19 @@ def test_hosts(spark):
     assert found[202].rule == "bad.org/en" and len(found) == 83
 
 
+def test_hosts_without_outcomes(spark):
+    seen = ([("http://a.bad.co.uk/", 0)] * 30 + [("http://b.bad.co.uk/", 0)] * 30 + [("http://a.good.co.uk/", 1)] * 200
+            + [("http://a.fine.com/", 1)] * 200)
+    new = {"http://new.bad.co.uk/": "block", "http://new.good.co.uk/": "allow", "http://other.co.uk/": "allow",
+           "http://new.fine.com/": "allow", "http://a.unknown/": "allow"}
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate([u for u, _ in seen] + list(new))], "page_id long, url string")
+    labels = spark.createDataFrame([(i, q, 0) for i, (_, q) in enumerate(seen)], "doc_id long, quality int, toxic int")
+    found = {r.page_id: r for r in hosts.judge(pages, labels, [("block", "rule.org", "/")]).collect()}
+    assert len(found) == len(seen) + len(new)
+    assert {u: found[len(seen) + i].verdict for i, u in enumerate(new)} == new
+    assert all(r.bad_bound is not None for r in found.values())
+
+
 def test_token_totals_apply_each_batch_once(spark, tmp_path):
     rows = spark.createDataFrame([("a b c", "s", "en"), (None, "s", "en"), ("d", None, "fr")],
                                  "text string, source string, lang string")
