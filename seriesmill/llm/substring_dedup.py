@@ -8,7 +8,11 @@ forty strings each.  A run whose content is found only once under its hash moves
 no text.  Where runs under one hash differ, they may still share strings: their
 texts go through a Burrows-Wheeler transform.
 
-There, intervals of rotations with a common prefix grow breadth-first by backward
+Next to a very common passage, all runs have different surroundings and one hash.
+Where more gathers under a hash than a transform takes, each string is filed again
+under the hash of all its bytes: equal strings still meet, all others part.
+
+In the transform, intervals of rotations with a common prefix grow breadth-first by backward
 extension.  Each level finds the places where prefixes of exactly that length end
 to agree, by increasing length, and the search stops at ``length``.  What no level
 has parted agrees on at least ``length`` bytes.
@@ -29,6 +33,7 @@ LENGTH = 100
 SEED_BYTES = 24
 DOCUMENTS_PER_BUCKET = 2000
 BYTES_PER_BLOCK = 4_000_000
+STRINGS_PER_BUCKET = 200_000
 # Bytes of text among which copies are settled before anything is shuffled.
 RUNS_AT_ONCE = 64 << 20
 PLACE_BITS = 22  # of a hash are given up to tell equal substrings of one window by their place
@@ -46,7 +51,8 @@ def _window_minima(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:-rest], h[rest:]) if rest else h
 
 
-def string_runs(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def string_runs(data: np.ndarray, ends: np.ndarray, length: int = LENGTH,
+                seed_bytes: int = SEED_BYTES) -> tuple[np.ndarray, ...]:
     """Runs of strings that share their smallest substring: key, content hash, first start and number.
 
     ``data`` holds several texts, which end at ``ends``; no string reaches over an end.
@@ -55,10 +61,10 @@ def string_runs(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tup
     if len(data) < length:
         return none
     total = prefix_codes(data)
-    at = np.arange(len(data) - SEED_BYTES + 1)
-    seeds = span_hashes(total, at, at + SEED_BYTES)
+    at = np.arange(len(data) - seed_bytes + 1)
+    seeds = span_hashes(total, at, at + seed_bytes)
     low = np.uint64((1 << PLACE_BITS) - 1)
-    smallest = _window_minima((seeds & ~low) | (at.astype(np.uint64) & low), length - SEED_BYTES + 1)
+    smallest = _window_minima((seeds & ~low) | (at.astype(np.uint64) & low), length - seed_bytes + 1)
     # The last length - 1 starts of every text have no whole string.
     ends = ends[ends > 0]
     starts = np.r_[0, ends[:-1]]
@@ -96,31 +102,37 @@ def _first_of_equal(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _filed(ids: np.ndarray, begins: np.ndarray, texts: list[bytes], buckets: int, length: int,
+           seed_bytes: int) -> pa.RecordBatch:
+    """The runs of texts that stand at ``begins`` in their documents, dealt to buckets by key."""
+    found = []
+    for a, b in blocks(texts, 1 << 20):
+        ends = np.cumsum([len(t) for t in texts[a:b]])
+        key, content, first, n = string_runs(np.frombuffer(b"".join(texts[a:b]), np.uint8), ends, length, seed_bytes)
+        doc = np.searchsorted(ends, first, side="right")
+        found.append((key, content, ids[a:b][doc], begins[a:b][doc] + first - np.r_[0, ends][doc], n))
+    key, content, doc, start, n = (np.concatenate(c) for c in zip(*found))
+    # Copies within the batch are settled here: only the first of each goes on.
+    order, new = _first_of_equal(key, content, doc, start)
+    head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)) if len(new) else order
+    later = (doc[order] != doc[order][head]) | (start[order] != start[order][head])
+    copy, keep = np.sort(order[later]), order[new]
+    copy = copy[np.lexsort((start[copy], doc[copy]))]
+    d, s, e = _joined_spans(doc[copy], start[copy], (start + n)[copy])
+    nothing = pa.nulls(len(d), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([pa.array((key[keep] % np.uint64(buckets)).astype(np.int32)),
+                           pa.array((d % buckets).astype(np.int32))]),
+         pa.concat_arrays([pa.array(key[keep].astype(np.int64)), nothing]),
+         pa.concat_arrays([pa.array(content[keep].view(np.int64)), nothing]),
+         pa.array(np.r_[doc[keep], d]), pa.array(np.r_[start[keep], s]), pa.array(np.r_[n[keep], e - s])],
+        ["bucket", "key", "content", "doc_id", "start", "n"])
+
+
 def _find_runs(buckets: int, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in id_texts(batches, RUNS_AT_ONCE):
-            ids, found = ids.to_numpy(zero_copy_only=False), []
-            for a, b in blocks(texts, 1 << 20):
-                ends = np.cumsum([len(t) for t in texts[a:b]])
-                key, content, first, n = string_runs(np.frombuffer(b"".join(texts[a:b]), np.uint8), ends, length)
-                doc = np.searchsorted(ends, first, side="right")
-                found.append((key, content, ids[a:b][doc], first - np.r_[0, ends][doc], n))
-            key, content, doc, start, n = (np.concatenate(c) for c in zip(*found))
-            # Copies within the batch are settled here: only the first of each goes on.
-            order, new = _first_of_equal(key, content, doc, start)
-            head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)) if len(new) else order
-            later = (doc[order] != doc[order][head]) | (start[order] != start[order][head])
-            copy, keep = np.sort(order[later]), order[new]
-            copy = copy[np.lexsort((start[copy], doc[copy]))]
-            d, s, e = _joined_spans(doc[copy], start[copy], (start + n)[copy])
-            nothing = pa.nulls(len(d), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array((key[keep] % np.uint64(buckets)).astype(np.int32)),
-                                   pa.array((d % buckets).astype(np.int32))]),
-                 pa.concat_arrays([pa.array(key[keep].astype(np.int64)), nothing]),
-                 pa.concat_arrays([pa.array(content[keep].view(np.int64)), nothing]),
-                 pa.array(np.r_[doc[keep], d]), pa.array(np.r_[start[keep], s]), pa.array(np.r_[n[keep], e - s])],
-                ["bucket", "key", "content", "doc_id", "start", "n"])
+            yield _filed(ids.to_numpy(zero_copy_only=False), np.zeros(len(texts), np.int64), texts, buckets, length, SEED_BYTES)
     return run
 
 
@@ -232,16 +244,47 @@ def _cut_contents(length: int):
     return run
 
 
+def _find_strings(buckets: int, length: int):
+    """Every string of the given runs as a run of its own, under the hash of all its bytes."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _cut_contents(length)(batches):
+            ids, begins, texts = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy(), batch.column("content").to_pylist()
+            for a, b in blocks(texts, BYTES_PER_BLOCK):
+                yield _filed(ids[a:b], begins[a:b], texts[a:b], buckets, length, length)
+    return run
+
+
+def _runs_with_texts(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "stop")).alias("runs"))
+    return rows.join(wanted, "doc_id").select("doc_id", "text", "runs")
+
+
+def _common_keys_split(rows: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """``found``, with the runs under keys too common for one transform compared string by string."""
+    unlike, strings = found.where("key is not null"), F.col("stop") - F.col("start")
+    common = stored(unlike.groupBy("key").agg(F.sum(strings).alias("strings"), F.sum(strings + length).alias("bytes"))
+                    .where(F.col("bytes") > BYTES_PER_BLOCK), "common-keys")
+    n = common.agg(F.sum("strings")).first()[0]
+    if not n:
+        return found
+    # At most one key for every BYTES_PER_BLOCK bytes, so they are few.
+    keys = F.broadcast(common.select("key"))
+    filed = _runs_with_texts(rows, unlike.join(keys, "key", "left_semi")).mapInArrow(
+        _find_strings(n // STRINGS_PER_BUCKET + 1, length), RUN_SCHEMA)
+    split = stored(filed.groupBy("bucket").applyInArrow(_compare_runs, SPAN_SCHEMA), "single-strings")
+    return found.join(keys, "key", "left_anti").unionByName(split)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and sorted ``spans`` of string starts [start, stop) whose strings also start earlier."""
     rows = text_rows(docs, "doc_id", "text").where("doc_id is not null")
     buckets = docs.count() // DOCUMENTS_PER_BUCKET + 1
     runs = rows.mapInArrow(_find_runs(buckets, length), RUN_SCHEMA)
     found = stored(runs.groupBy("bucket").applyInArrow(_compare_runs, SPAN_SCHEMA), "string-runs")
+    found = _common_keys_split(rows, found, length)
     unlike = found.where("key is not null")
     size = unlike.agg(F.sum(F.col("stop") - F.col("start") + length)).first()[0] or 0
-    wanted = unlike.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "stop")).alias("runs"))
-    contents = rows.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+    contents = _runs_with_texts(rows, unlike).mapInArrow(
         _cut_contents(length), "key long, doc_id long, start long, content binary")
     shared = (contents.groupBy(F.pmod("key", F.lit(size // BYTES_PER_BLOCK + 1)).alias("block"))
               .applyInArrow(_search_block(length), "doc_id long, start long, stop long"))

@@ -61,7 +61,7 @@ def test_components_in_several_lots(spark, monkeypatch):
     assert found == {x: r for x, r in root.items() if x != r}
 
 
-def test_repeated_passages(rows, docs, empty):
+def _without_repeats(rows):
     seen, expected = {}, {}
     for i, t in sorted(set(rows), key=lambda r: r[0]):
         data = (t or "").encode()
@@ -71,12 +71,40 @@ def test_repeated_passages(rows, docs, empty):
                 gone.update(range(s, s + 100))
             seen[data[s : s + 100]] = True
         expected[i] = bytes(b for k, b in enumerate(data) if k not in gone)
+    return expected
+
+
+def test_repeated_passages(rows, docs, empty):
+    expected = _without_repeats(rows)
     found = substring_dedup.remove_repeated_passages(docs).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_surroundings_of_a_common_passage_are_split(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = _sentence(rng, 40)
+    # Some neighbours of the passage recur, most do not.
+    rows = [(i, f"{_sentence(rng, 30)} {i % 7} {passage} {i % 5} {_sentence(rng, 30)}") for i in range(300)]
+    search = substring_dedup._search_block
+
+    def limited(length):
+        run = search(length)
+
+        def checked(table):
+            held = sum(len(t) for t in table.column("content").to_pylist())
+            assert held < 20_000, f"{held} bytes in one transform"
+            return run(table)
+        return checked
+
+    monkeypatch.setattr(substring_dedup, "BYTES_PER_BLOCK", 5000)
+    monkeypatch.setattr(substring_dedup, "_search_block", limited)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = substring_dedup.remove_repeated_passages(docs).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == _without_repeats(rows)
+
+
 def test_repeated_lines(rows, docs, empty):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
