@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.llm import fingerprints, hosts, language, line_dedup, packing, phrase_index, shingle_join, substring_dedup
+from seriesmill.llm import (byte_pairs, conversations, fingerprints, hosts, language, line_dedup, packing, phrase_index,
+                            shingle_join, substring_dedup)
 from seriesmill.llm import toxicity as toxicity_model
 from seriesmill.llm.texts import held_out
 from seriesmill.sources.tables import read_table
@@ -80,3 +83,15 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that start earlier in the corpus: sizes, and a digest of what is left."""
     found = substring_dedup.remove_repeated_passages(_documents(spark, data_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's token ids in a byte-level vocabulary for many languages, and the text they decode to, as digests."""
+    return byte_pairs.token_digests(_documents(spark, data_dir),
+                                    vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def repair_conversations(turns: DataFrame) -> DataFrame:
+    """A report on every conversation of ``turns``, with a digest of its repaired turns."""
+    report, repaired = conversations.repair(turns)
+    return report.join(conversations.turn_digests(repaired), "conv_id", "left")
