@@ -41,7 +41,9 @@ def url_host(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1)
+    """From the first slash after the host up to ``?``, ``#`` or the end; a URL in the query has no part in it."""
+    rest = F.when(F.instr(url, "://") > 0, F.substr(url, F.instr(url, "://") + 3))
+    return F.regexp_extract(F.coalesce(rest, F.lit("")), r"^[^/?#]*+(/[^?#]*)", 1)
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
