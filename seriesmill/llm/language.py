@@ -37,14 +37,14 @@ class ContextTrees:
         self.symbol = np.zeros(256, np.int64)
         self.symbol[seen] = np.arange(1, a)
         # Contexts are numbered by their bytes; only the longest ones that occur get rows of their own.
-        grams = {k: self._contexts(self.symbol[v], ORDER) for k, v in joined.items()}
-        known = np.unique(np.concatenate([*grams.values(), np.zeros(1, np.int64)]))
+        grams = [self._contexts(self.symbol[v], ORDER) for v in joined.values()]
+        known = np.unique(np.concatenate([*grams, np.zeros(1, np.int64)]))
         self.row = np.zeros(a**ORDER, np.int32)
         self.row[known] = np.arange(1, len(known) + 1)
         bits = np.empty((len(known) + 1 + a**2, a, len(self.languages)), np.float32)
         for i, k in enumerate(self.languages):
             bits[:, :, i] = self._code_lengths(self.symbol[joined[k]], known)
-        self.bits = bits.reshape(-1, len(self.languages))
+        self.bits = bits.reshape(bits.shape[0] * a, len(self.languages))
         # A context that no language has seen shares the row of its last two bytes.
         missing = self.row == 0
         self.row[missing] = len(known) + 1 + np.flatnonzero(missing) % a**2
