@@ -31,6 +31,7 @@ SIMILARITY = 75  # per cent
 DOCUMENTS_PER_BUCKET = 5000
 TOKENS_PER_BLOCK = 4_000_000
 MAX_MATCHES = 6
+COPY_TASKS = 16
 WORD = word_bytes(BLANKS)
 
 
@@ -66,7 +67,12 @@ def _pack(columns: dict[str, tuple]) -> pa.RecordBatch:
 
 
 def _bucketed(buckets: int):
-    """Deal every document's shingles to buckets by hash, all documents of a batch packed together."""
+    """Deal every document's shingles to buckets by hash, packed per batch of documents.
+
+    A row lists only the documents that have shingles in its bucket, so the rows hold
+    about as many bytes however many buckets there are.  The batch's documents stand in a
+    bucket of their own, below 0.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in id_texts(batches):
             sets = shingle_sets(texts)
@@ -82,21 +88,26 @@ def _bucketed(buckets: int):
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
             batch = int(mix(np.array([ids.to_numpy(zero_copy_only=False).view(np.uint64).sum() + signs[0].sum()]))[0]) >> 1
-            for b in range(buckets):
+            yield _bucket_rows(batch, [(-1 - batch, ids.to_numpy(zero_copy_only=False), signs[1], n, signs[0], None, None)])
+            rows = []
+            for b in np.flatnonzero(np.diff(bounds)).tolist():
                 at = order[bounds[b] : bounds[b + 1]]
-                head = b == 0
-                yield _pack({
-                    "batch": ([batch], pa.int64()), "bucket": ([b], pa.int32()),
-                    "ids": ([ids.to_numpy(zero_copy_only=False).tobytes() if head else None], pa.binary()),
-                    "other": ([signs[1].tobytes() if head else None], pa.binary()),
-                    "sizes": ([n.astype("<u4").tobytes() if head else None], pa.binary()),
-                    "signs": ([signs[0].tobytes()], pa.binary()),
-                    "counts": ([np.bincount(doc[at], minlength=len(sets)).astype("<u4").tobytes()], pa.binary()),
-                    "tokens": ([(tokens[at] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()], pa.binary())})
+                held, counts = np.unique(doc[at], return_counts=True)
+                rows.append((b, held, None, None, signs[0, held], counts, tokens[at] & np.uint64(0xFFFFFFFF)))
+            yield _bucket_rows(batch, rows)
     return run
 
 
-HEAD = "batch long, bucket int, ids binary, other binary, sizes binary, signs binary, counts binary"
+# ``ids`` are places within the batch, except in buckets below 0, where they are the documents' ids.
+HEAD = "batch long, bucket long, ids binary, other binary, sizes binary, signs binary, counts binary"
+
+
+def _bucket_rows(batch: int, rows: list[tuple]) -> pa.RecordBatch:
+    buckets, *columns = zip(*rows) if rows else ((),) * 7
+    kinds = ("<u4" if not buckets or buckets[0] >= 0 else "<i8", "<u8", "<u4", "<u8", "<u4", "<u4")
+    return _pack({"batch": ([batch] * len(buckets), pa.int64()), "bucket": (buckets, pa.int64())}
+                 | {name: ([None if x is None else x.astype(kind).tobytes() for x in column], pa.binary())
+                    for name, column, kind in zip(("ids", "other", "sizes", "signs", "counts", "tokens"), columns, kinds)})
 
 
 def _shared_in_bucket(table: pa.Table) -> pa.Table:
@@ -106,6 +117,8 @@ def _shared_in_bucket(table: pa.Table) -> pa.Table:
     compared within its bucket; a rare false match merely keeps a document for the
     exact steps.
     """
+    if table.column("bucket")[0].as_py() < 0:
+        return table.drop_columns(["tokens"])
     rows = table.select(["signs", "counts", "tokens"]).to_pylist()
     counts = [np.frombuffer(r["counts"], "<u4") for r in rows]
     sign = np.concatenate([np.repeat(np.frombuffer(r["signs"], np.uint64), c) for r, c in zip(rows, counts)])
@@ -122,16 +135,20 @@ def _shared_in_bucket(table: pa.Table) -> pa.Table:
         ends = at + np.cumsum(c.astype(np.int64))
         out.append(np.diff(upto[np.r_[at, ends]]).astype("<u4").tobytes())
         at = ends[-1] if len(ends) else at
-    return table.drop_columns(["counts", "tokens"]).append_column("counts", pa.array(out, pa.binary()))
+    return table.set_column(table.schema.get_field_index("counts"), "counts", pa.array(out, pa.binary())).drop_columns(["tokens"])
 
 
 def _unpacked(table: pa.Table) -> pa.Table:
     """One row per document of a batch, its shared shingles summed over all buckets."""
     rows = table.to_pylist()
-    head = next(r for r in rows if r["ids"] is not None)
+    heads = [r for r in rows if r["bucket"] < 0]
     # A repeated batch has every bucket more than once; each copy has the same sums.
-    copies = sum(r["ids"] is not None for r in rows)
-    shared = sum(np.frombuffer(r["counts"], "<u4").astype(np.int64) for r in rows) // copies
+    head, copies = heads[0], len(heads)
+    shared = np.zeros(len(head["ids"]) // 8, np.int64)
+    for r in rows:
+        if r["bucket"] >= 0:
+            shared[np.frombuffer(r["ids"], "<u4")] += np.frombuffer(r["counts"], "<u4")
+    shared //= copies
     columns = [np.frombuffer(head["ids"], np.int64), np.frombuffer(head["sizes"], "<u4").astype(np.int64), shared,
                np.frombuffer(head["signs"], np.int64), np.frombuffer(head["other"], np.int64)]
     return pa.table([np.tile(c, copies) for c in columns], ["doc_id", "n_shingles", "n_shared", "sign", "other"])
@@ -141,8 +158,7 @@ def shingle_statistics(docs: DataFrame) -> DataFrame:
     """Per document: its number of shingles, how many occur elsewhere, and a 128-bit signature of the set."""
     buckets = docs.count() // DOCUMENTS_PER_BUCKET + 1
     dealt = docs.mapInArrow(_bucketed(buckets), f"{HEAD}, tokens binary")
-    shared = dealt.groupBy("bucket").applyInArrow(
-        _shared_in_bucket, "batch long, bucket int, ids binary, other binary, sizes binary, signs binary, counts binary")
+    shared = dealt.groupBy("bucket").applyInArrow(_shared_in_bucket, HEAD)
     return stored(shared.groupBy("batch").applyInArrow(
         _unpacked, "doc_id long, n_shingles long, n_shared long, sign long, other long"), "shingle-statistics")
 
@@ -281,11 +297,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = text_rows(docs, "doc_id", "text").where("doc_id is not null")
     stats = shingle_statistics(rows)
     copies = ["sign", "other", "n_shingles"]
-    classes = stats.where("n_shingles > 0").groupBy(*copies).agg(F.min("doc_id").alias("first"),
+    classes = stats.where("n_shingles > 0").groupBy(*copies).agg(F.min("doc_id").alias("first"), F.count("*").alias("documents"),
                                                                 F.max("n_shared").alias("n_shared"))
     chosen = classes.where(F.col("n_shared") >= _need(F.col("n_shingles"))).select(F.col("first").alias("doc_id")).distinct()
     sets = stored(rows.join(chosen, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"),
                   "shingle-sets")
     found = components(similar_links(sets)).select(F.col("a").alias("first"), F.col("b").alias("root"))
-    rooted = classes.join(found, "first", "left").select(*copies, F.coalesce("root", "first").alias("root"))
-    return stats.join(rooted, copies, "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    # Most documents have no copy and no link, and are their own component.  The others are dealt
+    # over several tasks for every text, so that the copies of one text do not all meet in one.
+    rooted = (classes.join(found, "first", "left").where("documents > 1 or root is not null")
+              .select(*copies, F.coalesce("root", "first").alias("root"),
+                      F.explode(F.sequence(F.lit(0), F.lit(COPY_TASKS - 1))).alias("task")))
+    return (stats.withColumn("task", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_TASKS)).cast("int")).join(rooted, [*copies, "task"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))

@@ -15,7 +15,7 @@ def expected(rows, anchors):
     for a, own, vector in held:
         if a % anchors:
             continue
-        scored = sorted((-int(v @ vector), i, label) for i, label, v in held if i != a)
+        scored = sorted((-int(sum(x * y for x, y in zip(v, vector))), i, label) for i, label, v in held if i != a)
         for positive, p, _ in [s for s in scored if s[2] == own][:5]:
             near = [(n, i) for n, i, label in scored if label != own and 50 * -positive <= 100 * -n <= 95 * -positive]
             out += [(a, p, rank, i, -positive, -n) for rank, (n, i) in enumerate(near[:3], 1)]

@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seriesmill.llm import (components, fingerprints, hosts, language, line_dedup, packing, phrase_index, shingle_join,
                             substring_dedup, texts, token_totals, toxicity)
@@ -138,6 +140,12 @@ def test_near_duplicates(rows, docs, empty):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_shuffled_shingles_do_not_grow_with_the_number_of_buckets(rows):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in rows], "text": [t for _, t in rows]})
+    few, many = (sum(b.nbytes for b in shingle_join._bucketed(n)([batch])) for n in (50, 3000))
+    assert many < 3 * few
+
+
 def test_phrases_and_proximity(spark, docs, empty, rows):
     words = rows[2][1].replace("\n", " ").split(" ")[:14]
     items = spark.createDataFrame([(1, " ".join(words[:12])), (2, None), (3, " ".join(reversed(words[:10]))), (4, "")],
@@ -184,6 +192,17 @@ def test_language_code_lengths():
     assert np.allclose(shares, 1, atol=1e-3)  # every context's code is complete
 
 
+def test_language_of_a_table(spark):
+    rows = [(i, t * 20, lang) for i in range(40) for t, lang in (("abab ab ", "x"), ("cdcd cd ", "y"), ("?", None))]
+    docs = spark.createDataFrame([*rows, (50, None, "x"), (51, "", "y"), (52, "abba", None)], "doc_id long, text string, lang string")
+    found = language.identify(docs, language.learn(docs)).collect()
+    assert len(found) == len(rows) + 3
+    assert {(r.doc_id, r.lang_pred) for r in found if r.doc_id > 49} == {(50, "und"), (51, "und"), (52, "x")}
+    assert {r.lang_pred for r in found if r.doc_id < 40} == {"x", "y", "und"}
+    nothing = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.lang_pred, r.score) for r in language.identify(docs, language.learn(nothing)).collect()} == {("und", 0.0)}
+
+
 def test_toxicity_of_misspellings():
     rng = random.Random(2)
     # Made-up insults, so that no real ones are needed.
@@ -198,13 +217,15 @@ def test_toxicity_of_misspellings():
 def test_hosts(spark):
     pages = spark.createDataFrame([(i, f"http://bad.a.com/{i}") for i in range(40)]
                                   + [(100 + i, f"http://Good.b.com/{i}?q") for i in range(40)]
-                                  + [(200, None), (201, "no host"), (202, "http://x.bad.org/en/1#t")], "page_id long, url string")
+                                  + [(200, None), (201, "no host"), (202, "http://x.bad.org/en/1#t"),
+                                     (203, "http://c.com?u=http://x.org/en/1")], "page_id long, url string")
     labels = spark.createDataFrame([(i, 0, None) for i in range(40)] + [(100 + i, 1, 0) for i in range(40)],
                                    "doc_id long, quality int, toxic int")
     found = {r.page_id: r for r in hosts.judge(pages, labels, [("block", "org", "/"), ("allow", "bad.org", "/en")]).collect()}
     assert found[0].verdict == "block" and found[100].verdict == "allow" and found[100].host == "good.b.com"
     assert (found[200].host, found[200].path, found[200].verdict) == ("", "", "allow")
-    assert found[202].rule == "bad.org/en" and len(found) == 83
+    assert found[202].rule == "bad.org/en" and len(found) == 84
+    assert (found[203].host, found[203].path, found[203].rule) == ("c.com", "", None)
 
 
 def test_hosts_without_outcomes(spark):
