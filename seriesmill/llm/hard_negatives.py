@@ -53,7 +53,7 @@ def far_apart(rows: np.ndarray, n: int) -> np.ndarray:
     size = np.linalg.norm(rows, axis=1)
     unit = rows[size > 0] / size[size > 0, None]
     if not len(unit):
-        return np.eye(1, max(rows.shape[1], 1))
+        return np.eye(1, rows.shape[1])
     chosen, nearest = [0], unit @ unit[0]
     while len(chosen) < min(n, len(unit)):
         chosen.append(int(nearest.argmin()))

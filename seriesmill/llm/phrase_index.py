@@ -22,7 +22,7 @@ from seriesmill.llm.texts import hashed_words, id_texts, stored, text_rows, word
 # Words are runs of letters and digits; every character beyond ASCII belongs to a word.
 WORD = word_bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 PHRASE_WORDS = 10
-INDEX_BLOCK_BYTES = 12 << 20
+INDEX_BLOCK_BYTES = 3 << 20
 # Phrases of a search are sent to every block in lots of at most so many windows, one pass over the index each.
 WINDOWS_PER_PASS = 500_000
 

@@ -20,7 +20,7 @@ from seriesmill.session import checkpoint_root
 BLANKS = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 1 << 20
 # Texts that an operator holds as arrays at a time; a longer text comes alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _STEP = 0x9E3779B97F4A7C15
 _INVERSE = pow(_STEP, -1, 1 << 64)
 _U = np.uint64
