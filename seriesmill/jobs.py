@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.plans import (catalog, custom, exchange, loads, mirror, pipeline, population, profiles,
-                              quarter_windows, raw_files, reshape, series_stats, sync, titles)
+from seriesmill.plans import (across_series, catalog, custom, dictionary, exchange, loads, mirror, pipeline, population, profiles,
+                              quarter_windows, raw_files, reshape, series_stats, sync, titles, versions)
 from seriesmill.plans import observations as obs_plans
 from seriesmill.session import work_dir
-from seriesmill.sources import delimited, html, listing, tables, transfer
+from seriesmill.sources import delimited, headed, html, listing, tables, transfer
 from seriesmill.streaming import incremental
 
 
@@ -302,6 +302,15 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_parsed(spark, parsed_path, quarantine_path)
 
 
+def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series, year and value of every data line, found by each file's own header."""
+    return headed.read_delimited(tables.tsv_lines(spark, data_dir))
+
+
+def file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headed.file_schemas(tables.tsv_lines(spark, data_dir))
+
+
 # --- catalog ---------------------------------------------------------------
 
 def observations_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,6 +479,14 @@ def listing_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.listing_times_utc(_pages(spark, data_dir))
 
 
+def file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.file_versions(_pages(spark, data_dir))
+
+
+def loads_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.loads_by_version(_obs(spark, data_dir), _pages(spark, data_dir))
+
+
 def mirror_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mirrored(spark, data_dir)
 
@@ -622,6 +639,31 @@ def custom_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom.custom_series_function(_qs(spark, data_dir))
 
 
+def quarter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_series.quarter_quantiles(_qs(spark, data_dir))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_series.measure_correlations(_qs(spark, data_dir))
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_series.review_sample(_qs(spark, data_dir))
+
+
+def arrival_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_series.arrival_outliers(_obs(spark, data_dir))
+
+
+def user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_series.user_aggregate(_clean(spark, data_dir))
+
+
+def series_dictionary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The saved dictionary at ``path``, extended by the series that it lacks."""
+    return dictionary.extend_dictionary(dictionary.seen_ids(_obs(spark, data_dir)), path or f"{work_dir(spark, 'dictionary')}/series")
+
+
 def span_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.span_overlaps(_catalog(spark, data_dir))
 

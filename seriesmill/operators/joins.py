@@ -12,9 +12,9 @@ Without a tolerance the sides are united and cut into ranges of the sort order
 within each range, and a window over one row per (by, range) carries it across
 ranges, so no ``by`` group has to fit in one task.
 
-Interval (point-in-range) joins use the same idea: intervals are exploded into
-the buckets they cover, points join their own bucket, and the containment
-predicate is checked on the few candidates.
+Interval (point-in-range) joins use buckets too, nested by powers of two, so that an
+interval of any length is filed in one or two of them; the containment predicate is
+checked on the few candidates.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.ordering import with_ranges
+from seriesmill.session import checkpoint_root
 
 
 def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, left_keys: list[str],
@@ -117,21 +118,38 @@ def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: st
                   how: str = "inner") -> DataFrame:
     """Pair each point with every interval of the same ``by`` key that contains it.
 
-    Intervals are exploded into the fixed-width buckets they cover and joined to
-    the points' buckets with an equi-join, then the exact containment predicate is
-    applied.  An interval adds one row per bucket it spans, so ``bucket_width``
-    should be near the typical interval length; no point is compared with
-    intervals outside its own bucket.  ``closed`` is 'both', 'left', 'right' or
-    'neither'; ``how`` is 'inner' or 'left' (points without an interval kept).
+    Buckets are nested: ``bucket_width`` is the finest, and each level's are twice as wide
+    as those below.  An interval is filed at the level where it touches at most two
+    buckets, however long it is, and a point looks in its bucket of every level in use.
+    ``closed`` is 'both', 'left', 'right' or 'neither'; ``how`` is 'inner' or 'left'
+    (points without an interval kept).
     """
     by = list(by or [])
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    w = float(bucket_width)
-    spans = intervals.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col(start) / w).cast("long"),
-                                                                   F.floor(F.col(end) / w).cast("long"))))
-    keyed = points.withColumn("_bucket", F.floor(F.col(point) / w).cast("long"))
-    p, s = keyed.alias("_p"), spans.alias("_s")
+
+    def finest(c: str):
+        # Whole numbers stay exact, such as microseconds.
+        whole = F.lit(int(bucket_width) if float(bucket_width).is_integer() else float(bucket_width))
+        return F.floor(F.col(f"`{c}`") / whole).cast("long")
+
+    span = finest(end) - finest(start)
+    level = F.when(span <= 0, 0).otherwise(F.ceil(F.log2(span + 1.0))).cast("int")
+    leveled = intervals.where(finest(start) <= finest(end)).withColumn("_level", level)
+
+    def bucket(c: str):
+        return F.expr(f"shiftright(`{c}`, `_level`)")
+
+    filed = (leveled.withColumns({"_b0": finest(start), "_b1": finest(end)})
+             .withColumn("_bucket", F.explode(F.sequence(bucket("_b0"), bucket("_b1")))).drop("_b0", "_b1"))
+    # One small number per level: at most 64, whatever the intervals are.
+    levels = sorted(r[0] for r in leveled.select("_level").distinct().collect())
+    if how == "left":
+        checkpoint_root(points.sparkSession)
+        points = points.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    keyed = (points.withColumn("_b0", finest(point)).withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+             .withColumn("_bucket", bucket("_b0")).drop("_b0"))
+    p, s = keyed.alias("_p"), filed.alias("_s")
 
     def pc(c):
         return F.col(f"_p.`{c}`")
@@ -141,9 +159,13 @@ def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: st
 
     lo_ok = pc(point) >= sc(start) if closed in ("both", "left") else pc(point) > sc(start)
     hi_ok = pc(point) <= sc(end) if closed in ("both", "right") else pc(point) < sc(end)
-    # A point lies in exactly one bucket, so with the containment test inside the join
-    # condition a left join keeps each unmatched point once, with NULL interval columns.
-    cond = [pc(c) == sc(c) for c in [*by, "_bucket"]] + [lo_ok, hi_ok]
-    pairs = p.join(s, cond, how)
-    return pairs.select(*[pc(c) for c in by], *[pc(c) for c in points.columns if c not in by],
-                        *[sc(c) for c in intervals.columns if c not in by])
+    # A point and an interval share at most one bucket, so no pair comes twice.
+    pairs = p.join(s, [pc(c) == sc(c) for c in [*by, "_level", "_bucket"]] + [lo_ok, hi_ok])
+    own = [*by, *[c for c in points.columns if c not in by]]
+    found = pairs.select(*[pc(c) for c in own], *[sc(c) for c in intervals.columns if c not in by])
+    if how == "inner":
+        return found
+    alone = points.join(found.select("_id").distinct(), "_id", "left_anti").select(
+        *own, *[F.lit(None).cast(intervals.schema[c].dataType).alias(c) for c in intervals.columns if c not in by])
+    # By position: a column of both sides may have the same name.
+    return found.union(alone).drop("_id")

@@ -136,6 +136,47 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float],
     return out
 
 
+# Values for a position between two neighbours a and b of a sorted group, f of the way from a; q is the share asked for.
+INTERPOLATIONS = {
+    "linear": lambda a, b, f, q: a + (b - a) * f,
+    "lower": lambda a, b, f, q: a,
+    "higher": lambda a, b, f, q: b,
+    "midpoint": lambda a, b, f, q: F.when(f == 0, a).otherwise((a + b) / 2),
+    "nearest": lambda a, b, f, q: F.when((f > 0.5) | ((f == 0.5) & (q > 0.5)), b).otherwise(a),
+}
+
+
+def group_quantiles(df: DataFrame, by: list[str], col: str, percents: list[int], rules: list[str] | None = None,
+                    ranges: int | None = None) -> DataFrame:
+    """``by``, ``pct``, ``n`` and one column per interpolation rule: exact quantiles of every group.
+
+    Equal values are counted first, and a group of any size is split over ranges.  NULL
+    and NaN are left out.
+    """
+    rules = rules or list(INTERPOLATIONS)
+    pairs = (df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double")))
+             .groupBy(*by, F.col(col).alias("_v")).agg(F.count("*").alias("_w")))
+    upto = cumulative_weights(pairs, "_v", "_w", by, ranges=ranges)
+    sizes = upto.groupBy(*by).agg(F.max("_cum__w").alias("n"))
+    held, size = upto.alias("_u"), sizes.alias("_s")
+    same = [F.col(f"_u.`{c}`").eqNullSafe(F.col(f"_s.`{c}`")) for c in by]
+    # Whole numbers keep positions exact: h = pct (n - 1) / 100.
+    h = F.col("p") * (F.col("n") - 1)
+    low, high = F.expr("(p * (n - 1)) div 100"), F.ceil(h / 100)
+    start = F.col("_cum__w") - F.col("_w")
+
+    def covers(place):
+        return (start <= place) & (place < F.col("_cum__w"))
+
+    # Each value answers for the positions it covers; most cover none and go no further.
+    asked = (held.join(size, same).select("_u.*", "n", F.explode(F.array(*map(F.lit, percents))).alias("p"))
+             .where(covers(low) | covers(high)))
+    ends = asked.groupBy(*by, F.col("p").alias("pct"), "n").agg(F.max(F.when(covers(low), F.col("_v"))).alias("_a"),
+                                                               F.max(F.when(covers(high), F.col("_v"))).alias("_b"))
+    f = F.pmod(F.col("pct") * (F.col("n") - 1), F.lit(100)) / 100
+    return ends.select(*by, "pct", "n", *[INTERPOLATIONS[r](F.col("_a"), F.col("_b"), f, F.col("pct") / 100).alias(r) for r in rules])
+
+
 def trailing_sums(df: DataFrame, partition: list[str], order: str, weights: list[str], width,
                   ranges: int | None = None) -> DataFrame:
     """``weights`` and their sums over the trailing frame (order - width, order] within ``partition``.

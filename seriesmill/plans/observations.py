@@ -28,17 +28,17 @@ def _not_null(*cols):
     return cond
 
 
-def clean_quarters(obs: DataFrame) -> DataFrame:
-    """Quarterly rows with trimmed keys: Q01..Q04 only, rows missing a key or value dropped."""
+def clean_quarters(obs: DataFrame, *more: str) -> DataFrame:
+    """Quarterly rows with trimmed keys: Q01..Q04 only, rows missing a key or value dropped; ``more`` columns stay too."""
     period = F.upper(utrim("period"))
     return (obs
             .select(utrim("series_id").alias("series_id"), "year", period.alias("period"),
-                    "value", "loaded_at")
+                    "value", "loaded_at", *more)
             .where(_not_null("series_id", "year", "value") & F.col("period").isin(*QUARTER_CODES)
                    & ~F.isnan("value"))
             .select("series_id", "year",
                     F.substring("period", 2, 2).cast("int").alias("quarter"),
-                    "value", "loaded_at"))
+                    "value", "loaded_at", *more))
 
 
 def exact_mean(value: Column) -> Column:

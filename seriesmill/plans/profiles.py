@@ -7,7 +7,7 @@ whole table; only bounded metadata such as bin edges reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import is_blank, split_codes, utrim
@@ -180,9 +180,9 @@ def footnote_frequencies(obs: DataFrame, notes: DataFrame) -> DataFrame:
     pre = obs.groupBy("footnote_codes").agg(F.count("*").alias("_n"))
     occ = (pre.select(F.explode(split_codes("footnote_codes")).alias("code"), "_n")
            .groupBy("code").agg(F.sum("_n").alias("occurrences")))
-    # The code vocabulary is small, so the grand total is a window over the aggregated codes.
-    share = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy())
-    return (occ.select("code", "occurrences", share.alias("share"))
+    # Codes are free text of any number, so their total is an aggregate, one row that joins them again.
+    total = occ.agg(F.sum("occurrences").alias("total"))
+    return (occ.join(F.broadcast(total)).select("code", "occurrences", (F.col("occurrences") / F.col("total")).alias("share"))
             .join(F.broadcast(notes.select(F.col("footnote_code").alias("code"), "footnote_text")), "code", "left")
             .select("code", "occurrences", "share", "footnote_text"))
 

@@ -8,13 +8,13 @@ import pytest
 
 from compare import assert_same_rows
 from seriesmill import jobs
-from seriesmill.plans import (catalog, exchange, loads, observations, population, profiles, quarter_windows,
-                              raw_files, reshape, series_stats, sync, titles)
-from seriesmill.sources import delimited, listing
+from seriesmill.plans import (across_series, catalog, dictionary, exchange, loads, observations, population, profiles, quarter_windows,
+                              raw_files, reshape, series_stats, sync, titles, versions)
+from seriesmill.sources import delimited, headed, listing
 from seriesmill.streaming import incremental
 
 MODULES = (observations, series_stats, quarter_windows, reshape, profiles, catalog, raw_files, population,
-           loads, titles, listing, sync, exchange, incremental, delimited)
+           loads, titles, listing, sync, exchange, incremental, delimited, headed, versions, across_series, dictionary)
 
 
 def _pairs():
