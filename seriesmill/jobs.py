@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seriesmill.plans import (across_series, catalog, custom, dictionary, exchange, loads, mirror, pipeline, population, profiles,
                               quarter_windows, raw_files, reshape, series_stats, sync, titles, versions)
 from seriesmill.plans import observations as obs_plans
-from seriesmill.session import work_dir
+from seriesmill.session import checkpoint_root, work_dir
 from seriesmill.sources import delimited, headed, html, listing, tables, transfer
 from seriesmill.streaming import incremental
 
@@ -505,7 +505,9 @@ def sync_stale_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mirror.save_plan(_latest(spark, data_dir), _mirrored(spark, data_dir), tables.manifest(spark, data_dir),
+    latest = _latest(spark, data_dir)
+    checkpoint_root(spark)
+    return mirror.save_plan(latest.checkpoint(), _mirrored(spark, data_dir), tables.manifest(spark, data_dir),
                             f"{work_dir(spark, 'sync_plan')}/plan")
 
 

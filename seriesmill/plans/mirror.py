@@ -59,9 +59,9 @@ def live_objects(spark: SparkSession, store_root: str, state_root: str, inventor
 
 
 def save_plan(latest: DataFrame, mirrored: DataFrame, manifest: DataFrame, path: str) -> DataFrame:
-    """Write the sync plan and return it as written; the listing and the stored objects are worked out once."""
+    """Write the sync plan and return it as written; the stored objects are worked out once."""
     checkpoint_root(latest.sparkSession)
-    mirror_sync_plan(latest.checkpoint(), mirrored.checkpoint(), manifest).write.parquet(path)
+    mirror_sync_plan(latest, mirrored.checkpoint(), manifest).write.parquet(path)
     return latest.sparkSession.read.parquet(path)
 
 
@@ -74,7 +74,8 @@ def run_sync(spark: SparkSession, pages: DataFrame, store_root: str, state_root:
     its ``first_manifest``; once a run has published a manifest, that one counts.
     """
     run_id = uuid.uuid4().hex[:12]
-    latest = latest_listing(pages, base_url)
+    checkpoint_root(spark)
+    latest = latest_listing(pages, base_url).checkpoint()  # read for the plan and for the manifest
     mirrored = mirror_objects(live_objects(spark, store_root, state_root, inventory), pages)
     if first_manifest is not None and not complete_numbers(spark, f"{state_root}/manifest", "version"):
         write_new_version(first_manifest, f"{state_root}/manifest")

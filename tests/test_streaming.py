@@ -2,7 +2,6 @@
 results over everything, across a stop and a restart from saved progress."""
 
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,16 +76,6 @@ def test_online_ewm_sends_late_rows_aside(spark, tmp_path):
     assert rows[3]["ewm"] == pytest.approx((4.0 + 3.0 * r + 1.0 * r * r) / (1 + r + r * r))
 
 
-@pytest.fixture
-def remote_folder(spark, tmp_path):
-    """A folder known by an address that only Spark's file systems can resolve, as in a remote store."""
-    (tmp_path / "remote").mkdir()
-    store = f"store{uuid.uuid4().hex}"
-    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data",
-                                                      f"file:{tmp_path}/remote")
-    return f"viewfs://{store}/data"
-
-
 def test_latest_values_keep_earlier_batches_in_a_remote_store(spark, remote_folder, tmp_path):
     ddl, landing = incremental.OBSERVATION_DDL, str(tmp_path / "landing")
     for i, name in enumerate(["A", "B"]):

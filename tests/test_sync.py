@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.plans import mirror
 from seriesmill.plans.sync import mirror_objects, mirror_sync_plan
+from seriesmill.sources import transfer
 from seriesmill.sources.listing import latest_listing, parse_listing
 
 PAGE_DDL = "page_id bigint, dir string, url string, fetched_at timestamp_ntz, status_code int, html string"
@@ -95,6 +96,22 @@ def test_first_run_starts_from_inventory_and_manifest(spark, tmp_path):
     assert run() == ({"pr/pr.a": "keep", "pr/pr.b": "keep", "pr/pr.c": "keep"}, set())
 
 
+def test_mirror_in_a_remote_store(spark, remote_folder, tmp_path):
+    src = str(tmp_path / "src")
+    write(f"{src}/pr/pr.a", "alpha")
+    pages = spark.createDataFrame([(1, "pr", "u", datetime(2024, 1, 1), 200, listing_html([(" 3/4/2021  9:05 AM   5", "pr/pr.a")]))],
+                                  PAGE_DDL)
+    store, state = f"{remote_folder}/store", f"{remote_folder}/state"
+    for action in ("insert", "keep"):
+        plan, _ = mirror.run_sync(spark, pages, store, state, f"file://{src}/")
+        assert {r["file"]: r["action"] for r in plan.collect()} == {"pr/pr.a": action}
+    assert open(tmp_path / "remote" / "store" / "pr" / "pr.a").read() == "alpha"
+    docs = spark.createDataFrame([("api/0/api_data.json", "{}"), ("../out", "x")], "object_key string, body string")
+    assert {r["object_key"]: r["ok"] for r in transfer.write_objects(docs, store).collect()} == {
+        "api/0/api_data.json": True, "../out": False}
+    assert {r["object_key"] for r in transfer.list_store(spark, store).collect()} == {"pr/pr.a", "api/0/api_data.json"}
+
+
 def test_empty_listing_refuses_deletes(spark, tmp_path):
     store, state = str(tmp_path / "store"), str(tmp_path / "state")
     write(f"{store}/pr/pr.a", "alpha")
