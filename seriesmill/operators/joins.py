@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.ordering import with_ranges
-from seriesmill.session import checkpoint_root
+from seriesmill.session import checkpoint_root, work_dir
 
 
 def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, left_keys: list[str],
@@ -135,7 +135,11 @@ def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: st
 
     span = finest(end) - finest(start)
     level = F.when(span <= 0, 0).otherwise(F.ceil(F.log2(span + 1.0))).cast("int")
+    # Written once, for the levels in use and for the join; its size is then known, and a small side is broadcast.
+    path = f"{work_dir(points.sparkSession, 'intervals')}/by-level"
     leveled = intervals.where(finest(start) <= finest(end)).withColumn("_level", level)
+    leveled.write.parquet(path)
+    leveled = points.sparkSession.read.schema(leveled.schema).parquet(path)
 
     def bucket(c: str):
         return F.expr(f"shiftright(`{c}`, `_level`)")
@@ -161,11 +165,9 @@ def interval_join(points: DataFrame, intervals: DataFrame, point: str, start: st
     hi_ok = pc(point) <= sc(end) if closed in ("both", "right") else pc(point) < sc(end)
     # A point and an interval share at most one bucket, so no pair comes twice.
     pairs = p.join(s, [pc(c) == sc(c) for c in [*by, "_level", "_bucket"]] + [lo_ok, hi_ok])
-    own = [*by, *[c for c in points.columns if c not in by]]
-    found = pairs.select(*[pc(c) for c in own], *[sc(c) for c in intervals.columns if c not in by])
+    own = [*by, *[c for c in points.columns if c not in by and c != "_id"]]
+    more = [c for c in intervals.columns if c not in by]
     if how == "inner":
-        return found
-    alone = points.join(found.select("_id").distinct(), "_id", "left_anti").select(
-        *own, *[F.lit(None).cast(intervals.schema[c].dataType).alias(c) for c in intervals.columns if c not in by])
-    # By position: a column of both sides may have the same name.
-    return found.union(alone).drop("_id")
+        return pairs.select(*[pc(c) for c in own], *[sc(c) for c in more])
+    found = pairs.select(pc("_id"), F.struct(*[sc(c) for c in more]).alias("_found"))
+    return points.join(found, "_id", "left").select(*own, *[F.col("_found").getField(c).alias(c) for c in more])

@@ -14,17 +14,15 @@ nothing is counted twice.  Readers take the newest complete batch folder.
   only by a row with a greater (loaded_at, src_file, line_no).
 * ``stream_raw_files``: per-line parsing with a quarantine for bad lines; lines of
   one file may arrive in different batches.
-* ``online_ewm_stream``: per-series exponentially weighted mean carried in
-  ``applyInPandasWithState`` state; rows older than the series' last quarter go
-  to a late output instead of rewriting history.
+* ``online_ewm_stream``: per-series exponentially weighted mean with one row of saved
+  state per series; rows older than the series' last quarter go to a late output
+  instead of rewriting history.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType)
 
 from seriesmill.functions.text import utrim
@@ -156,32 +154,35 @@ def read_appended(spark: SparkSession, root: str, schema: str = PARSED_SCHEMA) -
 EWM_OUTPUT = StructType([StructField("series_id", StringType()), StructField("t", LongType()),
                          StructField("value", DoubleType()), StructField("ewm", DoubleType()),
                          StructField("late", BooleanType())])
-EWM_STATE = StructType([StructField("num", DoubleType()), StructField("den", DoubleType()),
-                        StructField("last_t", LongType())])
+EWM_STATE = "series_id string, num double, den double, last_t bigint"
 
 
-def _ewm_updater(alpha: float):
-    r = 1.0 - alpha
+def ewm_step(state: DataFrame, per_quarter: DataFrame, alpha: float) -> DataFrame:
+    """Carry each series' mean over its new quarters: the new state, and ``out`` with a row per new quarter.
 
-    def update(key, pdfs, state):
-        num, den, last_t = state.get if state.exists else (0.0, 0.0, None)
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        per_t = batch.groupby("t", as_index=False)["value"].mean().sort_values("t")
-        out = []
-        for t, x in zip(per_t["t"], per_t["value"]):
-            if last_t is not None and t <= last_t:
-                out.append((key[0], int(t), float(x), None, True))
-                continue
-            num, den, last_t = num * r + x, den * r + 1.0, int(t)
-            out.append((key[0], int(t), float(x), num / den, False))
-        state.update((num, den, last_t))
-        yield pd.DataFrame(out, columns=[f.name for f in EWM_OUTPUT.fields])
+    ``per_quarter`` has one value per series and quarter, so a series' list is as long as
+    the calendar, however many rows it has.
+    """
+    new = per_quarter.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("t", "value"))).alias("new"))
+    decay = F.lit(1.0 - alpha)
 
-    return update
+    def carry(acc, q):
+        late = F.coalesce(q["t"] <= acc["last_t"], F.lit(False))
+        num, den = acc["num"] * decay + q["value"], acc["den"] * decay + 1.0
+        row = F.struct(q["t"].alias("t"), q["value"].alias("value"), F.when(~late, num / den).alias("ewm"), late.alias("late"))
+        return F.struct(F.when(late, acc["num"]).otherwise(num).alias("num"), F.when(late, acc["den"]).otherwise(den).alias("den"),
+                        F.when(late, acc["last_t"]).otherwise(q["t"]).alias("last_t"),
+                        F.concat(acc["out"], F.array(row)).alias("out"))
+
+    start = F.struct(F.coalesce("num", F.lit(0.0)).alias("num"), F.coalesce("den", F.lit(0.0)).alias("den"), F.col("last_t"),
+                     F.array().cast("array<struct<t:bigint,value:double,ewm:double,late:boolean>>").alias("out"))
+    carried = state.join(new, "series_id", "full").withColumn("new", F.coalesce("new", F.array().cast("array<struct<t:bigint,value:double>>")))
+    return carried.select("series_id", F.aggregate("new", start, carry).alias("s")).select("series_id", "s.*")
 
 
 def online_ewm_stream(spark: SparkSession, source: str, out_root: str, span: float = 4,
                       files_per_batch: int = FILES_PER_BATCH) -> str:
+    """Each batch is reduced to one mean per series and quarter where its rows are read, then added to the saved state."""
     rows = read_stream(spark, source, OBSERVATION_DDL, files_per_batch)
     per = F.upper(utrim("period"))
     clean = (rows.select(utrim("series_id").alias("series_id"), "year", per.alias("period"), "value")
@@ -189,14 +190,20 @@ def online_ewm_stream(spark: SparkSession, source: str, out_root: str, span: flo
                     & F.col("period").isin(*QUARTER_CODES))
              .select("series_id", (F.col("year") * 4 + F.substring("period", 2, 2).cast("long") - 1).alias("t"),
                      "value"))
-    out = clean.groupBy("series_id").applyInPandasWithState(
-        _ewm_updater(2.0 / (span + 1.0)), EWM_OUTPUT, EWM_STATE, "append", GroupStateTimeout.NoTimeout)
-    updates = f"{out_root}/updates"
+    updates, states, steps = (f"{out_root}/{name}" for name in ("updates", "state", "steps"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
-
-    _run(out.writeStream.outputMode("append").foreachBatch(publish), f"{out_root}/checkpoint")
+        before = [b for b in complete_numbers(spark, states, "batch") if b < batch_id]
+        state = (spark.read.schema(EWM_STATE).parquet(f"{states}/batch={max(before)}") if before
+                 else spark.createDataFrame([], EWM_STATE))
+        step = ewm_step(state, batch.groupBy("series_id", "t").agg(F.avg("value").alias("value")), 2.0 / (span + 1.0))
+        # Written once; a batch that is replayed starts from the state before it and gives the same.
+        step.write.mode("overwrite").parquet(f"{steps}/batch={batch_id}")
+        done = spark.read.schema(step.schema).parquet(f"{steps}/batch={batch_id}")
+        done.select("series_id", F.inline("out")).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+        done.drop("out").write.mode("overwrite").parquet(f"{states}/batch={batch_id}")
+
+    _run(clean.writeStream.foreachBatch(publish), f"{out_root}/checkpoint")
     return updates
 
 
