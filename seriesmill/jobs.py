@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.plans import (across_series, catalog, custom, dictionary, exchange, loads, mirror, pipeline, population, profiles,
+from seriesmill.plans import (across_series, catalog, custom, dictionary, exchange, loads, mirror, outages, pipeline, population, profiles,
                               quarter_windows, raw_files, reshape, series_stats, sync, titles, versions)
 from seriesmill.plans import observations as obs_plans
 from seriesmill.session import checkpoint_root, work_dir
@@ -661,6 +661,26 @@ def user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_series.user_aggregate(_clean(spark, data_dir))
 
 
+def adjustment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_windows.adjustment_correlation(_qs(spark, data_dir))
+
+
+def span_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.span_events(_catalog(spark, data_dir))
+
+
+def rebased_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.rebased_series(_qs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return obs_plans.annual_average_check(_obs(spark, data_dir))
+
+
+def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.source_outages(_snaps(spark, data_dir), _pages(spark, data_dir))
+
+
 def series_dictionary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The saved dictionary at ``path``, extended by the series that it lacks."""
     return dictionary.extend_dictionary(dictionary.seen_ids(_obs(spark, data_dir)), path or f"{work_dir(spark, 'dictionary')}/series")

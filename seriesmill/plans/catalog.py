@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import utrim
-from seriesmill.operators.ordering import prior_max
+from seriesmill.operators.ordering import cumulative_weights, prior_max
+from seriesmill.operators.stats import safe_div
 from seriesmill.plans.observations import CLEAN_QUARTERS_SQL, QUARTERLY_SERIES_SQL
 from seriesmill.plans.sql_text import duck_trim
 
@@ -142,8 +143,55 @@ def span_overlaps(catalog: DataFrame) -> DataFrame:
                        F.coalesce(F.col("begin_t") <= F.col("_prior_end"), F.lit(False)).alias("overlaps_earlier"))
 
 
+def span_events(catalog: DataFrame) -> DataFrame:
+    """The declared begin and end of every series as events, with the series active in that quarter.
+
+    Active series are those begun less those ended before, counted along the quarters.
+    """
+    def quarter(edge):
+        known = F.col(f"{edge}_period").rlike("^Q0[1-4]$")
+        return F.when(known, F.col(f"{edge}_year") * 4 + F.substring(f"{edge}_period", 2, 2).try_cast("int") - 1)
+
+    events = catalog.select("series_id", F.inline(F.array(*[
+        F.struct(F.lit(edge).alias("event"), F.col(f"{edge}_year").alias("year"), F.col(f"{edge}_period").alias("period"),
+                 quarter(edge).alias("t")) for edge in ("begin", "end")])))
+    spans = catalog.select(quarter("begin").alias("b"), quarter("end").alias("e")).where("b <= e")
+    steps = spans.select(F.inline(F.array(F.struct(F.col("b").alias("t"), F.lit(1).cast("long").alias("step")),
+                                          F.struct((F.col("e") + 1).alias("t"), F.lit(-1).cast("long").alias("step")))))
+    # Quarters without a counted span are there too, so that every event finds its own.
+    known = events.where("t is not null").select("t", F.lit(0).cast("long").alias("step"))
+    active = cumulative_weights(steps.unionByName(known).groupBy("t").agg(F.sum("step").alias("step")), "t", "step")
+    return events.join(active.select("t", F.col("_cum_step").alias("active")), "t", "left").select(
+        "series_id", "event", "year", "period", "active")
+
+
+def rebased_series(qs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every quarterly series as an index that averages 100 over its catalogued base year."""
+    rows = qs.join(catalog.select("series_id", "base_year"), "series_id", "left")
+    bases = rows.where("year = base_year").groupBy("series_id").agg(F.avg("value").alias("base_value"))
+    return rows.join(bases, "series_id", "left").select(
+        "series_id", "year", "quarter", "value", "base_year", "base_value",
+        safe_div(100 * F.col("value"), F.col("base_value")).alias("rebased"))
+
+
 # --- statements for DuckDB ---------------------------------------------------
 
+SPAN_EVENTS_SQL = """
+WITH c AS (SELECT *, CASE WHEN regexp_full_match(begin_period, 'Q0[1-4]') THEN begin_year * 4 + CAST(right(begin_period, 1) AS INT) END AS b,
+             CASE WHEN regexp_full_match(end_period, 'Q0[1-4]') THEN end_year * 4 + CAST(right(end_period, 1) AS INT) END AS e
+           FROM series_catalog),
+v AS (SELECT series_id, 'begin' AS event, begin_year AS year, begin_period AS period, b AS t FROM c
+      UNION ALL SELECT series_id, 'end', end_year, end_period, e FROM c)
+SELECT series_id, event, year, period,
+  CASE WHEN t IS NOT NULL THEN (SELECT count(*) FROM c WHERE c.b <= v.t AND v.t <= c.e) END AS active FROM v
+"""
+
+REBASED_SERIES_SQL = f"""
+WITH q AS (SELECT q.*, base_year FROM ({QUARTERLY_SERIES_SQL}) q LEFT JOIN series_catalog USING (series_id)),
+r AS (SELECT *, avg(CASE WHEN year = base_year THEN value END) OVER (PARTITION BY series_id) AS base_value FROM q)
+SELECT series_id, year, quarter, value, base_year, base_value, 100 * value / nullif(base_value, 0) AS rebased FROM r
+"""
+
 OBSERVATIONS_WITH_CATALOG_SQL = f"""
 SELECT o.series_id, o.year, o.period, o.value, o.src_file, o.line_no, o.loaded_at,
        c.sector_code, c.measure_code, c.seasonal, c.series_title

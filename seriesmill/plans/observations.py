@@ -106,6 +106,18 @@ def best_year(obs: DataFrame) -> DataFrame:
             .select("series_id", "year", F.col("total").alias("value")))
 
 
+def annual_average_check(obs: DataFrame) -> DataFrame:
+    """Each published annual average beside the mean of the four quarters it summarises."""
+    rows = (obs.select(utrim("series_id").alias("series_id"), "year", F.upper(utrim("period")).alias("period"), "value")
+            .where(_not_null("series_id", "year", "value") & (F.col("period") == ANNUAL_PERIOD)))
+    published = rows.groupBy("series_id", "year").agg(exact_mean(F.col("value")).alias("published"))
+    means = quarterly_series(obs).groupBy("series_id", "year").agg(F.count("*").cast("int").alias("quarters"), F.avg("value").alias("mean"))
+    computed = F.when(F.col("quarters") == len(QUARTER_CODES), F.col("mean"))
+    return published.join(means, ["series_id", "year"], "left").select(
+        "series_id", "year", "published", F.coalesce("quarters", F.lit(0)).alias("quarters"), computed.alias("computed"),
+        F.when(computed != 0, F.col("published") / computed).alias("ratio"))
+
+
 def filter_audit(obs: DataFrame) -> DataFrame:
     """Row and column counts before and after excluding the annual period."""
     width = len(["series_id", "year", "period", "value", "footnote_codes"])
@@ -309,3 +321,12 @@ SELECT series_id, year, period, coalesce(c, f) AS value,
        CASE WHEN c IS NOT NULL THEN 'current' WHEN f IS NOT NULL THEN 'full' END AS source
 FROM a
 """
+
+ANNUAL_AVERAGE_CHECK_SQL = f"""
+WITH p AS (SELECT {duck_trim('series_id')} AS series_id, year, avg(value) AS published FROM observations
+           WHERE upper({duck_trim('period')}) = 'Q05' AND series_id IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+q AS (SELECT series_id, year, CAST(count(*) AS INT) AS quarters, CASE WHEN count(*) = 4 THEN avg(value) END AS computed
+      FROM ({QUARTERLY_SERIES_SQL}) GROUP BY series_id, year)
+SELECT series_id, year, published, coalesce(quarters, 0) AS quarters, computed, published / nullif(computed, 0) AS ratio
+FROM p LEFT JOIN q USING (series_id, year)
+"""

@@ -208,6 +208,46 @@ def ewm_volatility(qs: DataFrame, span: float = 4) -> DataFrame:
     return sums.select("series_id", "t", var.alias("ewm_var")).withColumn("ewm_std", F.sqrt("ewm_var"))
 
 
+def adjustment_correlation(qs: DataFrame, span: float = 4) -> DataFrame:
+    """Exponentially weighted covariance and correlation of each adjusted series with its unadjusted counterpart.
+
+    The two ids differ in their third letter, S or U.  Weights fall with every quarter
+    that either series has; sums run over the quarters that both have.
+    """
+    letter, r = F.substring("series_id", 3, 1), 1.0 - _ewm_alpha(span)
+    stem = F.struct(F.substring("series_id", 1, 2), F.expr("substring(series_id, 4)"))
+    sides = {c: F.max(F.when(letter == side, F.col(v))) for c, side, v in (
+        ("x", "S", "value"), ("y", "U", "value"), ("adjusted", "S", "series_id"), ("unadjusted", "U", "series_id"))}
+    rows = qs.where(letter.isin("S", "U")).groupBy(stem.alias("stem"), "t").agg(*[v.alias(c) for c, v in sides.items()])
+    quarters = Window.partitionBy("stem").orderBy("t")
+    upto, both = quarters.rowsBetween(Window.unboundedPreceding, 0), F.col("x").isNotNull() & F.col("y").isNotNull()
+    rows = rows.withColumn("i", (F.row_number().over(quarters) - 1).cast("double")).where(both)
+    whole = Window.partitionBy("stem")
+    rows = rows.withColumns({c: F.col(c) - F.avg(c).over(whole) for c in ("x", "y")})
+
+    # Sums over pairs of quarters, each pair at its later one, as the definition has them: after a long
+    # gap all earlier weights are tiny, and differences of squared totals would lose them.
+    weight, before = F.pow(F.lit(1 / r), F.col("i")), quarters.rowsBetween(Window.unboundedPreceding, -1)
+    terms = {"1": F.lit(1.0), **{c: F.col(c) for c in ("x", "y")},
+             **{a + b: F.col(a) * F.col(b) for a, b in (("x", "x"), ("y", "y"), ("x", "y"))}}
+    held = rows.select("*", weight.alias("w"), F.count("*").over(upto).alias("n"),
+                       *[F.coalesce(F.sum(weight * v).over(before), F.lit(0.0)).alias(f"s{c}") for c, v in terms.items()],
+                       *[(F.min(c).over(upto) == F.max(c).over(upto)).alias(f"flat_{c}") for c in ("x", "y")])
+
+    def moment(a, b):
+        u, v = F.col(a), F.col(b)
+        spread = F.col(f"s{a}{b}") - u * F.col(f"s{b}") - v * F.col(f"s{a}") + u * v * F.col("s1")
+        return F.try_divide(F.sum(F.col("w") * spread).over(upto), 2 * F.sum(F.col("w") * F.col("s1")).over(upto))
+
+    several = F.col("n") > 1
+    found = held.select("adjusted", "unadjusted", "t", "n", (F.col("flat_x") | F.col("flat_y")).alias("flat"),
+                        *[F.when(several, moment(a, b)).alias(a + b) for a, b in (("x", "y"), ("x", "x"), ("y", "y"))])
+    corr = F.greatest(F.least(F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")), F.lit(1.0)), F.lit(-1.0))
+    return found.select(F.col("adjusted").alias("series_id"), F.col("unadjusted").alias("unadjusted_id"), "t", "n",
+                        F.col("xy").alias("ewm_cov"),
+                        F.when(~F.col("flat") & (F.col("xx") > 0) & (F.col("yy") > 0), corr).alias("ewm_corr"))
+
+
 def monthly_upsample(qs: DataFrame) -> DataFrame:
     """Months spanned by each series, carrying the latest present quarter's value forward.
 
@@ -364,6 +404,21 @@ v AS (SELECT series_id, t,
 SELECT series_id, t, ewm_var, sqrt(ewm_var) AS ewm_std FROM v
 """
 
+ADJUSTMENT_CORRELATION_SQL = f"""
+WITH q AS (SELECT * FROM {_Q} WHERE substr(series_id, 3, 1) IN ('S', 'U')),
+p AS (SELECT substr(series_id, 1, 2) || 'S' || substr(series_id, 4) AS s, t, max(CASE WHEN substr(series_id, 3, 1) = 'S' THEN value END) AS x,
+        max(CASE WHEN substr(series_id, 3, 1) = 'U' THEN value END) AS y FROM q GROUP BY 1, 2),
+i AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY t) AS i FROM p),
+b AS (SELECT * FROM i WHERE x IS NOT NULL AND y IS NOT NULL),
+c AS (SELECT e.s, e.t, pow(0.6, e.i - a.i) * pow(0.6, e.i - b.i) AS w, a.x - b.x AS dx, a.y - b.y AS dy
+      FROM b e JOIN b a ON a.s = e.s AND a.i <= e.i JOIN b ON b.s = e.s AND b.i < a.i),
+k AS (SELECT s, t, sum(w * dx * dy) / (2 * sum(w)) AS xy, sum(w * dx * dx) / (2 * sum(w)) AS xx, sum(w * dy * dy) / (2 * sum(w)) AS yy
+      FROM c GROUP BY s, t)
+SELECT s AS series_id, substr(s, 1, 2) || 'U' || substr(s, 4) AS unadjusted_id, t, count(*) OVER (PARTITION BY s ORDER BY t) AS n,
+  xy AS ewm_cov, CASE WHEN xx > 0 AND yy > 0 THEN xy / sqrt(xx * yy) END AS ewm_corr
+FROM b LEFT JOIN k USING (s, t)
+"""
+
 MONTHLY_UPSAMPLE_SQL = f"""
 WITH q AS {_Q},
 b AS (SELECT series_id, min(t) * 3 AS lo, max(t) * 3 + 2 AS hi FROM q GROUP BY series_id),
