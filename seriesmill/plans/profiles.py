@@ -180,9 +180,9 @@ def footnote_frequencies(obs: DataFrame, notes: DataFrame) -> DataFrame:
     pre = obs.groupBy("footnote_codes").agg(F.count("*").alias("_n"))
     occ = (pre.select(F.explode(split_codes("footnote_codes")).alias("code"), "_n")
            .groupBy("code").agg(F.sum("_n").alias("occurrences")))
-    # Codes are free text of any number, so their total is an aggregate, one row that joins them again.
-    total = occ.agg(F.sum("occurrences").alias("total"))
-    return (occ.join(F.broadcast(total)).select("code", "occurrences", (F.col("occurrences") / F.col("total")).alias("share"))
+    # Codes are free text of any number, so their total is an ordinary aggregate, not a window over them all.
+    total = occ.agg(F.sum("occurrences")).scalar()
+    return (occ.select("code", "occurrences", (F.col("occurrences") / total).alias("share"))
             .join(F.broadcast(notes.select(F.col("footnote_code").alias("code"), "footnote_text")), "code", "left")
             .select("code", "occurrences", "share", "footnote_text"))
 
