@@ -136,13 +136,17 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, seed: in
 
 
 def _fit_line(z: np.ndarray, y: np.ndarray, steps: int = 30) -> tuple[float, float]:
-    """Scale and shift of the logistic curve that best tells ``y`` from ``z``, by damped Newton steps."""
+    """Scale and shift of the logistic curve that best tells ``y`` from ``z``, by damped Newton steps.
+
+    Both classes weigh the same, so a threshold means the same however rare one of them is in the sample.
+    """
+    weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
     unit = max(float(np.abs(z).max()), 1e-12)
     x, w = np.stack([z / unit, np.ones(len(z))], 1), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        slope = x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        w -= np.clip(np.linalg.solve(slope, x.T @ (p - y) + 1e-3 * w), -5, 5)
+        slope = x.T @ (x * (weight * p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
+        w -= np.clip(np.linalg.solve(slope, x.T @ (weight * (p - y)) + 1e-3 * w), -5, 5)
     return w[0] / unit, w[1]
 
 

@@ -254,3 +254,18 @@ def test_token_totals_apply_each_batch_once(spark, tmp_path):
 def test_word_hashes_depend_on_words_alone():
     hashes, counts = texts.hashed_words([b"One two", b"", b"two  ONE"], shingle_join.WORD)
     assert counts.tolist() == [2, 0, 2] and hashes.tolist() == hashes[::-1].tolist()
+
+
+def test_rare_toxic_texts_are_found_as_surely_as_frequent_ones():
+    # The words are made up for the test; one label in ten is toxic.
+    rng = np.random.default_rng(5)
+    plain, bad = ["river", "garden", "window", "letter", "morning", "paper", "bridge"], ["grolthead", "snarkwit"]
+
+    def text(toxic):
+        words = list(rng.choice(plain, 30))
+        return " ".join(words + list(rng.choice(bad, 2)) if toxic else words).encode()
+
+    labels = np.arange(400) % 10 == 0
+    votes = toxicity.train([text(t) for t in labels], labels)
+    assert (toxicity.score([text(True) for _ in range(50)], votes) >= toxicity.THRESHOLD).all()
+    assert (toxicity.score([text(False) for _ in range(50)], votes) < toxicity.THRESHOLD).all()
