@@ -619,7 +619,7 @@ def incremental_best_year(spark: SparkSession, data_dir: str, state_dir: str | N
 def stream_latest_values(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     target = incremental.stream_latest_values(spark, incremental.table_glob(data_dir, "observations"),
                                               state_dir or work_dir(spark, "latest_values"))
-    return (spark.read.parquet(incremental.latest_batch(spark, target))
+    return (incremental.read_latest_values(spark, target)
             .select("series_id", "year", "period", "value", "footnote_codes", "loaded_at"))
 
 

@@ -4,14 +4,13 @@ tools read, and read them back.
 Each writer goes through Spark's data source API (one file per task, committed by
 Spark's output committer), except Arrow IPC, which Spark has no writer for: there
 each task writes its partition as one IPC file under a name fixed by the
-partition number, via a temporary file and a rename, so a retried task replaces
-its own file instead of adding a second copy.
+partition number, so a retried task replaces its own file instead of adding a
+second copy.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+import itertools
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seriesmill.plans.observations import BEST_YEAR_SQL, QUARTERLY_SERIES_SQL, TRIMMED_OBSERVATIONS_SQL
+from seriesmill.sources.transfer import list_store, new_object, open_object, store_address
 
 OBSERVATION_SCHEMA = ("series_id string, year bigint, period string, value double, footnote_codes string, "
                       "src_file string, line_no bigint, loaded_at timestamp_ntz")
@@ -78,52 +78,51 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataF
 
 
 ARROW_OUTCOME = StructType([StructField("path", StringType()), StructField("rows", LongType())])
+# Tasks that share the record batches of a folder; each holds one batch at a time.
+ARROW_READ_TASKS = 64
 
 
 def write_arrow_ipc(df: DataFrame, folder: str) -> DataFrame:
     """Write each partition as one Arrow IPC file; returns (path, rows) per file."""
-    os.makedirs(folder, exist_ok=True)
+    address = store_address(df.sparkSession, folder)
 
     def run(batches):
-        part = TaskContext.get().partitionId()
-        target = os.path.join(folder, f"part-{part:05d}.arrow")
-        tmp = f"{target}.{uuid.uuid4().hex}.part"
-        rows = 0
-        writer = None
-        try:
-            for batch in batches:
-                if writer is None:
-                    writer = pa.ipc.new_file(tmp, batch.schema)
+        first = next(batches, None)
+        if first is None:
+            return
+        name, rows = f"part-{TaskContext.get().partitionId():05d}.arrow", 0
+        with new_object(address, name) as out, pa.ipc.new_file(out, first.schema) as writer:
+            for batch in itertools.chain([first], batches):
                 writer.write_batch(batch)
                 rows += batch.num_rows
-            if writer is None:
-                return
-            writer.close()
-            writer = None
-            os.replace(tmp, target)
-        finally:
-            if writer is not None:
-                writer.close()
-            if os.path.exists(tmp):  # only this task's own temporary file
-                os.remove(tmp)
-        yield pa.RecordBatch.from_pylist([{"path": target, "rows": rows}], schema=pa.schema(
-            [("path", pa.string()), ("rows", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([pa.array([f"{address}/{name}"]), pa.array([rows], pa.int64())], ["path", "rows"])
 
     return df.mapInArrow(run, ARROW_OUTCOME)
 
 
-def read_arrow_ipc(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read every Arrow IPC file of a folder; each file is decoded inside a task."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.arrow").load(folder).select("content")
+def read_arrow_ipc(spark: SparkSession, folder: str, schema: StructType, tasks: int = ARROW_READ_TASKS) -> DataFrame:
+    """The rows of every Arrow IPC file (``*.arrow``) of a folder.
 
-    def run(batches):
+    The record batches of all files are dealt to ``tasks`` tasks, which read only their
+    own parts of a file, so one large file is read by many.
+    """
+    address = store_address(spark, folder)
+    files = list_store(spark, folder).select("object_key").where(F.col("object_key").endswith(".arrow"))
+
+    def places(batches):
+        for batch in batches:
+            for key in batch.column(0).to_pylist():
+                with open_object(address, key) as file:
+                    n = pa.ipc.open_file(file).num_record_batches
+                yield pa.RecordBatch.from_arrays([pa.array([key] * n, pa.string()), pa.array(range(n), pa.int64())], ["key", "place"])
+
+    def read(batches):
         for batch in batches:
-            for content in batch.column(0).to_pylist():
-                reader = pa.ipc.open_file(pa.BufferReader(content))
-                for i in range(reader.num_record_batches):
-                    yield reader.get_batch(i)
+            for key, place in zip(*[c.to_pylist() for c in batch.columns]):
+                with open_object(address, key) as file:
+                    yield pa.ipc.open_file(file).get_batch(place)
 
-    return files.mapInArrow(run, schema)
+    return files.mapInArrow(places, "key string, place long").repartition(tasks, "key", "place").mapInArrow(read, schema)
 
 
 # --- statements for DuckDB ---------------------------------------------------

@@ -8,17 +8,17 @@ Lines that do not parse are kept, with the raw text, as quarantine rows.
 
 from __future__ import annotations
 
-import bz2
-import gzip
+import itertools
 import lzma
-import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seriesmill.functions.text import MISSING_TOKENS, utrim
+from seriesmill.sources.folders import open_folder
+from seriesmill.sources.transfer import list_store, open_object, store_address
 
 OBSERVATION_FIELDS = ("series_id", "year", "period", "value", "footnote_codes")
 PARSED_SCHEMA = ("src_file string, line_no bigint, series_id string, year bigint, period string, "
@@ -68,51 +68,61 @@ def read_parsed(spark: SparkSession, parsed_path: str, quarantine_path: str) ->
             .unionByName(spark.read.schema(PARSED_SCHEMA).parquet(quarantine_path)))
 
 
-def _zstd(data: bytes) -> bytes:
-    import zstandard
-    return zstandard.ZstdDecompressor().decompressobj().decompress(data)
-
-
-# Decompressor by file extension; files with any other extension are read as plain text.
-CODECS = {"gz": gzip.decompress, "bz2": bz2.decompress, "xz": lzma.decompress, "zst": _zstd}
 TEXT_LINES_SCHEMA = StructType([StructField("src_file", StringType()), StructField("line_no", LongType()),
                                 StructField("line", StringType())])
+CODEC_EXTENSION = r"\.(gz|bz2|xz|zst)$"
+LINES_PER_BATCH = 10_000
 
 
-def split_file(rel_path: str, content: bytes) -> list[tuple[str, int, str]]:
-    """(src_file, line_no, line) rows of one file, decompressed by its extension."""
-    name, _, ext = rel_path.rpartition(".")
-    codec = CODECS.get(ext) if name else None
-    text = (codec(content) if codec else content).decode("utf-8")
-    src = name if codec else rel_path
-    if text.endswith("\n"):
-        text = text[:-1]
-    return [(src, i, line) for i, line in enumerate(text.split("\n"), start=1)]
+def _numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines as Spark reads them, a large plain or bzip2 file in several blocks, numbered through each file.
+
+    A first pass counts the lines of every block; a second one adds those of the blocks before.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+             .where(~F.col("_metadata.file_name").endswith(".xz"))
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+              .select("file", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift")))
+    # One row per block of a file (128 MB unless set otherwise), so it stays small.
+    numbered = lines.join(F.broadcast(blocks), ["file", "start"])
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    return numbered.select(path.alias("path"), (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
+def _xz_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of xz files, which Spark cannot decompress: each is streamed by one task."""
+    files = list_store(spark, root).select("object_key").where(F.col("object_key").endswith(".xz"))
+    address = store_address(spark, root)
+
+    def run(batches):
+        for batch in batches:
+            for key in batch.column(0).to_pylist():
+                with lzma.open(open_object(address, key)) as file:
+                    done = 0
+                    while held := list(itertools.islice(file, LINES_PER_BATCH)):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([f"{root}/{key}"] * len(held)), pa.array(range(done + 1, done + len(held) + 1), pa.int64()),
+                             pa.array([line.removesuffix(b"\n").decode() for line in held])], ["path", "line_no", "line"])
+                        done += len(held)
+
+    return files.mapInArrow(run, "path string, line_no long, line string")
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every text file under ``folder`` as (src_file, line_no, line).
 
-    Files are read as bytes and decompressed inside the tasks, the codec chosen by
-    the file extension (.gz, .bz2, .xz, .zst; anything else is plain text).
-    ``src_file`` is the path relative to ``folder`` without the codec extension
-    and ``line_no`` the 1-based line position.  Each file is handled whole by one
-    task, which keeps line numbers exact; files are data files of a few
-    megabytes, far below a task's memory.
+    The codec is chosen by the file extension (.gz, .bz2, .xz, .zst; anything else is
+    plain text).  ``src_file`` is the path relative to ``folder`` without the codec
+    extension and ``line_no`` the 1-based line position.  Lines end with a line feed;
+    an empty file has none.  No file is held in memory.
     """
-    root = os.path.abspath(folder.replace("file://", "").replace("file:", "")).rstrip("/") + "/"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select("path", "content"))
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rel = path[path.index(root) + len(root):]
-                rows.extend(split_file(rel, content))
-            yield pd.DataFrame(rows, columns=[f.name for f in TEXT_LINES_SCHEMA.fields])
-
-    return files.mapInPandas(run, TEXT_LINES_SCHEMA)
+    root = open_folder(spark, folder)[1].toString().rstrip("/")
+    lines = _numbered_lines(spark, root).unionByName(_xz_lines(spark, root))
+    src = F.regexp_replace(F.substring("path", len(root) + 2, 1 << 30), CODEC_EXTENSION, "")
+    return lines.select(src.alias("src_file"), "line_no", "line")
 
 
 # Layout of fixed-width observation records: (name, first character, width, type).

@@ -11,7 +11,8 @@ nothing is counted twice.  Readers take the newest complete batch folder.
   re-derives the best-year report from that state.  Late rows simply update the
   sums of their key.
 * ``stream_latest_values``: an upsert into a keyed table; a key's row is replaced
-  only by a row with a greater (loaded_at, src_file, line_no).
+  only by a row with a greater (loaded_at, src_file, line_no).  The table is split by
+  series, and a batch rewrites only the parts it touches.
 * ``stream_raw_files``: per-line parsing with a quarantine for bad lines; lines of
   one file may arrive in different batches.
 * ``online_ewm_stream``: per-series exponentially weighted mean with one row of saved
@@ -21,7 +22,7 @@ nothing is counted twice.  Readers take the newest complete batch folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType)
 
@@ -29,7 +30,7 @@ from seriesmill.functions.text import utrim
 from seriesmill.plans.observations import (ANNUAL_PERIOD, BEST_YEAR_SQL, DEDUPE_OBSERVATIONS_SQL, QUARTER_CODES,
                                            TIE_DECIMALS)
 from seriesmill.sources.delimited import PARSED_SCHEMA, READ_OBSERVATIONS_SQL, parse_lines
-from seriesmill.sources.folders import complete_numbers
+from seriesmill.sources.folders import complete_numbers, folder_numbers
 
 OBSERVATION_DDL = ("series_id string, year bigint, period string, value double, footnote_codes string, "
                    "src_file string, line_no bigint, loaded_at timestamp_ntz")
@@ -110,16 +111,51 @@ def merge_latest(target: DataFrame, updates: DataFrame) -> DataFrame:
     return _winners(target.unionByName(updates))
 
 
+# The target is split into this many parts by a hash of the series; fixed for the life of a target.
+TARGET_PARTS = 256
+PARTS_DDL = "part int, batch bigint"
+
+
+def _part(series_id: Column) -> Column:
+    return F.pmod(F.xxhash64(series_id), F.lit(TARGET_PARTS)).cast("int")
+
+
+def _current_parts(spark: SparkSession, target: str, before: int | None = None) -> dict[int, int]:
+    """For each part of the target, the batch that wrote it last (of those before ``before``)."""
+    done = [b for b in complete_numbers(spark, f"{target}/parts", "batch") if before is None or b < before]
+    if not done:
+        return {}
+    return dict(map(tuple, spark.read.schema(PARTS_DDL).parquet(f"{target}/parts/batch={max(done)}").collect()))
+
+
+def _read_parts(spark: SparkSession, target: str, parts: dict[int, int]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], TARGET_DDL)
+    return spark.read.schema(TARGET_DDL).parquet(*[f"{target}/rows/batch={b}/part={p}" for p, b in sorted(parts.items())])
+
+
+def read_latest_values(spark: SparkSession, target: str) -> DataFrame:
+    """The target table as the last complete batch left it."""
+    return _read_parts(spark, target, _current_parts(spark, target))
+
+
 def stream_latest_values(spark: SparkSession, source: str, out_root: str,
                          files_per_batch: int = FILES_PER_BATCH) -> str:
+    """Merge every batch into the target; only the parts that hold one of its series are written anew."""
     rows = read_stream(spark, source, OBSERVATION_DDL, files_per_batch)
     target = f"{out_root}/target"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev_versions = [b for b in complete_numbers(spark, target, "batch") if b < batch_id]
-        prev = (spark.read.schema(TARGET_DDL).parquet(f"{target}/batch={max(prev_versions)}") if prev_versions
-                else spark.createDataFrame([], TARGET_DDL))
-        merge_latest(prev, _normalised_winners(batch)).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        series = utrim("series_id")
+        touched = [r[0] for r in batch.where(series.isNotNull()).select(_part(series)).distinct().collect()]
+        before = _current_parts(spark, target, batch_id)
+        held = _read_parts(spark, target, {p: before[p] for p in touched if p in before})
+        merged = merge_latest(held, _normalised_winners(batch)).withColumn("part", _part(F.col("series_id")))
+        merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{target}/rows/batch={batch_id}")
+        written = folder_numbers(spark, f"{target}/rows/batch={batch_id}", "part")
+        now = before | dict.fromkeys(written, batch_id)
+        (spark.createDataFrame(list(now.items()), PARTS_DDL).coalesce(1)
+         .write.mode("overwrite").parquet(f"{target}/parts/batch={batch_id}"))
 
     _run(rows.writeStream.foreachBatch(merge), f"{out_root}/checkpoint")
     return target

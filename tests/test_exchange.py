@@ -1,10 +1,16 @@
 """Round trips through the exchange formats keep every value, including awkward text."""
 
+import bz2
+import gzip
+import lzma
 from datetime import datetime
 
+import zstandard
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from seriesmill.plans import exchange
+from seriesmill.sources import delimited
 
 # Made-up rows with the text shapes that break naive writers.
 ROWS = [("  padded id ", 2001, 1.5), ('has,comma "quoted"', 2002, -0.25), ("line\nbreak", None, None),
@@ -40,3 +46,32 @@ def test_xml_and_arrow_round_trip(spark, tmp_path):
     exchange.write_arrow_ipc(df.repartition(3), str(tmp_path / "arrow")).collect()
     back = exchange.read_arrow_ipc(spark, str(tmp_path / "arrow"), SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_one_arrow_file_is_read_by_many_tasks(spark, remote_folder):
+    df = spark.range(50_000).select(F.col("id"), (F.col("id") * 2).alias("twice"))
+    assert exchange.write_arrow_ipc(df.coalesce(1), f"{remote_folder}/one").count() == 1
+    back = exchange.read_arrow_ipc(spark, f"{remote_folder}/one", df.schema)
+    assert back.select(F.spark_partition_id()).distinct().count() > 1
+    assert back.exceptAll(df).count() == 0 and back.count() == 50_000
+
+
+def test_lines_are_numbered_through_split_and_compressed_files(spark, tmp_path):
+    lines = [f"{i} {i * 7919 % 100_003}" for i in range(60_000)]
+    text = "\n".join(lines).encode()
+    (tmp_path / "sub a+b").mkdir()
+    for name, content in {"plain%20é.tsv": text, "sub a+b/x.bz2": bz2.compress(text + b"\n"), "y.gz": gzip.compress(text),
+                          "z.xz": lzma.compress(text), "w.zst": zstandard.compress(text), "few": b"a\r\n\n\nb", "none": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")  # so that these small files are split
+    try:
+        got = delimited.read_text_files(spark, str(tmp_path)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    read = {name: rows.sort_values("line_no") for name, rows in got.groupby("src_file")}
+    assert sorted(read) == ["few", "plain%20é.tsv", "sub a+b/x", "w", "y", "z"]
+    assert read["few"]["line"].tolist() == ["a\r", "", "", "b"]
+    for rows in read.values():
+        assert rows["line_no"].tolist() == list(range(1, len(rows) + 1))
+        assert len(rows) == 4 or rows["line"].tolist() == lines

@@ -10,6 +10,7 @@ from compare import assert_frames_close
 from seriesmill.plans import mirror, observations as obs_plans
 from seriesmill.sources import tables
 from seriesmill.sources.delimited import parse_lines
+from seriesmill.sources.folders import folder_numbers
 from seriesmill.streaming import incremental
 
 
@@ -42,7 +43,7 @@ def test_latest_values_never_overwritten_by_late_rows(spark, obs, tmp_path):
     for step in ([0], [1, 2]):
         write_parts(obs, landing, 3, step)
         target = incremental.stream_latest_values(spark, os.path.join(landing, "*"), out)
-    got = spark.read.parquet(incremental.latest_batch(spark, target)).select(
+    got = incremental.read_latest_values(spark, target).select(
         "series_id", "year", "period", "value", "footnote_codes", "loaded_at")
     want = obs_plans.dedupe_observations(obs).drop("copies")
     cols = got.columns
@@ -81,8 +82,11 @@ def test_latest_values_keep_earlier_batches_in_a_remote_store(spark, remote_fold
     for i, name in enumerate(["A", "B"]):
         spark.createDataFrame([(name, 2000, "Q01", 1.0, None, "f", i, None)], ddl).write.parquet(f"{landing}/{name}")
         target = incremental.stream_latest_values(spark, f"{landing}/*", f"{remote_folder}/out")
-    got = spark.read.parquet(incremental.latest_batch(spark, target))
+    got = incremental.read_latest_values(spark, target)
     assert sorted(r["series_id"] for r in got.collect()) == ["A", "B"]
+    # The second batch left the part of the first one's series as it was.
+    assert folder_numbers(spark, f"{target}/rows/batch=0", "part") != folder_numbers(spark, f"{target}/rows/batch=1", "part")
+    assert len(folder_numbers(spark, f"{target}/rows/batch=1", "part")) == 1
 
 
 def test_versions_are_counted_on_in_a_remote_store(spark, remote_folder):
