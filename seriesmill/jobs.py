@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.plans import (across_series, catalog, custom, dictionary, exchange, loads, mirror, outages, pipeline, population, profiles,
-                              quarter_windows, raw_files, reshape, series_stats, sync, titles, versions)
+from seriesmill.plans import (across_series, catalog, custom, dictionary, exchange, loads, mirror, outages, peers, pipeline, population, profiles,
+                              quarter_windows, raw_files, reshape, seasonal, series_stats, sync, titles, versions, vintages)
 from seriesmill.plans import observations as obs_plans
 from seriesmill.session import checkpoint_root, work_dir
 from seriesmill.sources import delimited, headed, html, listing, tables, transfer
@@ -696,3 +696,35 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_stats.revision_history(_clean(spark, data_dir))
+
+
+def sector_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peers.sector_peers(_qs(spark, data_dir))
+
+
+def quarter_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peers.quarter_likeness(_qs(spark, data_dir))
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonal.seasonal_adjustment(_qs(spark, data_dir))
+
+
+def series_forecast(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
+    return seasonal.series_forecast(_qs(spark, data_dir), target)
+
+
+def report_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintages.report_vintages(_obs(spark, data_dir))
+
+
+def rebuilt_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.rebuilt_catalog(_qs(spark, data_dir), _catalog(spark, data_dir))
+
+
+def population_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.population_audit(_snaps(spark, data_dir))
+
+
+def mirror_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.mirror_integrity(_latest(spark, data_dir), _mirrored(spark, data_dir), tables.manifest(spark, data_dir), _pages(spark, data_dir))

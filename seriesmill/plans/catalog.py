@@ -17,6 +17,7 @@ from seriesmill.functions.text import utrim
 from seriesmill.operators.ordering import cumulative_weights, prior_max
 from seriesmill.operators.stats import safe_div
 from seriesmill.plans.observations import CLEAN_QUARTERS_SQL, QUARTERLY_SERIES_SQL
+from seriesmill.plans.profiles import SERIES_ID_PATTERN
 from seriesmill.plans.sql_text import duck_trim
 
 FIRST_YEAR, LAST_YEAR = 1990, 2025
@@ -174,6 +175,39 @@ def rebased_series(qs: DataFrame, catalog: DataFrame) -> DataFrame:
         safe_div(100 * F.col("value"), F.col("base_value")).alias("rebased"))
 
 
+SPAN_COLUMNS = ["begin_year", "begin_period", "end_year", "end_period"]
+
+
+def rebuilt_catalog(qs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog as the loaded data says it should read: missing series added, declared spans corrected.
+
+    Repeated rows of the catalog count once; rows without an id are left out.
+    """
+    ends = qs.groupBy("series_id").agg(F.min(F.struct("t", "year", "quarter")).alias("a"), F.max(F.struct("t", "year", "quarter")).alias("b"))
+    seen = ends.select("series_id", F.lit(True).alias("seen"), *[
+        c for end, side in (("a", "begin"), ("b", "end")) for c in (
+            F.col(f"{end}.year").alias(f"seen_{side}_year"), F.concat(F.lit("Q0"), F.col(f"{end}.quarter")).alias(f"seen_{side}_period"))])
+    known = catalog.where(F.col("series_id").isNotNull()).distinct().withColumn("known", F.lit(True))
+    both = known.join(seen, "series_id", "full")
+    differs = F.lit(False)
+    for c in SPAN_COLUMNS:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"seen_{c}"))
+    change = (F.when(F.col("known").isNull(), "added").when(F.col("seen").isNull(), "unobserved")
+              .when(differs, "span_changed").otherwise("unchanged"))
+    well_formed = F.col("series_id").rlike(SERIES_ID_PATTERN)
+    parts = {"seasonal": (3, 1), "sector_code": (4, 5), "measure_code": (9, 2), "duration_code": (11, 1)}
+
+    def column(name):
+        if name in SPAN_COLUMNS:
+            return F.when(F.col("seen"), F.col(f"seen_{name}")).otherwise(F.col(name))
+        if name in parts:
+            return F.when(F.col("known"), F.col(name)).otherwise(F.when(well_formed, F.substring("series_id", *parts[name])))
+        return F.col(name)
+
+    names = ["seasonal", "sector_code", "measure_code", "duration_code", "base_year", "footnote_codes", *SPAN_COLUMNS, "series_title"]
+    return both.select("series_id", *[column(n).alias(n) for n in names], change.alias("change"))
+
+
 # --- statements for DuckDB ---------------------------------------------------
 
 SPAN_EVENTS_SQL = """
@@ -269,3 +303,20 @@ SELECT a.series_id, a.sector_code, a.measure_code, a.begin_t, a.end_t,
           AND b.begin_t < a.begin_t AND b.end_t >= a.begin_t) AS overlaps_earlier
 FROM s a
 """
+
+REBUILT_CATALOG_SQL = f"""
+WITH s AS (SELECT series_id, min(t) AS a, max(t) AS b FROM ({QUARTERLY_SERIES_SQL}) GROUP BY series_id),
+e AS (SELECT series_id, a // 4 AS ay, 'Q0' || (a % 4 + 1) AS ap, b // 4 AS by_, 'Q0' || (b % 4 + 1) AS bp FROM s),
+c AS (SELECT DISTINCT *, true AS known FROM series_catalog WHERE series_id IS NOT NULL),
+j AS (SELECT c.*, e.*, coalesce(c.series_id, e.series_id) AS id, e.series_id IS NOT NULL AS seen,
+        regexp_full_match(e.series_id, 'QP[SU][0-9]{{8}}') AS ok FROM c FULL JOIN e ON c.series_id = e.series_id)
+SELECT id AS series_id, CASE WHEN known THEN seasonal WHEN ok THEN substr(id, 3, 1) END AS seasonal,
+  CASE WHEN known THEN sector_code WHEN ok THEN substr(id, 4, 5) END AS sector_code,
+  CASE WHEN known THEN measure_code WHEN ok THEN substr(id, 9, 2) END AS measure_code,
+  CASE WHEN known THEN duration_code WHEN ok THEN substr(id, 11, 1) END AS duration_code, base_year, footnote_codes,
+  CASE WHEN seen THEN ay ELSE begin_year END AS begin_year, CASE WHEN seen THEN ap ELSE begin_period END AS begin_period,
+  CASE WHEN seen THEN by_ ELSE end_year END AS end_year, CASE WHEN seen THEN bp ELSE end_period END AS end_period, series_title,
+  CASE WHEN known IS NULL THEN 'added' WHEN NOT seen THEN 'unobserved'
+    WHEN (begin_year, begin_period, end_year, end_period) IS DISTINCT FROM (ay, ap, by_, bp) THEN 'span_changed' ELSE 'unchanged' END AS change
+FROM j
+"""

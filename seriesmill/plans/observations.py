@@ -62,7 +62,7 @@ def quarterly_series(obs: DataFrame) -> DataFrame:
                     "rows", "value"))
 
 
-def _kept_for_totals(obs: DataFrame) -> DataFrame:
+def kept_for_totals(obs: DataFrame) -> DataFrame:
     # Exact inequality on the stored period: a padded "Q05 " stays, as the report defines.
     return obs.where(~F.col("period").eqNullSafe(ANNUAL_PERIOD)
                      & _not_null("series_id", "year", "period", "value"))
@@ -83,7 +83,7 @@ def yearly_sums(obs: DataFrame) -> DataFrame:
     series once, so the yearly sums and any later per-series window or aggregate
     (best year, ranks, growth) need no further exchange.
     """
-    means = (_kept_for_totals(obs)
+    means = (kept_for_totals(obs)
              .groupBy("series_id", "year", "period")
              .agg(F.avg("value").alias("mean"))
              .repartition("series_id"))

@@ -271,6 +271,23 @@ def landing_plan(snaps: DataFrame) -> DataFrame:
                          valid_document(F.col("body")).alias("valid_json"))
 
 
+def population_audit(snaps: DataFrame) -> DataFrame:
+    """Whether each API reply can be relied on: success, shape, gaps, order and the years its statistics would cover."""
+    verdict = (F.when(~F.coalesce(F.col("status_code") == 200, F.lit(False)), "failed").when(F.col("reason").isNotNull(), "unreadable")
+               .when(F.size("_data") == 0, "empty").otherwise("read"))
+    docs = parsed_documents(snaps).select("snapshot_id", verdict.alias("verdict"), "_data")
+    read = docs.select("snapshot_id", "verdict", F.when(F.col("verdict") == "read", F.transform("_data", lambda e: F.struct(
+        id_year(e).alias("id_year"), number_field(e, "Population").alias("population")))).alias("records"))
+    years = F.filter(F.col("records.id_year"), lambda y: y.isNotNull())
+    used = F.slice(F.col("records.id_year"), STATS_FIRST_POS + 1, STATS_LAST_POS - STATS_FIRST_POS + 1)
+    known = read.select("*", years.alias("years"), used.alias("used"))
+    ordered = F.forall(F.transform("years", lambda y, i: (i == 0) | (y <= F.get("years", i - 1))), lambda ok: ok)
+    is_read = F.col("records").isNotNull()
+    return known.select("snapshot_id", "verdict", F.when(is_read, F.size("records")).cast("long").alias("records"),
+                        F.when(is_read, F.size(F.filter("records", lambda r: r["population"].isNull()))).cast("long").alias("no_population"),
+                        ordered.alias("newest_first"), F.array_min("used").alias("stats_from"), F.array_max("used").alias("stats_to"))
+
+
 # --- statements for DuckDB ---------------------------------------------------
 
 _DOCS_SQL = """
@@ -398,3 +415,16 @@ FROM n FULL OUTER JOIN o ON n.snapshot_id = o.snapshot_id AND n.entity IS NOT DI
   AND n.id_year IS NOT DISTINCT FROM o.id_year
 WHERE (n.snapshot_id IS NULL) <> (o.snapshot_id IS NULL) OR o.population IS DISTINCT FROM n.population
 """
+
+POPULATION_AUDIT_SQL = f"""
+WITH d AS (SELECT snapshot_id, count(*) AS copies FROM ({_DOCS_SQL}) GROUP BY snapshot_id),
+r AS (SELECT DISTINCT * FROM ({_RECORDS_SQL})),
+o AS (SELECT *, last_value(id_year IGNORE NULLS) OVER (PARTITION BY snapshot_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM r),
+a AS (SELECT snapshot_id, count(*) AS records, count(*) - count(population) AS no_population,
+        NOT coalesce(bool_or(id_year > before), false) AS newest_first,
+        min(id_year) FILTER (WHERE pos BETWEEN 2 AND 7) AS stats_from, max(id_year) FILTER (WHERE pos BETWEEN 2 AND 7) AS stats_to
+      FROM o GROUP BY snapshot_id)
+SELECT snapshot_id, CASE WHEN status_code IS DISTINCT FROM 200 THEN 'failed' WHEN copies IS NULL THEN 'unreadable'
+    WHEN records IS NULL THEN 'empty' ELSE 'read' END AS verdict, records, no_population, newest_first, stats_from, stats_to
+FROM api_snapshots LEFT JOIN d USING (snapshot_id) LEFT JOIN a USING (snapshot_id)
+"""

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.text import blank_collapse
+from seriesmill.functions.text import blank_collapse, utrim
+from seriesmill.plans.sql_text import duck_trim
 from seriesmill.sources.listing import LATEST_LISTING_SQL
 
 NO_MANIFEST_ROW = "no_manifest_row"
@@ -111,6 +112,21 @@ def manifest_next(manifest: DataFrame, plan: DataFrame, latest: DataFrame) -> Da
     return carried.unionByName(written)
 
 
+def mirror_integrity(latest: DataFrame, mirrored: DataFrame, manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Whether every mirrored file is stored whole and recorded, and which damage the next sync would overlook."""
+    size = utrim("size")
+    recorded = (manifest.join(pages.select("dir").distinct(), "dir", "left_semi").select(
+        "dir", "file", F.when(size.rlike("^[+-]?[0-9]+$"), size.try_cast("long")).alias("recorded_bytes"), F.lit(True).alias("recorded")).distinct())
+    stored = mirrored.select("dir", "file", F.col("size_bytes").alias("stored_bytes"), F.lit(True).alias("stored")).distinct()
+    plan = mirror_sync_plan(latest, mirrored, manifest).select("dir", "file", F.col("action").alias("next_action"))
+    verdict = (F.when(F.col("stored").isNull(), "not_stored").when(F.col("recorded").isNull(), "not_recorded")
+               .when(~F.col("recorded_bytes").eqNullSafe(F.col("stored_bytes")) | F.col("recorded_bytes").isNull(), "size_differs").otherwise("sound"))
+    unseen = F.col("next_action").isNull() | (F.col("next_action") == "keep")
+    return (recorded.join(stored, ["dir", "file"], "full").join(plan, ["dir", "file"], "left").withColumn("verdict", verdict)
+            .select("dir", "file", "recorded_bytes", "stored_bytes", "verdict", "next_action",
+                    ((F.col("verdict") != "sound") & unseen).alias("overlooked")))
+
+
 # --- statements for DuckDB ---------------------------------------------------
 
 MIRROR_OBJECTS_SQL = """
@@ -175,3 +191,15 @@ UNION ALL
 SELECT p.dir, p.file, l.date_text, l.time_text, l.size_text, true
 FROM p JOIN l ON l.dir = p.dir AND l.file = p.file WHERE p.action IN ('insert', 'update')
 """
+
+MIRROR_INTEGRITY_SQL = f"""
+WITH r AS (SELECT DISTINCT dir, file, CASE WHEN regexp_full_match({duck_trim('size')}, '[+-]?[0-9]+') THEN TRY_CAST({duck_trim('size')} AS BIGINT) END AS n,
+             true AS recorded FROM manifest WHERE dir IN (SELECT dir FROM listing_pages)),
+s AS (SELECT DISTINCT dir, file, size_bytes, true AS stored FROM ({MIRROR_OBJECTS_SQL})),
+v AS (SELECT dir, file, n AS recorded_bytes, size_bytes AS stored_bytes,
+        CASE WHEN stored IS NULL THEN 'not_stored' WHEN recorded IS NULL THEN 'not_recorded'
+          WHEN n IS NULL OR n IS DISTINCT FROM size_bytes THEN 'size_differs' ELSE 'sound' END AS verdict
+      FROM r FULL JOIN s USING (dir, file))
+SELECT v.*, action AS next_action, verdict != 'sound' AND coalesce(action, 'keep') = 'keep' AS overlooked
+FROM v LEFT JOIN ({MIRROR_SYNC_SQL}) USING (dir, file)
+"""

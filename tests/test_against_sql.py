@@ -8,13 +8,13 @@ import pytest
 
 from compare import assert_same_rows
 from seriesmill import jobs
-from seriesmill.plans import (across_series, catalog, dictionary, exchange, loads, observations, outages, population, profiles, quarter_windows,
-                              raw_files, reshape, series_stats, sync, titles, versions)
+from seriesmill.plans import (across_series, catalog, dictionary, exchange, loads, observations, outages, peers, population, profiles, quarter_windows,
+                              raw_files, reshape, seasonal, series_stats, sync, titles, versions, vintages)
 from seriesmill.sources import delimited, headed, listing
 from seriesmill.streaming import incremental
 
 MODULES = (observations, series_stats, quarter_windows, reshape, profiles, catalog, raw_files, population,
-           loads, titles, listing, sync, exchange, incremental, delimited, headed, versions, across_series, dictionary, outages)
+           loads, peers, seasonal, titles, listing, sync, exchange, incremental, delimited, headed, versions, vintages, across_series, dictionary, outages)
 
 
 def _pairs():
