@@ -41,9 +41,8 @@ def series_forecast(qs: DataFrame, target: int | None = None) -> DataFrame:
     The forecast lies on the least-squares line through the series' last eight years.
     Series with fewer than eight earlier rows have none.
     """
-    year = qs.agg(F.max("year").alias("target")) if target is None else qs.sparkSession.range(1).select(F.lit(target).cast("long").alias("target"))
-    # One row, so this is no real cross join.
-    past = qs.crossJoin(F.broadcast(year)).where(F.col("year") < F.col("target"))
+    year = qs.agg(F.max("year")).scalar() if target is None else F.lit(target).cast("long")
+    past = qs.withColumn("target", year).where(F.col("year") < F.col("target"))
     series = past.groupBy("series_id", "target").agg(F.array_sort(F.collect_list(F.struct("t", "value"))).alias("points"))
     last = F.element_at("points", -1)["t"]
     recent = series.where(F.size("points") >= MIN_HISTORY).select(

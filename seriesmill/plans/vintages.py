@@ -15,15 +15,13 @@ def report_vintages(obs: DataFrame) -> DataFrame:
     those of the years so far.
     """
     loaded = F.year("loaded_at")
-    years = obs.agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"))
+    last = obs.agg(F.max(loaded)).scalar()
     sums = (kept_for_totals(obs).where("loaded_at is not null").groupBy("series_id", "year", "period", loaded.alias("loaded"))
             .agg(F.sum("value").alias("sum"), F.count("*").alias("n")))
     order = Window.partitionBy("series_id", "year", "period").orderBy("loaded")
-    # One row, so this is no real cross join.
-    until = F.coalesce(F.lead("loaded").over(order) - 1, F.col("last"))
-    means = (sums.crossJoin(F.broadcast(years))
-             .select("series_id", "year", "loaded", until.alias("until"), (F.sum("sum").over(order) / F.sum("n").over(order)).alias("mean"))
-             .select("series_id", "year", "mean", F.explode(F.sequence("loaded", "until")).alias("as_of")))
+    means = (sums.select("series_id", "year", "loaded", (F.lead("loaded").over(order) - 1).alias("until"),
+                         (F.sum("sum").over(order) / F.sum("n").over(order)).alias("mean"))
+             .select("series_id", "year", "mean", F.explode(F.sequence("loaded", F.coalesce("until", last))).alias("as_of")))
     totals = means.groupBy("as_of", "series_id", "year").agg(F.sum("mean").alias("value"))
     best = Window.partitionBy("as_of", "series_id").orderBy(F.round("value", TIE_DECIMALS).desc())
     reported = totals.withColumn("place", F.rank().over(best)).where("place = 1")

@@ -16,6 +16,8 @@ BOUNDED_SINGLE_PARTITION = {
     "catalog_key_check",
     # a single bucket of the running-total helper, which holds at most its bucket size of distinct values
     "series_codes",
+    # a largest year: one row per task
+    "report_vintages", "series_forecast",
     # running totals over quarters: one row per range of them
     "span_events",
 }
