@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,74 +16,122 @@ from seriesmill.session import checkpoint_root
 
 PEERS = 5
 MIN_QUARTERS = 12
-# Series of a statistic that are compared with as many others at a time.
-BLOCK_SERIES = 256
+# Series of a statistic that are compared with as many others at a time, and how many of them in one matrix product.
+BLOCK_SERIES = 4096
+PRODUCT_SERIES = 512
+# Correlations from products of matrices are at least this close to the exact ones.
+PRODUCT_ERROR = 1e-5
 PEERS_SCHEMA = "series_id string, peer_id string, quarters bigint, corr double"
 
 
-def _grid(rows: pd.DataFrame, quarters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values and rounded values of each series on common quarters; NaN where it has none."""
-    grid = np.full((2, len(rows), len(quarters)), np.nan)
-    for i, points in enumerate(rows["points"]):
-        at = np.searchsorted(quarters, [p["t"] for p in points])
-        grid[0, i, at] = [p["value"] for p in points]
-        grid[1, i, at] = [p["rounded"] for p in points]
-    return grid[0], grid[1]
-
-
-def _correlations(ids: np.ndarray, grid: tuple, other_ids: np.ndarray, other: tuple, same: bool) -> Iterator[pd.DataFrame]:
-    """Correlations of each series with all of the other block, over the quarters that both have."""
-    (values, rounded), (other_values, other_rounded) = grid, other
-    for i in range(len(ids)):
-        start = i + 1 if same else 0
-        both = ~np.isnan(values[i]) & ~np.isnan(other_values[start:])
-        n = both.sum(axis=1)
-        varies = np.ones(len(n), bool)
-        for r in (np.broadcast_to(rounded[i], both.shape), other_rounded[start:]):
-            varies &= np.where(both, r, -np.inf).max(axis=1, initial=-np.inf) > np.where(both, r, np.inf).min(axis=1, initial=np.inf)
-        at = np.flatnonzero((n >= MIN_QUARTERS) & varies)
-        x, y = np.where(both[at], values[i], 0), np.where(both[at], other_values[start:][at], 0)
-        count = n[at][:, None]
-        dx = np.where(both[at], x - x.sum(axis=1, keepdims=True) / count, 0)
-        dy = np.where(both[at], y - y.sum(axis=1, keepdims=True) / count, 0)
-        corr = (dx * dy).sum(axis=1) / np.sqrt((dx * dx).sum(axis=1) * (dy * dy).sum(axis=1))
-        yield pd.DataFrame({"series_id": ids[i], "peer_id": other_ids[start:][at], "quarters": n[at], "corr": corr})
-
-
-def _block_peers(rows: pd.DataFrame) -> pd.DataFrame:
-    """The candidates of every series within two blocks that may be among its best."""
-    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-    quarters = np.unique([p["t"] for points in rows["points"] for p in points])
-    first, second = rows[rows["block"] == low], rows[rows["block"] == high]
-    found = [f for f in _correlations(first["series_id"].to_numpy(), _grid(first, quarters), second["series_id"].to_numpy(),
-                                      _grid(second, quarters), low == high) if len(f)]
-    if not found:
-        return pd.DataFrame(columns=["series_id", "peer_id", "quarters", "corr"], dtype=object)
-    found = pd.concat(found, ignore_index=True)
-    both = pd.concat([found, found.rename(columns={"series_id": "peer_id", "peer_id": "series_id"})], ignore_index=True)
-    # The cut of the block, with room for rounding; the exact one follows over all blocks.
+class _Grid:
+    """Values of many series on common quarters, and the standardised ones as matrices to be multiplied."""
+
+    def __init__(self, rows: pa.Table, quarters: np.ndarray):
+        points = rows.column("points").combine_chunks()
+        owner = np.repeat(np.arange(len(points)), points.value_lengths().to_numpy())
+        t, value, rounded = (points.flatten().field(c).to_numpy() for c in ("t", "value", "rounded"))
+        self.ids = rows.column("series_id").to_numpy()
+        self.values, self.rounded = np.full((2, len(points), len(quarters)), np.nan)
+        at = owner, np.searchsorted(quarters, t)
+        self.values[at], self.rounded[at] = value, rounded
+        held = ~np.isnan(self.values)
+        count = held.sum(axis=1, keepdims=True)
+        above = np.where(held, self.values - np.where(held, self.values, 0).sum(axis=1, keepdims=True) / count, 0)
+        spread = np.sqrt((above * above).sum(axis=1, keepdims=True) / count)
+        self.held, self.scaled = held.astype(float), above / spread
+        self.squares = self.scaled**2
+        # With less variation than this, a product is not close enough, or the values may be equal once rounded.
+        self.least = np.maximum(1e-7, 1e-9 / spread**2)
+
+
+def _likely_pairs(a: _Grid, rows: slice, b: _Grid, start: int, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs of ``rows`` of a with b from ``start`` that may be among the best of either; ``cut`` of b rises."""
+    held, scaled, squares = a.held[rows], a.scaled[rows], a.squares[rows]
+    other_held = b.held[start:].T
+    with np.errstate(all="ignore"):
+        n = held @ other_held
+        x, y = scaled @ other_held, held @ b.scaled[start:].T
+        xx = squares @ other_held - x * x / n
+        yy = held @ b.squares[start:].T - y * y / n
+        corr = (scaled @ b.scaled[start:].T - x * y / n) / np.sqrt(xx * yy)
+        enough = n > MIN_QUARTERS - 0.5
+        if a is b:
+            enough &= np.arange(start, len(b.ids)) > np.arange(rows.start, rows.start + len(held))[:, None]
+        unsure = enough & ~((xx > a.least[rows]) & (yy > b.least[start:].T) & np.isfinite(corr))
+    corr[~enough | unsure] = -np.inf
+    own = np.full((len(held), 1), -np.inf)
+    if corr.shape[1] >= PEERS:
+        own = np.partition(corr, -PEERS, axis=1)[:, -PEERS, None]
+    if len(held) >= PEERS:
+        cut[start:] = np.maximum(cut[start:], np.partition(corr, -PEERS, axis=0)[-PEERS])
+    likely = (corr >= own - 2 * PRODUCT_ERROR) | (corr >= cut[start:] - 2 * PRODUCT_ERROR)
+    i, j = np.nonzero(enough & likely | unsure)
+    return i + rows.start, j + start
+
+
+def _correlations(a: _Grid, i: np.ndarray, b: _Grid, j: np.ndarray) -> pd.DataFrame:
+    """Correlations of the series i of a with the series j of b, over the quarters that both have."""
+    both = ~np.isnan(a.values[i]) & ~np.isnan(b.values[j])
+    n = both.sum(axis=1)
+    varies = np.ones(len(n), bool)
+    for r in (a.rounded[i], b.rounded[j]):
+        varies &= np.where(both, r, -np.inf).max(axis=1, initial=-np.inf) > np.where(both, r, np.inf).min(axis=1, initial=np.inf)
+    i, j, both, n = i[varies], j[varies], both[varies], n[varies]
+    x, y = np.where(both, a.values[i], 0), np.where(both, b.values[j], 0)
+    dx = np.where(both, x - x.sum(axis=1, keepdims=True) / n[:, None], 0)
+    dy = np.where(both, y - y.sum(axis=1, keepdims=True) / n[:, None], 0)
+    corr = (dx * dy).sum(axis=1) / np.sqrt((dx * dx).sum(axis=1) * (dy * dy).sum(axis=1))
+    return pd.DataFrame({"series_id": a.ids[i], "peer_id": b.ids[j], "quarters": n, "corr": corr})
+
+
+def _best(both: pd.DataFrame) -> pd.DataFrame:
+    """The best candidates of every series, with room for rounding; the exact cut follows over all blocks."""
     best = both.sort_values("corr", ascending=False).groupby("series_id")["corr"]
     cut = best.nth(PEERS - 1)
     cut.index = both.loc[cut.index, "series_id"]
     return both[both["corr"] >= both["series_id"].map(cut).fillna(-np.inf) - 2 * 10.0**-TIE_DECIMALS]
 
 
+def _block_peers(table: pa.Table) -> pa.Table:
+    """The candidates of every series within two blocks that may be among its best.
+
+    Products of matrices tell which pairs may be; only those are worked out exactly.
+    """
+    low, high = table.column("low")[0], table.column("high")[0]
+    quarters = np.unique(table.column("points").combine_chunks().flatten().field("t").to_numpy())
+    first = _Grid(table.filter(pc.equal(table.column("block"), low)), quarters)
+    second = first if low == high else _Grid(table.filter(pc.equal(table.column("block"), high)), quarters)
+    found = pd.DataFrame({"series_id": [], "peer_id": [], "quarters": [], "corr": []})
+    cut = np.full(len(second.ids), -np.inf)
+    for a in range(0, len(first.ids), PRODUCT_SERIES):
+        i, j = _likely_pairs(first, slice(a, a + PRODUCT_SERIES), second, a if low == high else 0, cut)
+        for k in range(0, len(i), 1 << 15):
+            more = [_correlations(first, i[c : c + 2048], second, j[c : c + 2048]) for c in range(k, min(k + (1 << 15), len(i)), 2048)]
+            more += [m.rename(columns={"series_id": "peer_id", "peer_id": "series_id"}) for m in more]
+            found = _best(pd.concat([f for f in (found, *more) if len(f)] or [found], ignore_index=True))
+    kinds = {"series_id": pa.string(), "peer_id": pa.string(), "quarters": pa.int64(), "corr": pa.float64()}
+    return pa.table({c: pa.array(found[c], kind) for c, kind in kinds.items()})
+
+
 def sector_peers(qs: DataFrame, block_series: int = BLOCK_SERIES) -> DataFrame:
     """For each series, the five other sectors whose same statistic moves most alike; ties at the cut all stay.
 
     Every series is compared with all others of its statistic, block by block; only the
-    best of each block leave their task.
+    best of each block leave their task.  One that never changes has no peers.
     """
     statistic = F.concat(F.substring("series_id", 1, 3), F.substring("series_id", 9, 3))
     point = F.struct("t", "value", F.round("value", TIE_DECIMALS).alias("rounded"))
     series = (qs.where(F.col("series_id").rlike(SERIES_ID_PATTERN)).groupBy("series_id")
-              .agg(F.array_sort(F.collect_list(point)).alias("points")).withColumn("statistic", statistic))
+              .agg(F.collect_list(point).alias("points"), F.min("value").alias("least"), F.max("value").alias("most"))
+              .where(F.round("least", TIE_DECIMALS) < F.round("most", TIE_DECIMALS))
+              .select("series_id", "points", statistic.alias("statistic")))
     sizes = series.groupBy("statistic").agg(F.ceil(F.count("*") / block_series).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("series_id"), F.col("blocks")).cast("int")
     placed = series.join(sizes, "statistic").withColumn("block", block)
     pairs = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "statistic", "series_id", "points", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    best = pairs.groupBy("statistic", "low", "high").applyInPandas(_block_peers, PEERS_SCHEMA)
+    best = pairs.groupBy("statistic", "low", "high").applyInArrow(_block_peers, PEERS_SCHEMA)
     order = Window.partitionBy("series_id").orderBy(F.round("corr", TIE_DECIMALS).desc())
     return best.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= PEERS)
 

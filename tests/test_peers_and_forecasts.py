@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,29 @@ def test_peers_do_not_depend_on_the_size_of_blocks(spark, sf_small):
     assert_frames_close(split, whole, whole.columns)
 
 
+def test_few_pairs_are_worked_out_exactly_and_none_of_the_best_is_missed(monkeypatch):
+    rng = np.random.default_rng(5)
+    values = np.round(rng.normal(size=(1300, 60)).cumsum(axis=1) * 10.0 ** rng.integers(-3, 6, (1300, 1)), 5)
+    values[::9, 20:] = 3.25  # unchanged for most of the time
+    values[rng.random(values.shape) < 0.5] = np.nan
+    points = [[{"t": t, "value": v, "rounded": round(v, 6)} for t, v in enumerate(row) if v == v] for row in values.tolist()]
+    ids = [f"s{i:04}" for i in range(len(values))]
+    table = pa.table({"series_id": ids, "points": points, "block": [i % 2 for i in range(len(ids))], "low": [0] * len(ids), "high": [1] * len(ids)})
+    exact, worked_out = peers._correlations, []
+    monkeypatch.setattr(peers, "_correlations", lambda a, i, b, j: worked_out.append(len(i)) or exact(a, i, b, j))
+    got = peers._block_peers(table).to_pandas()
+    assert sum(worked_out) < 0.2 * (len(ids) / 2) ** 2
+    for i in range(0, len(ids), 37):
+        want = []
+        for j in range(1 - i % 2, len(ids), 2):
+            both = ~np.isnan(values[i]) & ~np.isnan(values[j])
+            if both.sum() >= peers.MIN_QUARTERS and np.ptp(values[i][both]) and np.ptp(values[j][both]):
+                want.append((np.corrcoef(values[i][both], values[j][both])[0, 1], ids[j]))
+        best = got[got["series_id"] == ids[i]]
+        assert {p for _, p in sorted(want)[-peers.PEERS:]} <= set(best["peer_id"])
+        assert best["corr"].max() == pytest.approx(max(want)[0])
+
+
 @pytest.mark.parametrize("target", [2015, 2024, None])
 def test_forecasts_beat_the_last_value_and_ignore_what_came_later(spark, sf_mid, target):
     qs = jobs.quarterly_series(spark, sf_mid).cache()
