@@ -54,3 +54,8 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_small):
     for name in ("quarterly_series", "dedupe_observations", "current_population", "series_summary"):
         text = plan_text(getattr(jobs, name)(spark, sf_small))
         assert "partial_" in text, name
+
+
+@pytest.mark.parametrize("name", ["series_summary"])
+def test_aggregates_with_many_groups_are_dealt_by_the_number_of_rows(spark, sf_small, name):
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf_small))
