@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.operators.parts import parts_for
 from seriesmill.plans.observations import TIE_DECIMALS, kept_for_totals
 
 
@@ -16,7 +17,9 @@ def report_vintages(obs: DataFrame) -> DataFrame:
     """
     loaded = F.year("loaded_at")
     last = obs.agg(F.max(loaded)).scalar()
-    sums = (kept_for_totals(obs).where("loaded_at is not null").groupBy("series_id", "year", "period", loaded.alias("loaded"))
+    kept = kept_for_totals(obs).where("loaded_at is not null").select("series_id", "year", "period", "value", loaded.alias("loaded"))
+    # Everything up to the yearly totals stays within these parts.
+    sums = (kept.repartition(parts_for(obs), "series_id", "year").groupBy("series_id", "year", "period", "loaded")
             .agg(F.sum("value").alias("sum"), F.count("*").alias("n")))
     order = Window.partitionBy("series_id", "year", "period").orderBy("loaded")
     means = (sums.select("series_id", "year", "loaded", (F.lead("loaded").over(order) - 1).alias("until"),

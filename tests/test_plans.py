@@ -56,6 +56,6 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_small):
         assert "partial_" in text, name
 
 
-@pytest.mark.parametrize("name", ["series_summary"])
+@pytest.mark.parametrize("name", ["series_summary", "report_vintages"])
 def test_aggregates_with_many_groups_are_dealt_by_the_number_of_rows(spark, sf_small, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf_small))
