@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.operators.parts import parts_for
+
 SLOTS = 1 << 16
 
 
@@ -27,6 +29,7 @@ def table_differences(left: DataFrame, right: DataFrame, slots: int = SLOTS) ->
     sums = both.groupBy("_slot").agg(F.sum("_side").alias("n"), F.sum(F.col("_hash").cast("decimal(20,0)") * F.col("_side")).alias("h"))
     # At most one small number per slot.
     differing = F.broadcast(sums.where("n != 0 or h != 0").select("_slot"))
-    return (both.join(differing, "_slot", "left_semi").groupBy(*[F.col(f"`{c}`") for c in left.columns])
+    parts = parts_for(left) + parts_for(right)
+    return (both.join(differing, "_slot", "left_semi").repartition(parts, "_hash").groupBy("_hash", *[F.col(f"`{c}`") for c in left.columns])
             .agg(F.count_if(F.col("_side") == 1).alias("left_count"), F.count_if(F.col("_side") == -1).alias("right_count"))
-            .where("left_count != right_count"))
+            .where("left_count != right_count").drop("_hash"))

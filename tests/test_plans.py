@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from seriesmill import jobs
+from seriesmill.operators import differences
 
 # Jobs whose plans legitimately gather rows into one partition, each over a table
 # bounded by the calendar or a small vocabulary (see the job docstrings).
@@ -59,3 +60,10 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_small):
 @pytest.mark.parametrize("name", ["series_summary", "report_vintages"])
 def test_aggregates_with_many_groups_are_dealt_by_the_number_of_rows(spark, sf_small, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf_small))
+
+
+def test_compared_rows_are_dealt_by_their_number(spark):
+    left = spark.range(100).selectExpr("id", "cast(id as string) as name")
+    different = differences.table_differences(left, left.where("id % 10 > 0"))
+    assert "REPARTITION_BY_NUM" in plan_text(different)
+    assert different.count() == 10
