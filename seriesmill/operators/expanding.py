@@ -4,6 +4,11 @@ Rows are cut into ranges of their order.  A task holds the values of one range i
 tree of counts over rank codes, where adding a value and finding the one at a given
 position both take log n steps.  What came before a range enters as counts per value,
 so a long history is spread over several tasks.
+
+The rows of a range can move a quantile only as many places as they are.  So only the
+earlier values near the quantiles enter one by one; all others enter as one count for each
+stretch of the order of values.  A task holds a multiple of its own rows, however long
+the history is.
 """
 
 from __future__ import annotations
@@ -12,10 +17,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.ordering import with_ranges
+from seriesmill.operators.parts import parts_for
+
+ROWS_PER_RANGE = 100_000
 
 
 class OrderStatistics:
@@ -50,6 +58,35 @@ def _quantile(tree: OrderStatistics, values: list[float], q: float) -> float:
     return low + (high - low) * (h - math.floor(h))
 
 
+def carried_counts(ranged: DataFrame, qs: list[float], ranges: int) -> DataFrame:
+    """What each ``range`` needs to know of the ranges before: ``by``, ``value`` and its number ``n``.
+
+    Numbers are right for values near the quantiles ``qs``; farther values are moved together.
+    """
+    span = ranged.groupBy("by").agg(F.min("range").alias("first"), F.max("range").alias("last")).where("first < last")
+    long = ranged.join(span, "by").groupBy("by", "range", "first", "last", "value").agg(F.sum("n").alias("n"))
+    slots = with_ranges(long, ["by", "value"], ranges).withColumnRenamed("_range", "slot")
+    # From here on, one row for each range and slot of a group until values are looked up.
+    counts = slots.groupBy("by", "slot", "range").agg(F.sum("n").alias("own"), F.min("value").alias("value"))
+    every = (slots.groupBy("by", "slot", "first", "last").agg(F.min("value").alias("value"))
+             .select("by", "slot", F.explode(F.sequence("first", "last")).alias("range"), F.lit(0).cast("long").alias("own"), "value"))
+    cells = counts.unionByName(every).groupBy("by", "slot", "range").agg(F.sum("own").alias("own"), F.min("value").alias("value"))
+    in_slot, in_range = Window.partitionBy("by", "slot"), Window.partitionBy("by", "range")
+    before = cells.select("by", "slot", "range", "own", F.min("value").over(in_slot).alias("value"), F.coalesce(
+        F.sum("own").over(in_slot.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n"))
+    placed = before.select("*", F.sum("n").over(in_range.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)).alias("stop"),
+                           F.sum("n").over(in_range).alias("all"), F.sum("own").over(in_range).alias("more")).where("n > 0")
+    near = F.lit(False)
+    for q in qs:
+        near |= ((F.col("stop") >= F.floor(q * (F.col("all") - 1)) - F.col("more"))
+                 & (F.col("stop") - F.col("n") <= F.ceil(q * (F.col("all") + F.col("more"))) + 1))
+    placed = placed.withColumn("near", near)
+    wanted = placed.where("near").select("by", "slot", F.col("range").alias("later"))
+    looked_up = (slots.join(wanted, ["by", "slot"]).where("range < later").groupBy("by", F.col("later").alias("range"), "value")
+                 .agg(F.sum("n").alias("n")))
+    return looked_up.unionByName(placed.where("not near").select("by", "range", "value", "n"))
+
+
 def expanding_quantiles(df: DataFrame, by: str, order: str, value: str, qs: dict[str, float], count: str = "earlier",
                         ranges: int | None = None) -> DataFrame:
     """``by`` and ``order`` with ``count`` and the quantiles ``qs`` (name to share) of the rows before, once per different pair.
@@ -60,12 +97,9 @@ def expanding_quantiles(df: DataFrame, by: str, order: str, value: str, qs: dict
     """
     rows = (df.select(F.col(by).alias("by"), F.col(order).alias("at"), F.col(value).cast("double").alias("value"))
             .dropna().groupBy("by", "at", "value").agg(F.count("*").alias("n")))
+    ranges = ranges or parts_for(df, ROWS_PER_RANGE)
     ranged = with_ranges(rows, ["by", "at"], ranges).withColumnRenamed("_range", "range")
-    # Only what continues in a later range needs to be known there: one row per value.
-    span = ranged.groupBy("by").agg(F.min("range").alias("first"), F.max("range").alias("last")).where("first < last").drop("first")
-    carried = (ranged.join(span, "by").where("range < last").groupBy("by", "range", "last", "value").agg(F.sum("n").alias("n"))
-               .withColumn("range", F.explode(F.sequence(F.col("range") + 1, "last")))
-               .groupBy("by", "range", "value").agg(F.sum("n").alias("n")))
+    carried = carried_counts(ranged, list(qs.values()), ranges)
     # The carried counts have no place in the order and come first.
     tagged = ranged.unionByName(carried, allowMissingColumns=True)
 

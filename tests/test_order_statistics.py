@@ -59,6 +59,23 @@ def test_expanding_quantiles(spark, ranges):
         assert (r.q1, r.median) == pytest.approx(tuple(want))
 
 
+def test_a_long_history_is_not_carried_whole(spark):
+    rng = random.Random(4)
+    rows = [("long", at, rng.random(), 1) for at in range(6000)]
+    ranged = ordering.with_ranges(spark.createDataFrame(rows, "by string, at int, value double, n long"), ["by", "at"], 40)
+    own = {r["range"]: r["count"] for r in ranged.withColumnRenamed("_range", "range").groupBy("range").count().collect()}
+    carried = expanding.carried_counts(ranged.withColumnRenamed("_range", "range"), [0.25, 0.75], 40)
+    held = {r["range"]: (r.values, r.n) for r in carried.groupBy("range").agg(F.count("*").alias("values"), F.sum("n").alias("n")).collect()}
+    for k in sorted(own)[1:]:
+        assert held[k][1] == sum(n for r, n in own.items() if r < k)
+        assert held[k][0] <= 12 * max(own.values())
+    got = expanding.expanding_quantiles(ranged, "by", "at", "value", {"q1": 0.25, "q3": 0.75}, ranges=40).collect()
+    values = [v for _, _, v, _ in rows]
+    for r in got:
+        if r["at"] and r["at"] % 7 == 0:
+            assert (r.q1, r.q3) == pytest.approx(tuple(np.quantile(values[:r["at"]], [0.25, 0.75])), abs=1e-12)
+
+
 def test_group_quantiles_under_every_rule(spark):
     rng = random.Random(2)
     rows = [(g, float(rng.randrange(9))) for g in ("a", "b", None) for _ in range(rng.randint(1, 40))] + [("c", 4.0), ("d", None)]
